@@ -87,7 +87,7 @@ def copy_table(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     return copies.select("collection", "idn", *COPY_COLUMNS)
 
 
-def record_fields_with_context(records: DataFrame) -> DataFrame:
+def record_fields_with_context(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per field with idn, pos, tag, occ, subs and einrichtung.
 
     ``records`` must hold one row per idn.  The institution is the trimmed
@@ -96,16 +96,19 @@ def record_fields_with_context(records: DataFrame) -> DataFrame:
     already clustered by idn and the window adds no shuffle; a record is one
     row and thus bounded.
     """
-    exploded = records.select("idn", F.explode("fields").alias("f")).select(
-        "idn", "f.pos", "f.tag", "f.occ", "f.subs"
+    exploded = records.select("idn", *carry, F.explode("fields").alias("f")).select(
+        "idn", *carry, "f.pos", "f.tag", "f.occ", "f.subs"
     )
     w = Window.partitionBy("idn").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     inst = F.last(institution_value(F.col("tag"), F.col("subs")), ignorenulls=True).over(w)
     return exploded.withColumn("einrichtung", inst["v"])
 
 
-def copy_table_from_records(records: DataFrame) -> DataFrame:
-    """Copies straight from nested records (one row per idn), values trimmed."""
-    rows = record_fields_with_context(records)
-    copies = pivot_copies(rows, ["idn"], "pos", trim_values=True)
-    return copies.select("idn", *COPY_COLUMNS)
+def copy_table_from_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Copies straight from nested records (one row per idn), values trimmed.
+
+    ``carry`` names per-record columns kept on every copy.
+    """
+    rows = record_fields_with_context(records, carry)
+    copies = pivot_copies(rows, ["idn", *carry], "pos", trim_values=True)
+    return copies.select("idn", *carry, *COPY_COLUMNS)

@@ -64,7 +64,7 @@ def title_table(rows: DataFrame, keys: Sequence[str] = ("collection", "idn"), or
     return agg.select(*keys, *[out[c].alias(c) for c in TITLE_COLUMNS])
 
 
-def title_table_from_merged(merged: DataFrame) -> DataFrame:
+def title_table_from_merged(merged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Title table from one merged row per record (select_merged output), keyed by idn.
 
     Repeated values there are already '|'-joined; the part title is
@@ -79,4 +79,4 @@ def title_table_from_merged(merged: DataFrame) -> DataFrame:
         "stuecktitel": stuecktitel,
         "f4243": F.coalesce("f4243", F.lit("")),
     }
-    return merged.select("idn", *[out[c].alias(c) for c in TITLE_COLUMNS])
+    return merged.select(*carry, "idn", *[out[c].alias(c) for c in TITLE_COLUMNS])
