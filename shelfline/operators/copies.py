@@ -112,3 +112,62 @@ def copy_table_from_records(records: DataFrame, carry: Sequence[str] = ()) -> Da
     rows = record_fields_with_context(records, carry)
     copies = pivot_copies(rows, ["idn", *carry], "pos", trim_values=True)
     return copies.select("idn", *carry, *COPY_COLUMNS)
+
+
+# DuckDB SQL over the input tables stating what copy_table returns; tests compare the job with it.
+COPY_TABLE_SQL = r"""
+WITH l AS (
+  SELECT collection, line_no, line FROM listing_lines WHERE NOT regexp_matches(line, '^\s*$')
+), b AS (
+  SELECT *, max(CASE WHEN starts_with(line, '003@') THEN line_no END)
+         OVER (PARTITION BY collection ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS start_line
+  FROM l
+), s AS (
+  SELECT collection, line_no AS start_line,
+         CASE WHEN starts_with(line, '003@ $0') THEN trim(substr(line, 8)) END AS idn
+  FROM l WHERE starts_with(line, '003@')
+), p AS (
+  SELECT b.collection, b.line_no, s.idn, split_part(b.line, ' ', 1) AS head,
+         CASE WHEN strpos(b.line, ' ') > 0 THEN substr(b.line, strpos(b.line, ' ') + 1) ELSE '' END AS rest
+  FROM b JOIN s ON b.collection = s.collection AND b.start_line = s.start_line
+), f AS (
+  SELECT collection, line_no, idn,
+         split_part(head, '/', 1) AS tag,
+         CASE WHEN strpos(head, '/') > 0 THEN substr(head, strpos(head, '/') + 1) END AS occ,
+         CASE WHEN strpos(rest, '$') > 0
+              THEN list_transform(string_split(rest, '$')[2:], lambda x: {'code': x[1:1], 'value': trim(x[2:])})
+              ELSE [] END AS subs
+  FROM p
+), c AS (
+  SELECT *, last_value(CASE WHEN tag = '101@' THEN {'v': trim(list_filter(subs, lambda s: s.code = 'a')[1].value)} END IGNORE NULLS)
+            OVER (PARTITION BY collection, idn ORDER BY line_no ROWS UNBOUNDED PRECEDING).v AS einrichtung
+  FROM f
+), k AS (
+  SELECT * FROM c
+  WHERE tag IN ('209A', '209C', '220C', '237A', '247C')
+    AND NOT (tag = '209A' AND len(list_filter(subs, lambda s: s.code = 'x' AND trim(s.value) IN ('01','02','03','04','05','06','07','08'))) > 0)
+), v AS (
+  SELECT collection, idn, einrichtung, occ AS exemplar, line_no, tag,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'f'), lambda s: s.value), '; ') AS f,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'g'), lambda s: s.value), '; ') AS g,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'd'), lambda s: s.value), '; ') AS d,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'a'), lambda s: s.value), '; ') AS a,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'c'), lambda s: s.value), '; ') AS c,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'k'), lambda s: s.value), '; ') AS kk,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = '9'), lambda s: s.value), '; ') AS n9,
+    array_to_string(list_transform(list_filter(subs, lambda s: s.code = 'w'), lambda s: s.value), '; ') AS w
+  FROM k
+)
+SELECT collection, idn, einrichtung, exemplar,
+  regexp_replace(string_agg(CASE WHEN tag='209A' THEN f END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS standort,
+  regexp_replace(string_agg(CASE WHEN tag='209A' THEN g END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS signatur_g,
+  regexp_replace(string_agg(CASE WHEN tag='209A' THEN d END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS ausleihcode,
+  regexp_replace(string_agg(CASE WHEN tag='209A' THEN a END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS signatur_a,
+  regexp_replace(string_agg(CASE WHEN tag='209A' THEN c END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS sig_komm,
+  regexp_replace(string_agg(CASE WHEN tag='209C' THEN a END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS akz,
+  regexp_replace(string_agg(CASE WHEN tag='237A' THEN a END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS f4801_a,
+  regexp_replace(string_agg(CASE WHEN tag='237A' THEN kk END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS f4801_k,
+  regexp_replace(string_agg(CASE WHEN tag='247C' THEN n9 END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS bibliothek,
+  regexp_replace(string_agg(CASE WHEN tag='220C' THEN w END, '; ' ORDER BY line_no DESC), '^[; ]+|[; ]+$', '', 'g') AS wert
+FROM v GROUP BY collection, idn, einrichtung, exemplar
+"""

@@ -80,3 +80,17 @@ def title_table_from_merged(merged: DataFrame, carry: Sequence[str] = ()) -> Dat
         "f4243": F.coalesce("f4243", F.lit("")),
     }
     return merged.select(*carry, "idn", *[out[c].alias(c) for c in TITLE_COLUMNS])
+
+
+# DuckDB SQL over the input tables stating what title_table returns; tests compare the job with it.
+TITLE_TABLE_SQL = r"""
+SELECT collection, idn,
+  arg_min({'t': bbg}, row_no).t AS bbg, arg_min({'t': jahr}, row_no).t AS jahr,
+  substr(coalesce(arg_min({'t': tit_Y}, row_no).t, arg_min(coalesce(tit_a, '') || ' : ' || coalesce(tit_d, ''), row_no)), 1, 150) AS titel,
+  string_agg(coalesce(stuecktitel_l, ''), ', ' ORDER BY row_no) || ' : ' || string_agg(coalesce(stuecktitel_a, ''), ', ' ORDER BY row_no) AS stuecktitel,
+  arg_min({'t': umfang}, row_no).t AS umfang,
+  string_agg(coalesce(f4243, ''), ', ' ORDER BY row_no) AS f4243,
+  arg_min({'t': f4256}, row_no).t AS f4256, arg_min({'t': f4241}, row_no).t AS f4241,
+  arg_min({'t': f4105_9}, row_no).t AS f4105_9, arg_min({'t': f4105_g}, row_no).t AS f4105_g
+FROM title_rows GROUP BY collection, idn
+"""

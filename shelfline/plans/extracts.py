@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import blank_to_null, natural_key
+from shelfline.operators.copies import COPY_TABLE_SQL
 from shelfline.operators.ranking import rank_rows
 from shelfline.operators.rules import RuleSet, by_collection, per_collection
+from shelfline.operators.titles import TITLE_TABLE_SQL
 
 # The 22 project columns of a written extract, in order.
 EXTRACT_COLUMNS = [
@@ -92,3 +94,60 @@ def build_extracts(
     if not rank:
         return out
     return rank_rows(out, ["collection"], shelf_order(), "shelf_rank")
+
+
+# DuckDB expression of the natural-order key of column {c}.
+NATURAL_KEY_SQL = r"""array_to_string(list_transform(regexp_extract_all({c}, '[0-9]+|[^0-9]+'), lambda r: CASE WHEN regexp_matches(r, '^[0-9]') THEN chr(2) || lpad(length(ltrim(r, '0'))::VARCHAR, 10, '0') || ltrim(r, '0') ELSE chr(3) || r || chr(1) END), '')"""
+
+# DuckDB SQL stating what the six production extracts return, with shelf_rank; tests compare the jobs with it.
+EXTRACTS_SQL = r"""
+WITH copies AS ({copies}), titles AS ({titles}),
+excl AS (
+  SELECT DISTINCT regexp_replace(split_part(line, '#', 1), '^[ \t]+|[ \t]+$', '', 'g') AS idn
+  FROM exclusion_lines WHERE NOT starts_with(line, '#')
+),
+picked AS (
+  SELECT * FROM copies WHERE
+    (collection IN ('böm','böink','ii','iii','iv')
+      AND (bibliothek IS NULL OR bibliothek IN ('009030115', '009033645'))
+      AND coalesce(starts_with(signatur_a, CASE collection WHEN 'böm' THEN 'Bö' WHEN 'böink' THEN 'Bö' WHEN 'ii' THEN 'II ' WHEN 'iii' THEN 'III' ELSE 'IV' END), false)
+      AND NOT coalesce(contains(lower(signatur_a), 'angeb'), false)
+      AND NOT coalesce(contains(lower(signatur_g), 'angeb'), false)
+      AND coalesce(standort <> 'DBSM/DA', true)
+      AND NOT coalesce(contains(ausleihcode, 'e'), false))
+    OR collection = 'schreibmeister'
+),
+j AS (
+  SELECT p.collection, p.idn, nullif(p.akz, '') AS akz, nullif(t.bbg, '') AS bbg, nullif(p.standort, '') AS standort,
+    nullif(p.signatur_g, '') AS signatur_g, nullif(p.signatur_a, '') AS signatur_a, nullif(t.titel, '') AS titel,
+    nullif(t.stuecktitel, '') AS stuecktitel, nullif(t.umfang, '') AS umfang, nullif(t.f4243, '') AS f4243,
+    nullif(t.f4256, '') AS f4256, nullif(t.f4241, '') AS f4241, nullif(t.f4105_9, '') AS f4105_9, nullif(t.f4105_g, '') AS f4105_g,
+    nullif(p.ausleihcode, '') AS ausleihcode, nullif(p.sig_komm, '') AS sig_komm, nullif(p.f4801_a, '') AS f4801_a,
+    nullif(p.bibliothek, '') AS bibliothek, nullif(p.einrichtung, '') AS einrichtung, nullif(p.exemplar, '') AS exemplar,
+    nullif(p.wert, '') AS wert, nullif(t.jahr, '') AS jahr_text, t.idn IS NOT NULL AS has_title
+  FROM picked p LEFT JOIN titles t ON p.collection = t.collection AND p.idn = t.idn
+),
+y AS (
+  SELECT *, CASE
+     WHEN collection = 'iv' OR (collection = 'schreibmeister' AND has_title) THEN
+       CASE WHEN regexp_matches(translate(coalesce(jahr_text, '0'), 'xX[]', '00'), '^[0-9]+$') THEN TRY_CAST(translate(coalesce(jahr_text, '0'), 'xX[]', '00') AS INTEGER) END
+     WHEN collection = 'schreibmeister' THEN NULL
+     ELSE 0 END AS jahr
+  FROM j
+),
+k AS (
+  SELECT * FROM y WHERE (idn IS NULL OR idn NOT IN (SELECT idn FROM excl WHERE idn <> ''))
+   AND CASE WHEN collection = 'schreibmeister' THEN f4105_9 IS NULL AND coalesce(jahr <= 1830, false)
+       ELSE f4241 IS NULL AND f4105_9 IS NULL AND f4243 IS NULL AND bbg IS NOT NULL
+        AND bbg NOT IN ('Hal', 'Hfl', 'Pa') AND NOT contains(bbg, 'Aaq')
+        AND (collection <> 'iv' OR coalesce(jahr <= 1785, false)) END
+)
+SELECT collection, idn, akz, bbg, standort, signatur_g, signatur_a, titel, stuecktitel, umfang, f4243, f4256, f4241,
+  f4105_9, f4105_g, ausleihcode, sig_komm, f4801_a, bibliothek, einrichtung, exemplar, wert, jahr,
+  CAST(row_number() OVER (PARTITION BY collection ORDER BY {key} ASC NULLS FIRST, idn ASC NULLS FIRST,
+     einrichtung ASC NULLS FIRST, exemplar ASC NULLS FIRST) AS INTEGER) AS shelf_rank
+FROM k
+""".format(copies=COPY_TABLE_SQL, titles=TITLE_TABLE_SQL, key=NATURAL_KEY_SQL.format(c="signatur_a"))
+
+COLLECTION_EXTRACT_SQL = f"SELECT * FROM ({EXTRACTS_SQL}) WHERE collection <> 'schreibmeister'"
+SUBJECT_EXTRACT_SQL = f"SELECT * FROM ({EXTRACTS_SQL}) WHERE collection = 'schreibmeister'"
