@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +39,17 @@ def rank_rows(
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    # Range partitioning samples its input before shuffling it; keep the input
+    # so the sample and the shuffle do not compute it twice.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        df.repartitionByRange(n, *sort)
+        staged.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    staged.unpersist()
     spans = ordered.groupBy(_PART, *group_cols).agg(
         F.min(_SEQ).alias("__first"), F.count(F.lit(1)).alias("__n")
     )

@@ -38,9 +38,17 @@ from shelfline.sources import dump as D
 from shelfline.sources import files as FS
 from shelfline.sources.listing import listing_scan as scan_listing
 from shelfline.sources.tables import exclusion_scan as scan_exclusions
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table as _read_table
+from shelfline.sources.tables import spread
 
 ALL_RULES = [*PRODUCTION_RULES, SUBJECT_RULE]
+# Tables whose rows are parsed or exploded row by row.
+_PARSED_TABLES = {"dump_lines", "pica_records"}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    df = _read_table(spark, data_dir, name)
+    return spread(df) if name in _PARSED_TABLES else df
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -198,9 +206,10 @@ def title_copy_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the dump; quarantine invalid lines and stage the parsed records."""
     root = _out(spark, out_dir, "dump_scan")
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = read_table(spark, data_dir, "dump_lines").persist()
     D.dump_invalid_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
     D.dump_scan(lines).write.mode("overwrite").parquet(f"{root}/staged")
+    lines.unpersist()
     return spark.read.parquet(f"{root}/staged")
 
 

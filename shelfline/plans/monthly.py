@@ -17,7 +17,8 @@ from shelfline.plans.staging import upsert
 from shelfline.session import new_output_dir
 from shelfline.sources import dump as D
 from shelfline.sources import files as FS
-from shelfline.sources.tables import exclusion_scan, read_table
+from shelfline.sources.tables import exclusion_scan
+from shelfline.plans.jobs import read_table
 
 
 def _done(spark: SparkSession, path: str) -> bool:
