@@ -22,8 +22,8 @@ GROUP_LABELS = {
     "iv": "IV",
     "schreibmeister": "Schreibmeister",
 }
-# Catalogue portal search by idn; the list links each row to it.
-DEFAULT_LINK_BASE = "https://portal.dnb.de/opac.htm?method=simpleSearch&cqlMode=true&query=idn%3D"
+# Default base of the portal link written into each list row; the idn is appended.
+DEFAULT_LINK_BASE = "https://catalogue.example.org/search?idn="
 
 LIST_COLUMNS = [
     "collection",
