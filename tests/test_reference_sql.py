@@ -45,3 +45,34 @@ def test_extracts(spark, folder):
     for rules, sql in (([*PRODUCTION_RULES], COLLECTION_EXTRACT_SQL), ([SUBJECT_RULE], SUBJECT_EXTRACT_SQL)):
         df = build_extracts(titles, copies, excl, rules)
         assert _norm(df.collect()) == _norm(con.execute(sql).fetchall())
+
+
+ALL_TABLES = ["listing_lines", "title_rows", "exclusion_lines", "curated_list", "worklist", "priority_volumes", "list_notes"]
+
+
+def _job_sql_pairs():
+    from shelfline.plans import reference_sql as S
+
+    return [
+        ("reconcile_list", S.RECONCILE_LIST_SQL),
+        ("digitise_flag", S.DIGITISE_FLAG_SQL),
+        ("valuation_report", S.VALUATION_REPORT_SQL),
+        ("restoration_flag", S.RESTORATION_FLAG_SQL),
+        ("promote_annotations", S.PROMOTE_ANNOTATIONS_SQL),
+        ("roman_numerals", S.ROMAN_NUMERALS_SQL),
+        ("extent_components", S.EXTENT_COMPONENTS_SQL),
+        ("page_counts", S.PAGE_COUNTS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("name", [n for n, _ in _job_sql_pairs()])
+def test_jobs_match_reference_sql(spark, folder, name):
+    from shelfline.plans import jobs
+
+    sql = dict(_job_sql_pairs())[name]
+    con = duckdb.connect()
+    for t in ALL_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    df = getattr(jobs, name)(spark, folder)
+    expected = _norm(con.execute(f"SELECT {', '.join(df.columns)} FROM ({sql})").fetchall())
+    assert _norm(df.collect()) == expected
