@@ -8,16 +8,22 @@ never changes.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# The batch functions below run in Python workers; ship them by value so the
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def nfc_text(value: str | None) -> str | None:
     if value is None or value.isascii():

@@ -118,3 +118,109 @@ r AS (
 SELECT t.row_no, t.umfang, CASE WHEN t.umfang IS NOT NULL THEN CAST(coalesce(s.a, 0) + coalesce(r.rng, 0) AS BIGINT) END AS normpages
 FROM title_rows t LEFT JOIN s USING (row_no) LEFT JOIN r USING (row_no)
 """
+
+
+# ---- nested records: distinct rows, values in NFC where the job reads NFC text
+_RECORDS = """(SELECT idn, list_transform(fields, lambda f: {'pos': f.pos, 'tag': f.tag, 'occ': f.occ,
+   'subs': list_transform(f.subs, lambda s: {'code': s.code, 'value': nfc_normalize(s.value)})}) AS fields
+ FROM (SELECT DISTINCT idn, fields FROM pica_records))"""
+_RAW_RECORDS = "(SELECT DISTINCT idn, fields FROM pica_records)"
+
+def _vals(tag, code, fields="fields"):
+    return (f"flatten(list_transform(list_filter({fields}, lambda f: f.tag = '{tag}'), "
+            f"lambda f: list_transform(list_filter(f.subs, lambda s: s.code = '{code}'), lambda s: s.value)))")
+
+def _any_sub(tag, code, pred, fields="fields"):
+    return (f"coalesce(len(list_filter({fields}, lambda f: f.tag = '{tag}' AND "
+            f"len(list_filter(f.subs, lambda s: s.code = '{code}' AND coalesce({pred}, false))) > 0)) > 0, false)")
+
+_MERGED_PATHS = [("idn", "003@", "0"), ("bbg", "002@", "0"), ("jahr", "011@", "a"), ("tit_a", "021A", "a"), ("tit_d", "021A", "d"),
+          ("tit_Y", "021A", "Y"), ("umfang", "034D", "a"), ("stuecktitel_l", "021B", "l"), ("stuecktitel_a", "021B", "a"),
+          ("f4256", "039I", "9"), ("f4243", "039D", "9"), ("f4241", "039B", "9"), ("f4105_9", "036H", "9"), ("f4105_g", "036H", "g")]
+
+SELECT_MERGED_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN len({_vals(t, c)}) > 0 THEN array_to_string({_vals(t, c)}, '|') END AS {n}" for n, t, c in _MERGED_PATHS
+) + f" FROM {_RECORDS}"
+
+TITLE_TABLE_FROM_RECORDS_SQL = f"""
+SELECT idn, bbg, jahr, substr(coalesce(tit_Y, coalesce(tit_a, '') || ' : ' || coalesce(tit_d, '')), 1, 150) AS titel,
+  coalesce(stuecktitel_l, '') || ' : ' || coalesce(stuecktitel_a, '') AS stuecktitel, umfang, coalesce(f4243, '') AS f4243,
+  f4256, f4241, f4105_9, f4105_g FROM ({SELECT_MERGED_SQL})
+"""
+
+def _starts(*p):
+    return lambda v: "(" + " OR ".join(f"starts_with({v}, '{x}')" for x in p) + ")"
+
+def _a_or_g(*p):
+    return f"({_any_sub('209A', 'a', _starts(*p)('s.value'))} OR {_any_sub('209A', 'g', _starts(*p)('s.value'))})"
+
+_II = _any_sub("209A", "a", "regexp_matches(s.value, '^II[\\s0-9]')")
+_TITLE_RULES = {
+    "böm": _a_or_g("Bö M", "Boe M"), "böink": _a_or_g("Bö Ink"), "ii": _II, "iii": _a_or_g("III"), "iv": _a_or_g("IV"),
+    "schreibmeister": _any_sub("044P", "9", "s.value = '041799844'"),
+}
+_COPY_RULES = dict(_TITLE_RULES)
+_COPY_RULES["iii"] = ("coalesce(len(list_filter(fields, lambda f: f.tag = '209A' AND len(list_filter(f.subs, lambda s: s.code = 'a' AND starts_with(s.value, 'III'))) > 0"
+                     " AND len(list_filter(f.subs, lambda s: s.code = 'x' AND s.value = '00')) > 0)) > 0, false)")
+_COPY_RULES["iv"] = _any_sub("209A", "a", "starts_with(s.value, 'IV')")
+
+COLLECTION_ROUTING_SQL = " UNION ALL ".join(
+    f"SELECT idn, '{c}' AS collection, {_TITLE_RULES[c]} AS title_pass, {_COPY_RULES[c]} AS copy_pass FROM {_RECORDS} WHERE {_TITLE_RULES[c]} OR {_COPY_RULES[c]}"
+    for c in _TITLE_RULES
+)
+_LINKED = f"({_any_sub('039D', '9', 'true')} OR {_any_sub('039I', '9', 'true')})"
+RECORD_FILTER_SQL = f"SELECT idn FROM {_RECORDS} WHERE {_II} AND {_LINKED}"
+SAME_FIELD_FILTER_SQL = f"SELECT idn FROM {_RECORDS} WHERE {_COPY_RULES['iii']}"
+HOLDINGS_SUBSET_SQL = (f"SELECT idn, fields FROM {_RAW_RECORDS} WHERE {_any_sub('017A', 'a', _starts('yy')('s.value'))} OR "
+                f"{_any_sub('209A', 'f', _starts('DBSM')('s.value'))} OR {_any_sub('247C', '9', 's.value = ' + repr('009033645'))}")
+KEEP_FIELDS_SQL = f"SELECT idn, list_filter(fields, lambda f: f.tag IN ('003@','101@','209A','209C','220C','237A','247C')) AS fields FROM {_RAW_RECORDS}"
+DROP_OLD_SHELFMARKS_SQL = (f"SELECT idn, list_filter(fields, lambda f: NOT (f.tag = '209A' AND len(list_filter(f.subs, lambda s: s.code = 'x' AND "
+                f"trim(s.value) IN ('01','02','03','04','05','06','07','08'))) > 0)) AS fields FROM {_RAW_RECORDS}")
+NORMALIZE_UNICODE_SQL = f"SELECT idn, fields FROM {_RECORDS}"
+
+CARRY_CONTEXT_SQL = f"""
+SELECT idn, f.pos AS pos, f.tag AS tag, f.occ AS occ,
+  last_value(CASE WHEN f.tag = '101@' THEN {{'v': trim(list_filter(f.subs, lambda s: s.code = 'a')[1].value)}} END IGNORE NULLS)
+    OVER (PARTITION BY idn ORDER BY f.pos ROWS UNBOUNDED PRECEDING).v AS einrichtung
+FROM (SELECT idn, unnest(fields) AS f FROM {_RAW_RECORDS})
+"""
+
+_ATTRS = [("standort", "209A", "f"), ("signatur_g", "209A", "g"), ("ausleihcode", "209A", "d"), ("signatur_a", "209A", "a"),
+         ("sig_komm", "209A", "c"), ("akz", "209C", "a"), ("f4801_a", "237A", "a"), ("f4801_k", "237A", "k"),
+         ("bibliothek", "247C", "9"), ("wert", "220C", "w")]
+EXTRACT_SUBFIELDS_SQL = " UNION ALL ".join(
+    f"SELECT idn, f.pos AS pos, '{n}' AS attribute, array_to_string(list_transform(list_filter(f.subs, lambda s: s.code = '{c}'), lambda s: trim(s.value)), '; ') AS value "
+    f"FROM (SELECT idn, unnest(fields) AS f FROM {_RECORDS}) WHERE f.tag = '{t}'" for n, t, c in _ATTRS
+)
+
+COPY_TABLE_FROM_RECORDS_SQL = f"""
+WITH x AS (
+  SELECT idn, f.pos AS pos, f.tag AS tag, f.occ AS occ, f.subs AS subs,
+    last_value(CASE WHEN f.tag = '101@' THEN {{'v': trim(list_filter(f.subs, lambda s: s.code = 'a')[1].value)}} END IGNORE NULLS)
+      OVER (PARTITION BY idn ORDER BY f.pos ROWS UNBOUNDED PRECEDING).v AS einrichtung
+  FROM (SELECT idn, unnest(fields) AS f FROM {_RECORDS})
+), k AS (
+  SELECT * FROM x WHERE tag IN ('209A','209C','220C','237A','247C')
+   AND NOT (tag = '209A' AND len(list_filter(subs, lambda s: s.code = 'x' AND trim(s.value) IN ('01','02','03','04','05','06','07','08'))) > 0)
+)
+SELECT idn, einrichtung, occ AS exemplar, """ + ", ".join(
+    f"regexp_replace(string_agg(CASE WHEN tag = '{t}' THEN array_to_string(list_transform(list_filter(subs, lambda s: s.code = '{c}'), lambda s: trim(s.value)), '; ') END, '; ' ORDER BY pos DESC), '^[; ]+|[; ]+$', '', 'g') AS {n}"
+    for n, t, c in _ATTRS) + " FROM k GROUP BY idn, einrichtung, occ"
+
+def _or_null(x):
+    return f"CASE WHEN len({x}) > 0 THEN {x} ELSE [NULL] END"
+
+BOUND_WITH_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM {_RECORDS} WHERE {_any_sub('017A', 'a', "s.value = 'ya'")} OR {_any_sub('070A', 'c', "(starts_with(s.value, 'Angeb') OR starts_with(s.value, 'angeb'))")}),
+g AS (
+  SELECT {_or_null(_vals('003@', '0'))} AS i, {_or_null(_vals('021A', 'a'))} AS t, {_or_null(_vals('011@', 'a'))} AS j, {_or_null(_vals('209A', 'a'))} AS s,
+    CASE WHEN len(list_filter(fields, lambda f: f.tag = '036H')) > 0 THEN list_transform(list_filter(fields, lambda f: f.tag = '036H'),
+      lambda f: {{'qd_titel': list_filter(f.subs, lambda s: s.code = '8')[1].value, 'qd_idn': list_filter(f.subs, lambda s: s.code = '9')[1].value}})
+      ELSE [{{'qd_titel': NULL, 'qd_idn': NULL}}] END AS q FROM r
+), x AS (
+  SELECT idn, titel, jahr, signatur, qd.qd_titel AS qd_titel, qd.qd_idn AS qd_idn FROM (
+    SELECT unnest(i) AS idn, t, j, s, q FROM g) a, unnest(a.t) AS u1(titel), unnest(a.j) AS u2(jahr), unnest(a.s) AS u3(signatur), unnest(a.q) AS u4(qd)
+)
+SELECT *, CAST(row_number() OVER (ORDER BY jahr ASC NULLS LAST, idn ASC NULLS LAST, signatur ASC NULLS LAST, qd_idn ASC NULLS LAST,
+  titel ASC NULLS LAST, qd_titel ASC NULLS LAST) AS INTEGER) AS year_rank FROM x
+"""

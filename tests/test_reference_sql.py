@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from shelfline.operators.copies import COPY_TABLE_SQL, copy_table
 from shelfline.operators.titles import TITLE_TABLE_SQL, title_table
@@ -12,8 +13,18 @@ from shelfline.sources.tables import exclusion_scan, read_table
 TABLES = ["listing_lines", "title_rows", "exclusion_lines"]
 
 
+def _canon(x):
+    if isinstance(x, Row):
+        return _canon(x.asDict(recursive=False))
+    if isinstance(x, dict):
+        return tuple(sorted((k, _canon(v)) for k, v in x.items()))
+    if isinstance(x, (list, tuple)):
+        return tuple(_canon(v) for v in x)
+    return x
+
+
 def _norm(data):
-    return sorted((tuple(r) for r in data), key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((_canon(tuple(r)) for r in data), key=repr)
 
 
 def _duck(folder):
@@ -47,7 +58,16 @@ def test_extracts(spark, folder):
         assert _norm(df.collect()) == _norm(con.execute(sql).fetchall())
 
 
-ALL_TABLES = ["listing_lines", "title_rows", "exclusion_lines", "curated_list", "worklist", "priority_volumes", "list_notes"]
+ALL_TABLES = [
+    "listing_lines",
+    "title_rows",
+    "exclusion_lines",
+    "curated_list",
+    "worklist",
+    "priority_volumes",
+    "list_notes",
+    "pica_records",
+]
 
 
 def _job_sql_pairs():
@@ -62,6 +82,19 @@ def _job_sql_pairs():
         ("roman_numerals", S.ROMAN_NUMERALS_SQL),
         ("extent_components", S.EXTENT_COMPONENTS_SQL),
         ("page_counts", S.PAGE_COUNTS_SQL),
+        ("select_merged", S.SELECT_MERGED_SQL),
+        ("title_table_from_records", S.TITLE_TABLE_FROM_RECORDS_SQL),
+        ("collection_routing", S.COLLECTION_ROUTING_SQL),
+        ("record_filter", S.RECORD_FILTER_SQL),
+        ("same_field_filter", S.SAME_FIELD_FILTER_SQL),
+        ("holdings_subset", S.HOLDINGS_SUBSET_SQL),
+        ("keep_fields", S.KEEP_FIELDS_SQL),
+        ("drop_old_shelfmarks", S.DROP_OLD_SHELFMARKS_SQL),
+        ("normalize_unicode", S.NORMALIZE_UNICODE_SQL),
+        ("carry_context", S.CARRY_CONTEXT_SQL),
+        ("extract_subfields", S.EXTRACT_SUBFIELDS_SQL),
+        ("copy_table_from_records", S.COPY_TABLE_FROM_RECORDS_SQL),
+        ("bound_with_report", S.BOUND_WITH_REPORT_SQL),
     ]
 
 
