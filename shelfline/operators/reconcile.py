@@ -89,16 +89,30 @@ def align(curated: DataFrame, extract: DataFrame, keys: list[str]) -> DataFrame:
     return lst.join(ext, cond, "full")
 
 
+# Hidden columns that carry the matched extract copy's key, to break the last ties.
+_E_KEY = ["__e_einrichtung", "__e_exemplar"]
+
+
 def list_order() -> list:
+    """Natural order of signatur; ties by list_row (nulls last), akz, idn, signatur_a, then the copy key."""
     return [
         natural_key(F.col("signatur")).asc_nulls_first(),
         F.col("list_row").asc_nulls_last(),
         F.col("akz").asc_nulls_first(),
         F.col("idn").asc_nulls_first(),
         F.col("signatur_a").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in _E_KEY],
     ]
 
 
+def _ranked(joined: DataFrame, out: dict, rank: bool) -> DataFrame:
+    hidden = [F.col("e.einrichtung").alias(_E_KEY[0]), F.col("e.exemplar").alias(_E_KEY[1])]
+    result = null_to_blank(joined.select(*[out[c].alias(c) for c in LIST_COLUMNS], *hidden))
+    if not rank:
+        return result.drop(*_E_KEY)
+    return rank_rows(result, ["collection"], list_order(), "list_rank").drop(*_E_KEY)
+
+
 def _filled_keys() -> dict[str, Column]:
     return {
         "collection": F.coalesce(F.col("l.collection"), F.col("e.collection")),
@@ -133,8 +147,7 @@ def reconcile(
         "portal_link": F.concat(F.lit('=HYPERLINK("' + link_base), keys["idn"], F.lit('", "Portal")')),
         "remark": F.col("l.remark"),
     }
-    result = null_to_blank(joined.select(*[out[c].alias(c) for c in LIST_COLUMNS]))
-    return rank_rows(result, ["collection"], list_order(), "list_rank") if rank else result
+    return _ranked(joined, out, rank)
 
 
 def initial_reconcile(curated: DataFrame, extract: DataFrame, rank: bool = True) -> DataFrame:
@@ -151,8 +164,7 @@ def initial_reconcile(curated: DataFrame, extract: DataFrame, rank: bool = True)
             "group_label": group_label(keys["collection"]),
         }
     )
-    result = null_to_blank(joined.select(*[out[c].alias(c) for c in LIST_COLUMNS]))
-    return rank_rows(result, ["collection"], list_order(), "list_rank") if rank else result
+    return _ranked(joined, out, rank)
 
 
 def compare_list(curated: DataFrame, extract: DataFrame, collection: str = "ii") -> DataFrame:

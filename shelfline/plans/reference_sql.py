@@ -4,6 +4,8 @@ Each constant is a query over the input tables registered as views under
 their names; tests run it and compare its rows with the Spark job.
 """
 
+from shelfline.operators.copies import COPY_TABLE_SQL
+from shelfline.operators.titles import TITLE_TABLE_SQL
 from shelfline.plans.extracts import EXTRACTS_SQL, NATURAL_KEY_SQL
 from shelfline.operators.reconcile import DEFAULT_LINK_BASE
 
@@ -24,7 +26,7 @@ j AS (
     CASE WHEN {ANGLE_VETO_SQL.format(a='l.opening_angle')} THEN false ELSE (e.collection IS NOT NULL OR l.whitelist IS NOT NULL) END AS digi,
     {GROUP_LABEL_SQL.format(c='coalesce(l.collection, e.collection)')} AS group_label,
     '=HYPERLINK("{DEFAULT_LINK_BASE}' || coalesce(l.idn, e.idn) || '", "Portal")' AS portal_link,
-    l.remark
+    l.remark, e.einrichtung AS ei, e.exemplar AS ex
   FROM curated_list l FULL JOIN e ON l.collection = e.collection AND l.akz IS NOT DISTINCT FROM e.akz AND l.idn IS NOT DISTINCT FROM e.idn
 ), b AS (
   SELECT collection, list_row, coalesce(akz, '') AS akz, coalesce(idn, '') AS idn, coalesce(signatur, '') AS signatur,
@@ -32,11 +34,12 @@ j AS (
     coalesce(titel, '') AS titel, coalesce(stuecktitel, '') AS stuecktitel, coalesce(wert, '') AS wert,
     coalesce(whitelist, '') AS whitelist, coalesce(opening_angle, '') AS opening_angle, restoration_hours,
     coalesce(restoration, '') AS restoration, digi, coalesce(group_label, '') AS group_label,
-    coalesce(portal_link, '') AS portal_link, coalesce(remark, '') AS remark
+    coalesce(portal_link, '') AS portal_link, coalesce(remark, '') AS remark,
+    coalesce(ei, '') AS ei, coalesce(ex, '') AS ex
   FROM j
 )
-SELECT *, CAST(row_number() OVER (PARTITION BY collection ORDER BY {NATURAL_KEY_SQL.format(c='signatur')} ASC NULLS FIRST,
-   list_row ASC NULLS LAST, akz, idn, signatur_a) AS INTEGER) AS list_rank FROM b
+SELECT * EXCLUDE (ei, ex), CAST(row_number() OVER (PARTITION BY collection ORDER BY {NATURAL_KEY_SQL.format(c='signatur')} ASC NULLS FIRST,
+   list_row ASC NULLS LAST, akz, idn, signatur_a, ei ASC NULLS FIRST, ex ASC NULLS FIRST) AS INTEGER) AS list_rank FROM b
 """
 
 # digitise_flag
@@ -224,3 +227,204 @@ g AS (
 SELECT *, CAST(row_number() OVER (ORDER BY jahr ASC NULLS LAST, idn ASC NULLS LAST, signatur ASC NULLS LAST, qd_idn ASC NULLS LAST,
   titel ASC NULLS LAST, qd_titel ASC NULLS LAST) AS INTEGER) AS year_rank FROM x
 """
+
+
+# ---- rule variants and title-row jobs over the copy and title tables
+_YEAR = "CASE WHEN regexp_matches(translate(coalesce({j}, '0'), 'xX[]', '00'), '^[0-9]+$') THEN TRY_CAST(translate(coalesce({j}, '0'), 'xX[]', '00') AS INTEGER) END"
+_EXCL = """(SELECT DISTINCT regexp_replace(split_part(line, '#', 1), '^[ \\t]+|[ \\t]+$', '', 'g') AS idn FROM exclusion_lines WHERE NOT starts_with(line, '#'))"""
+
+def _rule_extract(copy_test, title_test, year_expr, exclusions, collections):
+    cols = ", ".join(f"'{c}'" for c in collections)
+    excl = f"AND (idn IS NULL OR idn NOT IN (SELECT idn FROM {_EXCL} WHERE idn <> ''))" if exclusions else ""
+    return f"""
+WITH copies AS ({COPY_TABLE_SQL}), titles AS ({TITLE_TABLE_SQL}),
+picked AS (SELECT * FROM copies WHERE collection IN ({cols}) AND ({copy_test})),
+j AS (
+  SELECT p.collection, p.idn, nullif(p.akz, '') AS akz, nullif(t.bbg, '') AS bbg, nullif(p.standort, '') AS standort,
+    nullif(p.signatur_g, '') AS signatur_g, nullif(p.signatur_a, '') AS signatur_a, nullif(t.titel, '') AS titel,
+    nullif(t.stuecktitel, '') AS stuecktitel, nullif(t.umfang, '') AS umfang, nullif(t.f4243, '') AS f4243,
+    nullif(t.f4256, '') AS f4256, nullif(t.f4241, '') AS f4241, nullif(t.f4105_9, '') AS f4105_9, nullif(t.f4105_g, '') AS f4105_g,
+    nullif(p.ausleihcode, '') AS ausleihcode, nullif(p.sig_komm, '') AS sig_komm, nullif(p.f4801_a, '') AS f4801_a,
+    nullif(p.bibliothek, '') AS bibliothek, nullif(p.einrichtung, '') AS einrichtung, nullif(p.exemplar, '') AS exemplar,
+    nullif(p.wert, '') AS wert, nullif(t.jahr, '') AS jahr_text, t.idn IS NOT NULL AS has_title
+  FROM picked p LEFT JOIN titles t ON p.collection = t.collection AND p.idn = t.idn
+),
+y AS (SELECT *, {year_expr} AS jahr FROM j),
+k AS (SELECT * FROM y WHERE ({title_test}) {excl})
+SELECT collection, idn, akz, bbg, standort, signatur_g, signatur_a, titel, stuecktitel, umfang, f4243, f4256, f4241,
+  f4105_9, f4105_g, ausleihcode, sig_komm, f4801_a, bibliothek, einrichtung, exemplar, wert, jahr,
+  CAST(row_number() OVER (PARTITION BY collection ORDER BY {NATURAL_KEY_SQL.format(c='signatur_a')} ASC NULLS FIRST, idn ASC NULLS FIRST,
+     einrichtung ASC NULLS FIRST, exemplar ASC NULLS FIRST) AS INTEGER) AS shelf_rank
+FROM k
+"""
+
+_OWNER = "(bibliothek IS NULL OR bibliothek IN ('009030115', '009033645'))"
+def _prefix(p): return f"coalesce(starts_with(signatur_a, '{p}'), false)"
+def _angeb(c, any_case=True): return f"NOT coalesce(contains({'lower(' + c + ')' if any_case else c}, 'angeb'), false)"
+_STRICT_LOC = "coalesce(standort <> 'DBSM/DA' AND standort <> '', false)"
+_LOC = "coalesce(standort <> 'DBSM/DA', true)"
+_NO_E = "NOT coalesce(contains(ausleihcode, 'e'), false)"
+def _nulls(*cs): return " AND ".join(f"{c} IS NULL" for c in cs) or "true"
+def _not_contains(c, *ts): return " AND ".join(f"NOT coalesce(contains({c}, '{t}'), false)" for t in ts)
+_IV4 = ("IV 205, 76", "IV 205,76", "IV 114, 15", "IV 114, 13a")
+_YEAR_RULE = ("CASE WHEN collection = 'iv' THEN " + _YEAR.format(j="jahr_text") +
+             " WHEN collection = 'schreibmeister' THEN CASE WHEN has_title THEN " + _YEAR.format(j="jahr_text") + " END ELSE 0 END")
+
+_DRAFT_COPY = f"""CASE collection
+  WHEN 'böm' THEN {_OWNER} AND {_prefix('Bö')} AND {_angeb('signatur_a')} AND {_STRICT_LOC}
+  WHEN 'böink' THEN {_prefix('Bö')} AND {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_STRICT_LOC}
+  WHEN 'ii' THEN {_OWNER} AND {_prefix('II ')} AND {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_STRICT_LOC} AND {_NO_E}
+  WHEN 'iii' THEN {_OWNER} AND {_prefix('III')} AND {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_STRICT_LOC} AND {_NO_E}
+  WHEN 'iv' THEN {_OWNER} AND {_prefix('IV')} AND {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_STRICT_LOC} AND {_NO_E}
+  ELSE true END"""
+_DRAFT_TITLE = f"""CASE collection
+  WHEN 'böm' THEN {_nulls('f4241', 'f4105_9')} AND NOT coalesce(bbg IN ('Hal', 'Hfl', 'Pa'), false)
+  WHEN 'böink' THEN {_nulls('f4105_9', 'f4243')} AND {_not_contains('bbg', 'Aaq')}
+  WHEN 'ii' THEN {_nulls('f4105_9', 'f4241')}
+  WHEN 'iii' THEN {_nulls('f4241', 'f4105_9')} AND NOT coalesce(bbg = 'Hal', false) AND {_not_contains('bbg', 'Aaq')} AND {_not_contains('signatur_a', 'II 30,13')}
+  WHEN 'iv' THEN {_nulls('f4241', 'f4105_9')} AND coalesce(jahr <= 1785, false) AND {_not_contains('signatur_a', *_IV4)}
+  ELSE true END"""
+DRAFT_RULE_EXTRACT_SQL = _rule_extract(_DRAFT_COPY, _DRAFT_TITLE, _YEAR_RULE, True, ["böm", "böink", "ii", "iii", "iv", "schreibmeister"])
+
+_ANALYSIS_COPY = f"""CASE collection
+  WHEN 'böm' THEN {_angeb('signatur_a', False)} AND {_angeb('signatur_g', False)} AND {_LOC}
+  WHEN 'ii' THEN {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_LOC} AND coalesce(ausleihcode <> 'e', true)
+  ELSE {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_LOC} END"""
+_ANALYSIS_TITLE = f"""{_nulls('f4241', 'f4105_9', 'f4243', 'f4256')} AND CASE collection
+  WHEN 'böink' THEN {_not_contains('bbg', 'Aaq')}
+  WHEN 'iii' THEN NOT coalesce(bbg = 'Hal', false) AND {_not_contains('bbg', 'Aaq')} AND {_not_contains('signatur_g', 'II 30,13')}
+  WHEN 'böm' THEN NOT coalesce(bbg IN ('Hal', 'Hfl', 'Pa'), false)
+  WHEN 'iv' THEN coalesce(jahr <= 1785, false) AND {_not_contains('signatur_a', *_IV4)}
+  ELSE true END"""
+ANALYSIS_RULE_EXTRACT_SQL = _rule_extract(_ANALYSIS_COPY, _ANALYSIS_TITLE, _YEAR_RULE, False, ["böink", "ii", "iii", "iv", "böm"])
+
+EARLY_PRINTS_SQL = """
+SELECT * FROM (
+  SELECT row_no, collection, idn,
+    CASE WHEN regexp_matches(replace(jahr, 'X', '0'), '^[0-9]+$') THEN TRY_CAST(replace(jahr, 'X', '0') AS INTEGER) END AS jahr,
+    substr(coalesce(tit_Y, coalesce(tit_a, '') || ' : ' || coalesce(tit_d, '')), 1, 150) AS titel
+  FROM title_rows WHERE jahr IS NOT NULL) WHERE jahr <= 1785
+"""
+NORMALIZE_YEAR_SQL = "SELECT row_no, " + _YEAR.format(j="jahr") + " AS jahr FROM title_rows"
+COMPOSE_TITLE_SQL = """
+SELECT row_no, titel, regexp_replace(titel, ' : $', '') AS titel_trimmed FROM (
+  SELECT row_no, substr(coalesce(tit_Y, coalesce(tit_a, '') || ' : ' || coalesce(tit_d, '')), 1, 150) AS titel FROM title_rows)
+"""
+ORDERED_CONCAT_SQL = """
+SELECT collection, idn, string_agg(coalesce(f4243, ''), ', ' ORDER BY row_no) AS f4243,
+  string_agg(coalesce(stuecktitel_l, ''), ', ' ORDER BY row_no) AS stuecktitel_l,
+  string_agg(coalesce(stuecktitel_a, ''), ', ' ORDER BY row_no) AS stuecktitel_a
+FROM title_rows GROUP BY collection, idn
+"""
+EXCLUSION_SCAN_SQL = f"SELECT idn FROM {_EXCL} WHERE idn <> ''"
+COPY_ELIGIBILITY_SQL = f"""
+SELECT collection, idn, einrichtung, exemplar FROM ({COPY_TABLE_SQL}) WHERE collection IN ('böm','böink','ii','iii','iv')
+  AND {_OWNER} AND coalesce(starts_with(signatur_a, CASE collection WHEN 'böm' THEN 'Bö' WHEN 'böink' THEN 'Bö' WHEN 'ii' THEN 'II ' WHEN 'iii' THEN 'III' ELSE 'IV' END), false)
+  AND {_angeb('signatur_a')} AND {_angeb('signatur_g')} AND {_LOC} AND {_NO_E}
+"""
+SHELF_ORDER_SQL = f"""
+SELECT collection, idn, einrichtung, exemplar, signatur_a,
+  CAST(row_number() OVER (PARTITION BY collection ORDER BY {NATURAL_KEY_SQL.format(c='signatur_a')} ASC NULLS FIRST, idn ASC NULLS FIRST,
+     einrichtung ASC NULLS FIRST, exemplar ASC NULLS FIRST) AS INTEGER) AS shelf_rank
+FROM ({COPY_TABLE_SQL})
+"""
+TITLE_COPY_JOIN_SQL = f"""
+SELECT c.*, t.bbg, t.jahr, t.titel, t.stuecktitel, t.umfang, t.f4243, t.f4256, t.f4241, t.f4105_9, t.f4105_g
+FROM ({COPY_TABLE_SQL}) c LEFT JOIN ({TITLE_TABLE_SQL}) t ON c.collection = t.collection AND c.idn = t.idn
+"""
+
+
+# ---- dump text, staging, expanded selections, list variants and the page-count report
+_VALID = "regexp_full_match(line, '(?:[0-9]{3}[0-9A-Z@](?:/[0-9]{2})? (?:\\x1f[A-Za-z0-9][^\\x1f\\x1e]*)+\\x1e)+')"
+_PARSED = """(SELECT line_no, line, list_transform(string_split(line, chr(30))[1:-2], lambda f, i: {
+   'pos': CAST(i AS INTEGER),
+   'tag': split_part(split_part(f, ' ', 1), '/', 1),
+   'occ': CASE WHEN strpos(split_part(f, ' ', 1), '/') > 0 THEN substr(split_part(f, ' ', 1), strpos(split_part(f, ' ', 1), '/') + 1) END,
+   'subs': list_transform(string_split(substr(f, strpos(f, ' ') + 1), chr(31))[2:], lambda s: {'code': s[1:1], 'value': s[2:]})}) AS fields
+ FROM dump_lines)"""
+_CHECKED = f"""(SELECT *, coalesce({_VALID.replace('line', 'p.line')}, false) AND coalesce(len(list_filter(fields, lambda f: f.tag = '003@' AND len(list_filter(f.subs, lambda s: s.code = '0')) > 0)) > 0, false) AS valid FROM {_PARSED} p)"""
+DUMP_SCAN_SQL = f"""SELECT line_no, flatten(list_transform(list_filter(fields, lambda f: f.tag = '003@'), lambda f: list_transform(list_filter(f.subs, lambda s: s.code = '0'), lambda s: s.value)))[1] AS idn, fields FROM {_CHECKED} WHERE valid"""
+DUMP_INVALID_LINES_SQL = f"SELECT line_no, line FROM {_CHECKED} WHERE NOT valid"
+
+_CT = """(SELECT idn, fields, source, line_no,
+  CASE WHEN strpos(d0, ':') > 0 AND regexp_full_match(substr(d0, strpos(d0, ':') + 1), '[0-9]{2}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(t, '[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}')
+   THEN TRY_CAST(('20' || substr(d0, strpos(d0, ':') + 7, 2) || '-' || substr(d0, strpos(d0, ':') + 4, 2) || '-' || substr(d0, strpos(d0, ':') + 1, 2) || ' ' || t) AS TIMESTAMP) END AS changed_at
+ FROM (SELECT *, list_filter(list_filter(fields, lambda f: f.tag = '001B')[1].subs, lambda s: s.code = '0')[1].value AS d0,
+                 list_filter(list_filter(fields, lambda f: f.tag = '001B')[1].subs, lambda s: s.code = 't')[1].value AS t FROM v))"""
+DUMP_UPSERT_SQL = f"""
+WITH v AS (
+  SELECT idn, fields, 'staged' AS source, CAST(NULL AS BIGINT) AS line_no FROM (SELECT DISTINCT idn, fields FROM pica_records)
+  UNION ALL SELECT idn, fields, 'dump', line_no FROM ({DUMP_SCAN_SQL})
+), c AS {_CT}
+SELECT idn, changed_at, source, fields FROM (
+  SELECT *, row_number() OVER (PARTITION BY idn ORDER BY changed_at IS NOT NULL DESC, changed_at DESC NULLS LAST, source = 'dump' DESC, coalesce(line_no, -1) DESC) AS rn FROM c
+) WHERE rn = 1
+"""
+
+def _onull(x): return f"CASE WHEN len({x}) > 0 THEN {x} ELSE [NULL] END"
+def _paired(tag, a, b, na, nb):
+    inner = (f"flatten(list_transform(list_filter(fields, lambda f: f.tag = '{tag}'), lambda f: flatten(list_transform("
+             f"{_onull(f'list_transform(list_filter(f.subs, lambda s: s.code = {chr(39)}{a}{chr(39)}), lambda s: s.value)')}, lambda x: list_transform("
+             f"{_onull(f'list_transform(list_filter(f.subs, lambda s: s.code = {chr(39)}{b}{chr(39)}), lambda s: s.value)')}, lambda y: {{'{na}': x, '{nb}': y}})))))")
+    return f"CASE WHEN len({inner}) > 0 THEN {inner} ELSE [{{'{na}': NULL, '{nb}': NULL}}] END"
+def _expanded(src, carry=""):
+    return f"""
+SELECT {carry} idn, bbg, t.tit_a AS tit_a, t.tit_d AS tit_d, y AS tit_Y, p.stuecktitel_l AS stuecktitel_l, p.stuecktitel_a AS stuecktitel_a, f4243, f4256
+FROM (SELECT {carry} {_vals('003@', '0')}[1] AS idn, {_vals('002@', '0')}[1] AS bbg, {_paired('021A', 'a', 'd', 'tit_a', 'tit_d')} AS ts,
+        {_onull(_vals('021A', 'Y'))} AS ys, {_paired('021B', 'l', 'a', 'stuecktitel_l', 'stuecktitel_a')} AS ps,
+        {_onull(_vals('039D', '9'))} AS l3, {_onull(_vals('039I', '9'))} AS l6 FROM {src}) g,
+  unnest(g.ts) AS u1(t), unnest(g.ys) AS u2(y), unnest(g.ps) AS u3(p), unnest(g.l3) AS u4(f4243), unnest(g.l6) AS u5(f4256)
+"""
+SELECT_EXPANDED_SQL = _expanded(_RECORDS)
+_LINK_RULES = {
+    "böm": _a_or_g("Bö M", "Boe M"), "böink": _a_or_g("Bö Ink"), "ii": _any_sub("209A", "a", "starts_with(s.value, 'II ')"),
+    "iii": _any_sub("209A", "a", "starts_with(s.value, 'III')"), "iv": _any_sub("209A", "a", "starts_with(s.value, 'IV')"),
+    "schreibmeister": _any_sub("044P", "9", "s.value = '041799844'"),
+}
+_ROUTED = "(" + " UNION ALL ".join(f"SELECT '{c}' AS collection, fields FROM {_RECORDS} WHERE {_LINKED} AND {rule}" for c, rule in _LINK_RULES.items()) + ")"
+LINKED_RECORDS_REPORT_SQL = _expanded(_ROUTED, "collection,")
+
+INITIAL_RECONCILE_SQL = f"""
+WITH e AS ({EXTRACTS_SQL}),
+j AS (
+  SELECT coalesce(l.collection, e.collection) AS collection, l.list_row,
+    coalesce(l.akz, e.akz) AS akz, coalesce(l.idn, e.idn) AS idn, coalesce(l.signatur, e.signatur_a) AS signatur,
+    e.bbg, e.signatur_g, l.signatur_a, l.titel, l.stuecktitel, l.wert, l.whitelist, l.opening_angle, l.restoration_hours,
+    l.restoration, e.collection IS NOT NULL AS digi, {GROUP_LABEL_SQL.format(c='coalesce(l.collection, e.collection)')} AS group_label,
+    l.portal_link, l.remark, e.einrichtung AS ei, e.exemplar AS ex
+  FROM curated_list l FULL JOIN e ON l.collection = e.collection AND l.akz IS NOT DISTINCT FROM e.akz AND l.idn IS NOT DISTINCT FROM e.idn
+), b AS (
+  SELECT collection, list_row, coalesce(akz, '') AS akz, coalesce(idn, '') AS idn, coalesce(signatur, '') AS signatur,
+    coalesce(bbg, '') AS bbg, coalesce(signatur_g, '') AS signatur_g, coalesce(signatur_a, '') AS signatur_a,
+    coalesce(titel, '') AS titel, coalesce(stuecktitel, '') AS stuecktitel, coalesce(wert, '') AS wert,
+    coalesce(whitelist, '') AS whitelist, coalesce(opening_angle, '') AS opening_angle, restoration_hours,
+    coalesce(restoration, '') AS restoration, digi, coalesce(group_label, '') AS group_label,
+    coalesce(portal_link, '') AS portal_link, coalesce(remark, '') AS remark,
+    coalesce(ei, '') AS ei, coalesce(ex, '') AS ex
+  FROM j
+)
+SELECT * EXCLUDE (ei, ex), CAST(row_number() OVER (PARTITION BY collection ORDER BY {NATURAL_KEY_SQL.format(c='signatur')} ASC NULLS FIRST,
+   list_row ASC NULLS LAST, akz, idn, signatur_a, ei ASC NULLS FIRST, ex ASC NULLS FIRST) AS INTEGER) AS list_rank FROM b
+"""
+LIST_COMPARISON_SQL = f"""
+WITH e AS (SELECT * FROM ({EXTRACTS_SQL}) WHERE collection = 'ii'), l AS (SELECT * FROM curated_list WHERE collection = 'ii'),
+j AS (
+  SELECT coalesce(l.akz, e.akz) AS akz, coalesce(l.idn, e.idn) AS idn, l.list_row, l.signatur, l.titel,
+    l.bbg AS bbg_excel, l.signatur_g AS signatur_g_excel, l.signatur_a AS signatur_a_excel, l.wert AS wert_excel,
+    e.standort, e.umfang, e.bibliothek, e.jahr, e.bbg AS bbg_df, e.signatur_g AS signatur_g_df, e.signatur_a AS signatur_a_df,
+    e.wert AS wert_df, CASE WHEN e.collection IS NOT NULL THEN 'Ja' END AS digitalisieren, e.einrichtung AS ei, e.exemplar AS ex
+  FROM l FULL JOIN e ON l.akz IS NOT DISTINCT FROM e.akz AND l.idn IS NOT DISTINCT FROM e.idn
+)
+SELECT * EXCLUDE (ei, ex), CAST(row_number() OVER (ORDER BY {NATURAL_KEY_SQL.format(c='signatur')} ASC NULLS FIRST,
+   {NATURAL_KEY_SQL.format(c='signatur_a_df')} ASC NULLS FIRST, list_row ASC NULLS LAST, akz ASC NULLS FIRST, idn ASC NULLS FIRST,
+   ei ASC NULLS FIRST, ex ASC NULLS FIRST) AS INTEGER) AS cmp_rank FROM j
+"""
+_KEPT = f"""(SELECT *, row_number() OVER (ORDER BY collection, idn, einrichtung, exemplar) AS row_no FROM ({EXTRACTS_SQL})
+  WHERE NOT coalesce(contains(signatur_a, 'Frag'), false) AND NOT coalesce(contains(bbg, 'Qd'), false))"""
+EXTENT_REPORT_SQL = f"""
+WITH pc AS ({PAGE_COUNTS_SQL.replace("title_rows", _KEPT)})
+SELECT collection, idn, einrichtung, exemplar, signatur_a, bbg, k.umfang, CAST(coalesce(pc.normpages, 0) AS BIGINT) AS normpages,
+  CAST(row_number() OVER (ORDER BY coalesce(pc.normpages, 0), collection ASC NULLS FIRST, idn ASC NULLS FIRST,
+     einrichtung ASC NULLS FIRST, exemplar ASC NULLS FIRST) AS INTEGER) AS pages_rank
+FROM {_KEPT} k JOIN pc USING (row_no) WHERE coalesce(pc.normpages, 0) > 0
+"""

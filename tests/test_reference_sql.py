@@ -67,6 +67,7 @@ ALL_TABLES = [
     "priority_volumes",
     "list_notes",
     "pica_records",
+    "dump_lines",
 ]
 
 
@@ -95,6 +96,24 @@ def _job_sql_pairs():
         ("extract_subfields", S.EXTRACT_SUBFIELDS_SQL),
         ("copy_table_from_records", S.COPY_TABLE_FROM_RECORDS_SQL),
         ("bound_with_report", S.BOUND_WITH_REPORT_SQL),
+        ("draft_rule_extract", S.DRAFT_RULE_EXTRACT_SQL),
+        ("analysis_rule_extract", S.ANALYSIS_RULE_EXTRACT_SQL),
+        ("early_prints", S.EARLY_PRINTS_SQL),
+        ("normalize_year", S.NORMALIZE_YEAR_SQL),
+        ("compose_title", S.COMPOSE_TITLE_SQL),
+        ("ordered_concat", S.ORDERED_CONCAT_SQL),
+        ("exclusion_scan", S.EXCLUSION_SCAN_SQL),
+        ("copy_eligibility", S.COPY_ELIGIBILITY_SQL),
+        ("shelf_order", S.SHELF_ORDER_SQL),
+        ("title_copy_join", S.TITLE_COPY_JOIN_SQL),
+        ("dump_scan", S.DUMP_SCAN_SQL),
+        ("dump_invalid_lines", S.DUMP_INVALID_LINES_SQL),
+        ("dump_upsert", S.DUMP_UPSERT_SQL),
+        ("select_expanded", S.SELECT_EXPANDED_SQL),
+        ("linked_records_report", S.LINKED_RECORDS_REPORT_SQL),
+        ("initial_reconcile", S.INITIAL_RECONCILE_SQL),
+        ("list_comparison", S.LIST_COMPARISON_SQL),
+        ("extent_report", S.EXTENT_REPORT_SQL),
     ]
 
 
