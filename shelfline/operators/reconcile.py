@@ -80,13 +80,30 @@ def key_match(left: str, right: str, keys: list[str]) -> Column:
 
 
 def align(curated: DataFrame, extract: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of list (alias l) and extract (alias e) on null-safe keys, with markers."""
-    lst = curated.withColumn("__in_list", F.lit(True)).alias("l")
-    ext = extract.withColumn("__in_extract", F.lit(True)).alias("e")
+    """Full outer join of list and extract on null-safe keys, as two struct columns ``l`` and ``e``.
+
+    Written as an inner join plus the unmatched rows of each side (anti joins
+    against the other side's distinct keys).  Adaptive execution can split a
+    hot key in the inner and anti joins, which it cannot do in a full outer
+    join; repeated keys still multiply as in the full join.  A side that did
+    not match is a null struct.
+    """
+    lst = curated.withColumn("__in_list", F.lit(True))
+    ext = extract.withColumn("__in_extract", F.lit(True))
+    l_struct = F.struct(*[F.col(f"l.`{c}`") for c in lst.columns])
+    e_struct = F.struct(*[F.col(f"e.`{c}`") for c in ext.columns])
     cond = None
     for c in key_match("l", "e", keys):
         cond = c if cond is None else cond & c
-    return lst.join(ext, cond, "full")
+    left, right = lst.alias("l"), ext.alias("e")
+    matched = left.join(right, cond, "inner").select(l_struct.alias("l"), e_struct.alias("e"))
+    list_only = left.join(ext.select(*keys).distinct().alias("e"), cond, "left_anti").select(
+        l_struct.alias("l"), F.lit(None).cast(ext.schema).alias("e")
+    )
+    extract_only = right.join(lst.select(*keys).distinct().alias("l"), cond, "left_anti").select(
+        F.lit(None).cast(lst.schema).alias("l"), e_struct.alias("e")
+    )
+    return matched.unionByName(list_only).unionByName(extract_only)
 
 
 # Hidden columns that carry the matched extract copy's key, to break the last ties.
@@ -127,7 +144,7 @@ def reconcile(
 ) -> DataFrame:
     """Monthly update of the lists: refreshed extract columns, new flags, no list row lost."""
     joined = align(curated, extract, ["collection", "akz", "idn"])
-    matched = F.col("__in_extract").isNotNull()
+    matched = F.col("e.__in_extract").isNotNull()
     keys = _filled_keys()
     out = {
         **keys,
@@ -160,7 +177,7 @@ def initial_reconcile(curated: DataFrame, extract: DataFrame, rank: bool = True)
         {
             "bbg": F.col("e.bbg"),
             "signatur_g": F.col("e.signatur_g"),
-            "digi": F.col("__in_extract").isNotNull(),
+            "digi": F.col("e.__in_extract").isNotNull(),
             "group_label": group_label(keys["collection"]),
         }
     )
@@ -172,7 +189,7 @@ def compare_list(curated: DataFrame, extract: DataFrame, collection: str = "ii")
     lst = curated.filter(F.col("collection") == F.lit(collection))
     ext = extract.filter(F.col("collection") == F.lit(collection))
     joined = align(lst, ext, ["akz", "idn"])
-    in_e = F.col("__in_extract").isNotNull()
+    in_e = F.col("e.__in_extract").isNotNull()
     cols = [
         F.coalesce(F.col("l.akz"), F.col("e.akz")).alias("akz"),
         F.coalesce(F.col("l.idn"), F.col("e.idn")).alias("idn"),

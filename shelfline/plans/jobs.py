@@ -380,8 +380,12 @@ def initial_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of collection II beside its extract."""
-    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), PRODUCTION_RULES, rank=False)
+    """The list of collection II beside its extract.
+
+    The ranked extract is already materialised by its ranking checkpoint, so
+    the three sides of the list-to-extract join read it without recomputing.
+    """
+    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), PRODUCTION_RULES)
     return M.compare_list(_curated(spark, data_dir), ext, "ii")
 
 
