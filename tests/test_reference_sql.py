@@ -109,6 +109,7 @@ def _job_sql_pairs():
         ("dump_scan", S.DUMP_SCAN_SQL),
         ("dump_invalid_lines", S.DUMP_INVALID_LINES_SQL),
         ("dump_upsert", S.DUMP_UPSERT_SQL),
+        ("dump_stream_ingest", S.DUMP_UPSERT_SQL),
         ("select_expanded", S.SELECT_EXPANDED_SQL),
         ("linked_records_report", S.LINKED_RECORDS_REPORT_SQL),
         ("initial_reconcile", S.INITIAL_RECONCILE_SQL),

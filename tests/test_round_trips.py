@@ -92,10 +92,10 @@ def test_stream_in_batches_with_restart_equals_batch_upsert(spark, sf001, tmp_pa
     cuts = [(0, 300), (300, 301), (301, 700), (700, 10**9)]
     for lo, hi in cuts[:2]:
         lines.filter((F.col("line_no") >= lo) & (F.col("line_no") < hi)).write.mode("append").parquet(str(landing))
-    first = ingest_dump_stream(spark, str(landing), staged, root, files_per_batch=1)
+    first = ingest_dump_stream(spark, str(landing), staged, root, files_per_batch=1, compact_every=2)
     assert first.count() > 0
     for lo, hi in cuts[2:]:
         lines.filter((F.col("line_no") >= lo) & (F.col("line_no") < hi)).write.mode("append").parquet(str(landing))
-    final = ingest_dump_stream(spark, str(landing), staged, root, files_per_batch=2)
+    final = ingest_dump_stream(spark, str(landing), staged, root, files_per_batch=2, compact_every=2)
     got = rows(final.select("idn", "changed_at", "source", F.to_json("fields")))
     assert got == expected
