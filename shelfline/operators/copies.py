@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.records import is_old_shelfmark, subfield_text
 from shelfline.functions.text import strip_ends
-from shelfline.operators.carry import DEFAULT_BUCKET, carry_last
+from shelfline.operators.carry import DEFAULT_BUCKET
 from shelfline.sources.listing import listing_fields
 
 # Copy attributes in output order: (column, tag, subfield code).
@@ -76,14 +76,36 @@ def pivot_copies(rows: DataFrame, keys: Sequence[str], order_col: str, trim_valu
 def copy_table(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Copies from printed listings, per collection.
 
-    Blocks with equal collection and idn form one record; the institution is
-    carried forward within the record in line order, across its blocks.
+    Blocks with equal collection and idn form one record.  One bucketed window
+    pass carries both the block's 003@ line and the latest 101@ line; when
+    that 101@ lies inside the line's own block it is the institution.  Only
+    lines whose block has no 101@ before them look further back: a per-block
+    table (one row per block) carries each record's last institution from
+    its earlier blocks, and just those lines are joined to it.
     """
-    rows = listing_fields(lines, bucket=bucket)
-    rows = carry_last(
-        rows, ["collection", "idn"], "line_no", institution_value(F.col("tag"), F.col("subs")), "__inst", bucket=bucket
-    ).withColumn("einrichtung", F.col("__inst.v"))
-    copies = pivot_copies(rows, ["collection", "idn"], "line_no")
+    rows = listing_fields(lines, bucket=bucket, institution=True)
+    local = F.col("last_inst.line_no") > F.col("start_line")
+    rows = rows.withColumn("__local", F.coalesce(local, F.lit(False)))
+    in_block = rows.groupBy("collection", "start_line", "idn").agg(
+        F.max_by(
+            F.when(F.col("tag") == F.lit(INSTITUTION_TAG), F.col("last_inst")),
+            F.when(F.col("tag") == F.lit(INSTITUTION_TAG), F.col("line_no")),
+        ).alias("__block_inst")
+    )
+    earlier = Window.partitionBy("collection", "idn").orderBy("start_line").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = in_block.select(
+        "collection", "start_line", F.last("__block_inst", ignorenulls=True).over(earlier)["v"].alias("__earlier")
+    )
+    copy_lines = rows.filter(F.col("tag").isin(*COPY_TAGS))
+    with_local = copy_lines.filter(F.col("__local")).withColumn("einrichtung", F.col("last_inst.v"))
+    looked_up = (
+        copy_lines.filter(~F.col("__local"))
+        .join(blocks, ["collection", "start_line"], "inner")
+        .withColumn("einrichtung", F.col("__earlier"))
+    )
+    cols = ["collection", "idn", "einrichtung", "line_no", "tag", "occ", "subs"]
+    every = with_local.select(*cols).unionByName(looked_up.select(*cols))
+    copies = pivot_copies(every, ["collection", "idn"], "line_no")
     return copies.select("collection", "idn", *COPY_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.carry import DEFAULT_BUCKET, carry_last
+from shelfline.operators.carry import DEFAULT_BUCKET, carry_last_many
 
 FIELDS_DDL = "array<struct<pos:int,tag:string,occ:string,subs:array<struct<code:string,value:string>>>>"
 _WS_TRIM = r"^\s+|\s+\z"
@@ -48,19 +48,30 @@ def parse_listing_line(line: Column) -> Column:
     )
 
 
-def listing_fields(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+def listing_fields(lines: DataFrame, bucket: int = DEFAULT_BUCKET, institution: bool = False) -> DataFrame:
     """One row per non-blank line inside a record block.
 
     Columns: collection, line_no, start_line (line_no of the block's 003@
     line), idn, tag, occ, subs.  Lines before a file's first 003@ are dropped.
+    With ``institution``, also ``last_inst``: struct(line_no, v) of the latest
+    101@ line at or before the line in the collection (v its first a value),
+    carried in the same window pass.
     """
     base = lines.select("collection", "line_no", "line").filter(~F.col("line").rlike(r"^\s*\z"))
     line = F.col("line")
     idn = F.when(line.startswith("003@ $0"), F.regexp_replace(F.substring(line, 8, 1 << 30), _WS_TRIM, ""))
-    block = F.when(line.startswith("003@"), F.struct(F.col("line_no").alias("start_line"), idn.alias("idn")))
-    carried = carry_last(base, ["collection"], "line_no", block, "__block", bucket=bucket)
-    parsed = carried.filter(F.col("__block").isNotNull()).withColumn("__f", parse_listing_line(line))
-    return parsed.select(
+    parsed = base.withColumn("__f", parse_listing_line(line))
+    carried_values = {
+        "__block": F.when(line.startswith("003@"), F.struct(F.col("line_no").alias("start_line"), idn.alias("idn")))
+    }
+    if institution:
+        first_a = F.get(F.filter(F.col("__f.subs"), lambda x: x["code"] == F.lit("a")), 0)["value"]
+        carried_values["last_inst"] = F.when(
+            F.col("__f.tag") == F.lit("101@"), F.struct(F.col("line_no").alias("line_no"), F.trim(first_a).alias("v"))
+        )
+    carried = carry_last_many(parsed, ["collection"], "line_no", carried_values, bucket=bucket)
+    carried = carried.filter(F.col("__block").isNotNull())
+    return carried.select(
         "collection",
         "line_no",
         F.col("__block.start_line").alias("start_line"),
@@ -68,6 +79,7 @@ def listing_fields(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
         F.col("__f.tag").alias("tag"),
         F.col("__f.occ").alias("occ"),
         F.col("__f.subs").alias("subs"),
+        *(["last_inst"] if institution else []),
     )
 
 

@@ -188,3 +188,12 @@ def test_snapshot_history(spark, tmp_path):
     hist = write_snapshot(c, root, d2)
     assert rows(hist, "run_date", "idn") == [(d1, "a"), (d2, "c")]
     assert [r["idn"] for r in read_current(spark, root).collect()] == ["c"]
+
+
+def test_small_buckets_give_the_same_copies_and_blocks(spark, sf001):
+    from shelfline.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "listing_lines")
+    assert rows(copy_table(lines, bucket=7)) == rows(copy_table(lines))
+    small = listing_scan(lines, bucket=5).select("collection", "start_line", "idn", F.to_json("fields"))
+    assert rows(small) == rows(listing_scan(lines).select("collection", "start_line", "idn", F.to_json("fields")))
