@@ -28,19 +28,19 @@ def _after_first(text: Column, sep: str) -> Column:
     return F.when(at > 0, F.substring(text, at + len(sep), 1 << 30))
 
 
+# One subfield of a listing line: '$', the code (the next character, if it is
+# not '$'), then the value up to the next '$', trimmed of white space.
+SUBFIELD = r"\$([^$]?)\s*([^$]*?)\s*(?=\$|\z)"
+SUBS_DDL = "array<struct<code:string,value:string>>"
+
+
 def parse_listing_line(line: Column) -> Column:
-    """struct(tag, occ, subs) of one listing line."""
+    """struct(tag, occ, subs) of one listing line, with regular expressions only (no lambdas)."""
     head = F.substring_index(line, " ", 1)
     rest = F.coalesce(_after_first(line, " "), F.lit(""))
-    parts = F.split(rest, r"\$", -1)
-    pieces = F.when(F.instr(rest, "$") > 0, F.slice(parts, 2, 1 << 30)).otherwise(F.array().cast("array<string>"))
-    subs = F.transform(
-        pieces,
-        lambda p: F.struct(
-            F.substring(p, 1, 1).alias("code"),
-            F.regexp_replace(F.substring(p, 2, 1 << 30), _WS_TRIM, "").alias("value"),
-        ),
-    )
+    codes = F.regexp_extract_all(rest, F.lit(SUBFIELD), 1)
+    values = F.regexp_extract_all(rest, F.lit(SUBFIELD), 2)
+    subs = F.arrays_zip(codes, values).cast(SUBS_DDL)
     return F.struct(
         F.substring_index(head, "/", 1).alias("tag"),
         _after_first(head, "/").alias("occ"),
@@ -48,6 +48,12 @@ def parse_listing_line(line: Column) -> Column:
     )
 
 
+def first_subfield_value(line: Column, code: str) -> Column:
+    """The trimmed value of a listing line's first subfield ``code``; null if it has none."""
+    pattern = r"\$" + code + r"\s*([^$]*?)\s*(?=\$|\z)"
+    return F.when(line.rlike(r"\$" + code), F.regexp_extract(line, pattern, 1))
+
+
 def listing_fields(lines: DataFrame, bucket: int = DEFAULT_BUCKET, institution: bool = False) -> DataFrame:
     """One row per non-blank line inside a record block.
 
@@ -65,9 +71,10 @@ def listing_fields(lines: DataFrame, bucket: int = DEFAULT_BUCKET, institution:
         "__block": F.when(line.startswith("003@"), F.struct(F.col("line_no").alias("start_line"), idn.alias("idn")))
     }
     if institution:
-        first_a = F.get(F.filter(F.col("__f.subs"), lambda x: x["code"] == F.lit("a")), 0)["value"]
+        after_tag = F.coalesce(_after_first(line, " "), F.lit(""))
         carried_values["last_inst"] = F.when(
-            F.col("__f.tag") == F.lit("101@"), F.struct(F.col("line_no").alias("line_no"), F.trim(first_a).alias("v"))
+            F.col("__f.tag") == F.lit("101@"),
+            F.struct(F.col("line_no").alias("line_no"), first_subfield_value(after_tag, "a").alias("v")),
         )
     carried = carry_last_many(parsed, ["collection"], "line_no", carried_values, bucket=bucket)
     carried = carried.filter(F.col("__block").isNotNull())
