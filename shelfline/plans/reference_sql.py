@@ -428,3 +428,45 @@ SELECT collection, idn, einrichtung, exemplar, signatur_a, bbg, k.umfang, CAST(c
      einrichtung ASC NULLS FIRST, exemplar ASC NULLS FIRST) AS INTEGER) AS pages_rank
 FROM {_KEPT} k JOIN pc USING (row_no) WHERE coalesce(pc.normpages, 0) > 0
 """
+
+
+# ---- records-based extracts, written files and text writers
+_EXTRACT_COLS = ("idn, akz, bbg, standort, signatur_g, signatur_a, titel, stuecktitel, umfang, f4243, f4256, f4241, f4105_9, "
+                 "f4105_g, ausleihcode, sig_komm, f4801_a, bibliothek, einrichtung, exemplar, wert, jahr")
+_HOLD = (f"(SELECT * FROM {_RECORDS} WHERE {_any_sub('017A', 'a', _starts('yy')('s.value'))} OR "
+         f"{_any_sub('209A', 'f', _starts('DBSM')('s.value'))} OR {_any_sub('247C', '9', "s.value = '009033645'")})")
+_ROUTES_T = " UNION ALL ".join(f"SELECT idn, '{c}' AS collection FROM {_HOLD} WHERE {r}" for c, r in _TITLE_RULES.items())
+_ROUTES_C = " UNION ALL ".join(f"SELECT idn, '{c}' AS collection FROM {_HOLD} WHERE {r}" for c, r in _COPY_RULES.items())
+_TITLES_FROM_HOLD = TITLE_TABLE_FROM_RECORDS_SQL.replace(_RECORDS, _HOLD)
+_COPIES_FROM_HOLD = COPY_TABLE_FROM_RECORDS_SQL.replace(_RECORDS, _HOLD)
+_RT = f"""SELECT r.collection, t.idn, t.bbg, CASE WHEN r.collection IN ('iv', 'schreibmeister') THEN t.jahr END AS jahr, t.titel, t.stuecktitel,
+  t.umfang, t.f4243, t.f4256, t.f4241, t.f4105_9, t.f4105_g
+FROM ({_ROUTES_T}) r JOIN ({_TITLES_FROM_HOLD}) t ON r.idn = t.idn"""
+_RC = f"""SELECT r.collection, c.* FROM ({_ROUTES_C}) r JOIN ({_COPIES_FROM_HOLD}) c ON r.idn = c.idn"""
+DUMP_TO_EXTRACT_SQL = EXTRACTS_SQL.replace(COPY_TABLE_SQL, _RC).replace(TITLE_TABLE_SQL, _RT)
+
+# One CSV cell of column c: quoted when it holds a comma, quote or line break; null as empty.
+def _cell(c): return f"""CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches(CAST({c} AS VARCHAR), '[,"\\r\\n]') THEN '"' || replace(CAST({c} AS VARCHAR), '"', '""') || '"' ELSE CAST({c} AS VARCHAR) END"""
+EXTRACT_CSV_WRITE_SQL = (f"SELECT collection, shelf_rank AS line_no, " + " || ',' || ".join(_cell(c.strip()) for c in _EXTRACT_COLS.split(","))
+                         + f" AS line FROM ({EXTRACTS_SQL})")
+EXTRACT_SNAPSHOT_SQL = f"SELECT current_date AS run_date, * FROM ({EXTRACTS_SQL})"
+
+LISTING_SCAN_SQL = r"""
+WITH l AS (SELECT collection, line_no, line FROM listing_lines WHERE NOT regexp_matches(line, '^\s*$')),
+b AS (SELECT *, max(CASE WHEN starts_with(line, '003@') THEN line_no END) OVER (PARTITION BY collection ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS start_line FROM l),
+s AS (SELECT collection, line_no AS start_line, CASE WHEN starts_with(line, '003@ $0') THEN trim(substr(line, 8)) END AS idn FROM l WHERE starts_with(line, '003@')),
+p AS (SELECT b.collection, b.line_no, b.start_line, s.idn, split_part(b.line, ' ', 1) AS head,
+        CASE WHEN strpos(b.line, ' ') > 0 THEN substr(b.line, strpos(b.line, ' ') + 1) ELSE '' END AS rest
+      FROM b JOIN s ON b.collection = s.collection AND b.start_line = s.start_line),
+f AS (SELECT collection, start_line, idn, line_no, {'pos': CAST(row_number() OVER (PARTITION BY collection, start_line ORDER BY line_no) AS INTEGER),
+        'tag': split_part(head, '/', 1), 'occ': CASE WHEN strpos(head, '/') > 0 THEN substr(head, strpos(head, '/') + 1) END,
+        'subs': CASE WHEN strpos(rest, '$') > 0 THEN list_transform(string_split(rest, '$')[2:], lambda x: {'code': x[1:1], 'value': trim(x[2:])}) ELSE [] END} AS field
+      FROM p)
+SELECT collection, start_line, idn, list(field ORDER BY line_no) AS fields FROM f GROUP BY collection, start_line, idn
+"""
+DUMP_WRITE_SQL = f"""SELECT idn, array_to_string(list_transform(list_sort(fields), lambda f: f.tag || CASE WHEN f.occ IS NOT NULL THEN '/' || f.occ ELSE '' END || ' '
+  || array_to_string(list_transform(f.subs, lambda s: chr(31) || s.code || coalesce(s.value, '')), '') || chr(30)), '') AS line FROM {_RAW_RECORDS}"""
+LISTING_WRITE_SQL = f"""SELECT idn, CAST(i AS INTEGER) AS line_pos, line FROM (
+  SELECT idn, unnest(list_append(list_transform(list_sort(fields), lambda f: f.tag || CASE WHEN f.occ IS NOT NULL THEN '/' || f.occ ELSE '' END
+    || array_to_string(list_transform(f.subs, lambda s: ' $' || s.code || ' ' || coalesce(s.value, '')), '')), '')) AS line,
+    unnest(range(1, len(fields) + 2)) AS i FROM {_RAW_RECORDS})"""

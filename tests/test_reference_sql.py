@@ -115,6 +115,12 @@ def _job_sql_pairs():
         ("initial_reconcile", S.INITIAL_RECONCILE_SQL),
         ("list_comparison", S.LIST_COMPARISON_SQL),
         ("extent_report", S.EXTENT_REPORT_SQL),
+        ("dump_to_extract", S.DUMP_TO_EXTRACT_SQL),
+        ("extract_csv_write", S.EXTRACT_CSV_WRITE_SQL),
+        ("extract_snapshot", S.EXTRACT_SNAPSHOT_SQL),
+        ("listing_scan", S.LISTING_SCAN_SQL),
+        ("dump_write", S.DUMP_WRITE_SQL),
+        ("listing_write", S.LISTING_WRITE_SQL),
     ]
 
 
