@@ -258,19 +258,25 @@ def promote_annotations(curated: DataFrame, notes: DataFrame, targets: list[str]
 
 
 def valuation(worklist: DataFrame, extract: DataFrame, priority: DataFrame) -> DataFrame:
-    """Worklist rows with title and value from the extracts, priority volumes marked 'ja'."""
-    w = worklist.alias("w")
-    e = extract.alias("e")
+    """Worklist rows with title and value from the extracts, priority volumes marked 'ja'.
+
+    The left join on (akz, idn) is written as an inner join plus the worklist
+    rows without a match (anti join against the extract's distinct keys), so
+    a hot key on the extract side can be split as well.
+    """
+    keys = ["akz", "idn"]
+    extract_cols = ("collection", "signatur_a", "titel", "stuecktitel", "wert", "bbg", "einrichtung", "exemplar")
+    w = worklist.select("work_row", "akz", "idn", "signatur").alias("w")
+    e = extract.select(*keys, *extract_cols).alias("e")
     cond = None
-    for c in key_match("w", "e", ["akz", "idn"]):
+    for c in key_match("w", "e", keys):
         cond = c if cond is None else cond & c
-    joined = w.join(e, cond, "left").select(
-        F.col("w.work_row").alias("work_row"),
-        F.col("w.akz").alias("akz"),
-        F.col("w.idn").alias("idn"),
-        F.col("w.signatur").alias("signatur"),
-        *[F.col(f"e.{c}").alias(c) for c in ("collection", "signatur_a", "titel", "stuecktitel", "wert", "bbg", "einrichtung", "exemplar")],
+    own = [F.col(f"w.{c}").alias(c) for c in ("work_row", "akz", "idn", "signatur")]
+    matched = w.join(e, cond, "inner").select(*own, *[F.col(f"e.{c}").alias(c) for c in extract_cols])
+    unmatched = w.join(extract.select(*keys).distinct().alias("e"), cond, "left_anti").select(
+        *own, *[F.lit(None).cast("string").alias(c) for c in extract_cols]
     )
+    joined = matched.unionByName(unmatched)
     prio = priority.select(F.col("signatur").alias("__prio")).filter(F.col("__prio").isNotNull()).distinct()
     marked = joined.join(prio.withColumn("__is_prio", F.lit(True)), joined["signatur_a"] == prio["__prio"], "left")
     return marked.select(*joined.columns, F.when(F.col("__is_prio"), F.lit("ja")).alias("restaurierung"))

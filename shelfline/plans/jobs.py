@@ -401,8 +401,12 @@ def digitise_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restoration worklist with title and value from all extracts, priority volumes marked."""
-    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), ALL_RULES, rank=False)
+    """The restoration worklist with title and value from all extracts, priority volumes marked.
+
+    The ranked extract is materialised by its ranking checkpoint; both sides
+    of the split join read it without recomputing the extract.
+    """
+    ext = extracts(spark, data_dir)
     return M.valuation(read_table(spark, data_dir, "worklist"), ext, read_table(spark, data_dir, "priority_volumes"))
 
 
