@@ -96,6 +96,36 @@ def build_extracts(
     return rank_rows(out, ["collection"], shelf_order(), "shelf_rank")
 
 
+
+def compare_extracts(first: DataFrame, second: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Copies that differ between two extracts: only in one, or with different values.
+
+    Both sides hold at most one row per copy key, so the null-safe full join
+    on the key cannot multiply rows or gather a hot key.  ``changed`` lists
+    the columns whose values differ (null-safe), in column order.
+    """
+    value_cols = [c for c in EXTRACT_COLUMNS if c not in COPY_KEY]
+    a = first.select(*COPY_KEY, *value_cols, "shelf_rank").withColumn("__a", F.lit(True)).alias("a")
+    b = second.select(*COPY_KEY, *value_cols, "shelf_rank").withColumn("__b", F.lit(True)).alias("b")
+    cond = None
+    for k in COPY_KEY:
+        c = F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
+        cond = c if cond is None else cond & c
+    joined = a.join(b, cond, "full")
+    in_a, in_b = F.col("a.__a").isNotNull(), F.col("b.__b").isNotNull()
+    side = F.when(in_a & in_b, F.lit("both")).when(in_a, F.lit(f"{names[0]}_only")).otherwise(F.lit(f"{names[1]}_only"))
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in [*value_cols, "shelf_rank"]])
+    )
+    out = joined.select(
+        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in COPY_KEY],
+        side.alias("side"),
+        F.when(in_a & in_b, F.array_join(changed, ",")).alias("changed"),
+        F.col("a.signatur_a").alias(f"signatur_a_{names[0]}"),
+        F.col("b.signatur_a").alias(f"signatur_a_{names[1]}"),
+    )
+    return out.filter((F.col("side") != F.lit("both")) | (F.col("changed") != F.lit("")))
+
 # DuckDB expression of the natural-order key of column {c}.
 NATURAL_KEY_SQL = r"""array_to_string(list_transform(regexp_extract_all({c}, '[0-9]+|[^0-9]+'), lambda r: CASE WHEN regexp_matches(r, '^[0-9]') THEN chr(2) || lpad(length(ltrim(r, '0'))::VARCHAR, 10, '0') || ltrim(r, '0') ELSE chr(3) || r || chr(1) END), '')"""
 

@@ -335,6 +335,20 @@ def dump_to_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out
 
 
+def extract_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies on which the extracts from the filter-stage files and from the staged records disagree.
+
+    The monthly extract can be built from the printed title and copy files or
+    straight from the staged records; before switching sources a team wants
+    to see every copy that only one of them keeps, and which values differ
+    for copies both keep (titles, shelfmarks, ranks).
+    """
+    from_files = extracts(spark, data_dir)
+    holdings = R.normalize_unicode(R.holdings_subset(read_table(spark, data_dir, "pica_records")))
+    from_records = extracts_from_records(holdings, _exclusions(spark, data_dir))
+    return X.compare_extracts(from_files, from_records, ("files", "records"))
+
+
 def extracts_from_records(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The six extracts from distinct NFC records, routed in one pass.
 

@@ -470,3 +470,22 @@ LISTING_WRITE_SQL = f"""SELECT idn, CAST(i AS INTEGER) AS line_pos, line FROM (
   SELECT idn, unnest(list_append(list_transform(list_sort(fields), lambda f: f.tag || CASE WHEN f.occ IS NOT NULL THEN '/' || f.occ ELSE '' END
     || array_to_string(list_transform(f.subs, lambda s: ' $' || s.code || ' ' || coalesce(s.value, '')), '')), '')) AS line,
     unnest(range(1, len(fields) + 2)) AS i FROM {_RAW_RECORDS})"""
+
+
+# extract_source_diff: copies kept by only one source, or kept by both with different values.
+_DIFF_VALUES = ["akz", "bbg", "standort", "signatur_g", "signatur_a", "titel", "stuecktitel", "umfang", "f4243", "f4256",
+                "f4241", "f4105_9", "f4105_g", "ausleihcode", "sig_komm", "f4801_a", "bibliothek", "wert", "jahr", "shelf_rank"]
+EXTRACT_SOURCE_DIFF_SQL = f"""
+WITH a AS ({EXTRACTS_SQL}), b AS ({DUMP_TO_EXTRACT_SQL}),
+j AS (
+  SELECT coalesce(a.collection, b.collection) AS collection, coalesce(a.idn, b.idn) AS idn,
+    coalesce(a.einrichtung, b.einrichtung) AS einrichtung, coalesce(a.exemplar, b.exemplar) AS exemplar,
+    CASE WHEN a.collection IS NOT NULL AND b.collection IS NOT NULL THEN 'both' WHEN a.collection IS NOT NULL THEN 'files_only' ELSE 'records_only' END AS side,
+    CASE WHEN a.collection IS NOT NULL AND b.collection IS NOT NULL THEN
+      array_to_string(list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _DIFF_VALUES)}], lambda x: x IS NOT NULL), ',') END AS changed,
+    a.signatur_a AS signatur_a_files, b.signatur_a AS signatur_a_records
+  FROM a FULL JOIN b ON a.collection = b.collection AND a.idn IS NOT DISTINCT FROM b.idn
+    AND a.einrichtung IS NOT DISTINCT FROM b.einrichtung AND a.exemplar IS NOT DISTINCT FROM b.exemplar
+)
+SELECT * FROM j WHERE side <> 'both' OR changed <> ''
+"""

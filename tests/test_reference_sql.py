@@ -121,6 +121,7 @@ def _job_sql_pairs():
         ("listing_scan", S.LISTING_SCAN_SQL),
         ("dump_write", S.DUMP_WRITE_SQL),
         ("listing_write", S.LISTING_WRITE_SQL),
+        ("extract_source_diff", S.EXTRACT_SOURCE_DIFF_SQL),
     ]
 
 

@@ -197,3 +197,20 @@ def test_small_buckets_give_the_same_copies_and_blocks(spark, sf001):
     assert rows(copy_table(lines, bucket=7)) == rows(copy_table(lines))
     small = listing_scan(lines, bucket=5).select("collection", "start_line", "idn", F.to_json("fields"))
     assert rows(small) == rows(listing_scan(lines).select("collection", "start_line", "idn", F.to_json("fields")))
+
+
+def test_compare_extracts(spark):
+    from shelfline.plans.extracts import EXTRACT_COLUMNS, compare_extracts
+
+    cols = ["collection", *EXTRACT_COLUMNS, "shelf_rank"]
+
+    def row(idn, exemplar, signatur, rank):
+        values = {c: None for c in cols}
+        values.update(collection="iv", idn=idn, einrichtung="1", exemplar=exemplar, signatur_a=signatur, jahr=0, shelf_rank=rank)
+        return tuple(values[c] for c in cols)
+
+    schema = ", ".join(f"{c} {'int' if c in ('jahr', 'shelf_rank') else 'string'}" for c in cols)
+    a = spark.createDataFrame([row("1", "01", "IV 1", 1), row("2", "01", "IV 2", 2), row("3", "01", "IV 3", 3)], schema)
+    b = spark.createDataFrame([row("1", "01", "IV 1", 1), row("2", "01", "IV 2a", 2), row("4", None, "IV 4", 3)], schema)
+    got = rows(compare_extracts(a, b, ("files", "records")), "idn", "exemplar", "side", "changed")
+    assert got == [("2", "01", "both", "signatur_a"), ("3", "01", "files_only", None), ("4", None, "records_only", None)]
