@@ -46,8 +46,6 @@ LIST_COLUMNS = [
     "portal_link",
     "remark",
 ]
-# Columns the monthly update refreshes from the extract.
-REFRESHED = ["bbg", "signatur_g", "signatur_a", "titel", "stuecktitel", "wert"]
 
 
 def group_label(collection: Column) -> Column:

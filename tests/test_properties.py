@@ -1,6 +1,5 @@
 """Property tests: the natural-order key against a direct comparison, and plan shapes."""
 
-import functools
 import re
 
 from hypothesis import given, settings
