@@ -188,6 +188,10 @@ def test_snapshot_history(spark, tmp_path):
     hist = write_snapshot(c, root, d2)
     assert rows(hist, "run_date", "idn") == [(d1, "a"), (d2, "c")]
     assert [r["idn"] for r in read_current(spark, root).collect()] == ["c"]
+    # A collection missing from a later run is gone from the current table, but stays in its dated copy.
+    other = spark.createDataFrame([("ii", "d")], "collection string, idn string")
+    write_snapshot(other, root, d2)
+    assert rows(read_current(spark, root), "collection", "idn") == [("ii", "d")]
 
 
 def test_small_buckets_give_the_same_copies_and_blocks(spark, sf001):
