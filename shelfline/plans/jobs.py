@@ -80,10 +80,15 @@ def extracts(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
     return build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), rules or ALL_RULES)
 
 
-def write_extract_files(extract: DataFrame, out_dir: str, run_date: dt.date | None = None) -> None:
-    """Write each collection's extract as headed CSV in shelf order, plus the dated snapshot."""
+def write_extract_files(
+    extract: DataFrame, out_dir: str, run_date: dt.date | None = None, collections: list[str] | None = None
+) -> None:
+    """Write each collection's extract as headed CSV in shelf order, plus the dated snapshot.
+
+    Every collection in ``collections`` gets a file, a header-only one when no copy qualifies.
+    """
     lines = FS.csv_lines(extract, "collection", "shelf_rank", EXTRACT_COLUMNS)
-    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, f"{out_dir}/files")
+    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, f"{out_dir}/files", groups=collections)
     FS.write_snapshot(extract, f"{out_dir}/snapshot", run_date or dt.date.today())
 
 
@@ -93,14 +98,14 @@ def write_extract_files(extract: DataFrame, out_dir: str, run_date: dt.date | No
 def collection_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """The monthly extract of the five shelfmark collections, ranked in shelf order, with its files."""
     out = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), PRODUCTION_RULES)
-    write_extract_files(out, _out(spark, out_dir, "collection_extract"), run_date)
+    write_extract_files(out, _out(spark, out_dir, "collection_extract"), run_date, [r.collection for r in PRODUCTION_RULES])
     return out
 
 
 def subject_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """The monthly extract of the writing masters' books, ranked in shelf order, with its files."""
     out = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), [SUBJECT_RULE])
-    write_extract_files(out, _out(spark, out_dir, "subject_extract"), run_date)
+    write_extract_files(out, _out(spark, out_dir, "subject_extract"), run_date, [SUBJECT_RULE.collection])
     return out
 
 
@@ -138,7 +143,7 @@ def extract_csv_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = _out(spark, out_dir, "extract_csv_write")
     lines = FS.csv_lines(extracts(spark, data_dir), "collection", "shelf_rank", EXTRACT_COLUMNS)
     lines = lines.checkpoint()
-    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, root)
+    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, root, groups=[r.collection for r in ALL_RULES])
     return lines
 
 
@@ -331,7 +336,7 @@ def dump_to_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     subset.write.mode("overwrite").parquet(f"{root}/holdings")
     staged = spark.read.parquet(f"{root}/holdings")
     out = extracts_from_records(staged, _exclusions(spark, data_dir))
-    write_extract_files(out, root, run_date)
+    write_extract_files(out, root, run_date, [r.collection for r in ALL_RULES])
     return out
 
 

@@ -42,7 +42,7 @@ def monthly_run(
     link_base: str = M.DEFAULT_LINK_BASE,
 ) -> DataFrame:
     """Run the whole month; returns the reconciled lists of all collections."""
-    from shelfline.plans.jobs import extracts_from_records, write_extract_files
+    from shelfline.plans.jobs import ALL_RULES, extracts_from_records, write_extract_files
 
     run_date = run_date or dt.date.today()
     root = (out_dir or new_output_dir(spark, "monthly_run")).rstrip("/")
@@ -57,7 +57,7 @@ def monthly_run(
     exclusions = exclusion_scan(read_table(spark, data_dir, "exclusion_lines"))
     extract = _step(spark, f"{day}/extract", lambda: extracts_from_records(holdings, exclusions))
     if not _done(spark, f"{root}/extracts/snapshot/current"):
-        write_extract_files(extract, f"{root}/extracts", run_date)
+        write_extract_files(extract, f"{root}/extracts", run_date, [r.collection for r in ALL_RULES])
     lists = _step(
         spark, f"{day}/lists", lambda: M.reconcile(read_table(spark, data_dir, "curated_list"), extract, link_base)
     )
