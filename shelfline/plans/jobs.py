@@ -443,7 +443,7 @@ def linked_records_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     report = P.linked_records_report(_nfc_records(spark, data_dir)).checkpoint()
     columns = [c for c in report.columns if c != "collection"]
     lines = report.select("collection", F.lit(1).alias("line_no"), FS.csv_line(columns).alias("line"))
-    FS.write_grouped_csv(lines, "collection", columns, root)
+    FS.write_grouped_csv(lines, "collection", columns, root, groups=list(R.link_report_rules()))
     return report
 
 
