@@ -139,11 +139,11 @@ def extract_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def extract_csv_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each collection's extract as a headed CSV file; return the written data lines."""
+    """Write each collection's extract as a headed CSV file (``<out_dir>/files``); return the written data lines."""
     root = _out(spark, out_dir, "extract_csv_write")
     lines = FS.csv_lines(extracts(spark, data_dir), "collection", "shelf_rank", EXTRACT_COLUMNS)
     lines = lines.checkpoint()
-    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, root, groups=[r.collection for r in ALL_RULES])
+    FS.write_grouped_csv(lines, "collection", EXTRACT_COLUMNS, f"{root}/files", groups=[r.collection for r in ALL_RULES])
     return lines
 
 
@@ -443,7 +443,7 @@ def linked_records_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     report = P.linked_records_report(_nfc_records(spark, data_dir)).checkpoint()
     columns = [c for c in report.columns if c != "collection"]
     lines = report.select("collection", F.lit(1).alias("line_no"), FS.csv_line(columns).alias("line"))
-    FS.write_grouped_csv(lines, "collection", columns, root, groups=list(R.link_report_rules()))
+    FS.write_grouped_csv(lines, "collection", columns, f"{root}/files", groups=list(R.link_report_rules()))
     return report
 
 

@@ -112,7 +112,7 @@ def test_written_extract_files_hold_the_returned_lines(spark, sf001, tmp_path):
     returned = {}
     for r in lines.collect():
         returned.setdefault(r["collection"], {})[r["line_no"]] = r["line"]
-    files = glob.glob(f"{out}/collection=*/part-*")
+    files = glob.glob(f"{out}/files/collection=*/part-*")
     assert {f.split("collection=")[1].split("/")[0] for f in files} == {"böm", "böink", "ii", "iii", "iv", "schreibmeister"}
     for f in files:
         collection = f.split("collection=")[1].split("/")[0]
