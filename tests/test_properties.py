@@ -81,3 +81,46 @@ def test_only_normalisation_runs_in_python(spark, sf001):
     assert "Python" not in _plan(copy_table(lines)) and "ArrowEval" not in _plan(copy_table(lines))
     nfc_plan = _plan(select_merged(normalize_unicode(distinct_records(read_table(spark, sf001, "pica_records")))))
     assert "MapInArrow" in nfc_plan or "PythonMapInArrow" in nfc_plan
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-5, 5), st.integers(0, 10**6)), min_size=1, max_size=60, unique_by=lambda t: t[2]),
+    st.integers(1, 9),
+)
+def test_distributed_rank_equals_window_row_number(spark, data, parts):
+    from pyspark.sql import Window
+
+    from shelfline.operators.ranking import rank_rows
+
+    df = spark.createDataFrame(data, "g string, v int, k long")
+    order = [F.col("v").asc_nulls_first(), F.col("k").asc()]
+    got = rank_rows(df, ["g"], order, "r", num_partitions=parts)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "v", "k", "r").collect()), key=repr) == sorted(
+        map(tuple, want.select("g", "v", "k", "r").collect()), key=repr
+    )
+
+
+# Listing lines of random tags, occurrences and subfields; '$' only where it starts a subfield.
+_values = st.text(alphabet=st.sampled_from(list("ab IV,.09öé ")), max_size=8)
+_subfield = st.tuples(st.sampled_from(list("afgdxc0 9")), _values).map(lambda t: "$" + t[0] + t[1])
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.sampled_from(["209A", "101@", "003@", "237A", "x"]),
+    st.one_of(st.none(), st.sampled_from(["01", "02", "1"])),
+    st.lists(_subfield, max_size=5),
+    st.sampled_from(["", " ", "  "]),
+)
+def test_listing_parser_matches_split_and_strip(spark, tag, occ, subs, sep):
+    from shelfline.sources.listing import parse_listing_line
+
+    head = tag + ("/" + occ if occ else "")
+    line = head + (" " + sep.join(subs) if subs else "")
+    rest = line.partition(" ")[2]
+    parts = rest.split("$")[1:] if "$" in rest else []
+    want = (tag, occ, [(p[:1], p[1:].strip()) for p in parts])
+    f = spark.createDataFrame([(line,)], "line string").select(parse_listing_line(F.col("line")).alias("f")).first()["f"]
+    assert (f["tag"], f["occ"], [(s["code"], s["value"]) for s in f["subs"]]) == want
