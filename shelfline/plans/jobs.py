@@ -135,7 +135,9 @@ def early_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """Store the six extracts as current and dated copy; return the whole stored history."""
     root = _out(spark, out_dir, "extract_snapshot")
-    return FS.write_snapshot(extracts(spark, data_dir), root, run_date or dt.date.today())
+    current = extracts(spark, data_dir)
+    FS.write_snapshot(current, root, run_date or dt.date.today())
+    return FS.read_history(spark, root, current.schema)
 
 
 def extract_csv_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

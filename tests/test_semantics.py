@@ -176,7 +176,7 @@ def test_exclusion_list(spark):
 
 
 def test_snapshot_history(spark, tmp_path):
-    from shelfline.sources.files import read_current, write_snapshot
+    from shelfline.sources.files import read_current, read_history, write_snapshot
 
     root = str(tmp_path / "snap")
     d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
@@ -185,7 +185,8 @@ def test_snapshot_history(spark, tmp_path):
     c = spark.createDataFrame([("iv", "c")], "collection string, idn string")
     write_snapshot(a, root, d1)
     write_snapshot(b, root, d2)
-    hist = write_snapshot(c, root, d2)
+    write_snapshot(c, root, d2)
+    hist = read_history(spark, root, c.schema)
     assert rows(hist, "run_date", "idn") == [(d1, "a"), (d2, "c")]
     assert [r["idn"] for r in read_current(spark, root).collect()] == ["c"]
     # A collection missing from a later run is gone from the current table, but stays in its dated copy.
