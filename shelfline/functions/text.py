@@ -28,10 +28,17 @@ def trim_separator(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r" : \z", "")
 
 
-def normalize_year(c: Column | str) -> Column:
-    """Free-text year to INT: x/X become 0, brackets vanish, null is 0, anything else non-numeric is null."""
+def normalize_year(c: Column | str, strict: bool = False) -> Column:
+    """Free-text year to INT: x/X become 0, brackets vanish, null is 0, anything else non-numeric is null.
+
+    With ``strict`` a text that is not a year stops the job with an error instead.
+    """
     cleaned = F.translate(F.coalesce(col_of(c), F.lit("0")), "xX[]", "00")
-    return F.when(cleaned.rlike(r"^[0-9]+\z"), cleaned.try_cast("int"))
+    year = F.when(cleaned.rlike(r"^[0-9]+\z"), cleaned.try_cast("int"))
+    if not strict:
+        return year
+    message = F.concat(F.lit("not a year: "), col_of(c))
+    return F.when(year.isNull(), F.raise_error(message).cast("int")).otherwise(year)
 
 
 def normalize_year_upper_x(c: Column | str) -> Column:

@@ -219,3 +219,13 @@ def test_compare_extracts(spark):
     b = spark.createDataFrame([row("1", "01", "IV 1", 1), row("2", "01", "IV 2a", 2), row("4", None, "IV 4", 3)], schema)
     got = rows(compare_extracts(a, b, ("files", "records")), "idn", "exemplar", "side", "changed")
     assert got == [("2", "01", "both", "signatur_a"), ("3", "01", "files_only", None), ("4", None, "records_only", None)]
+
+
+def test_strict_years_raise(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("17XX",), (None,)], "j string").select(normalize_year("j", strict=True)).collect()
+    assert [r[0] for r in ok] == [1700, 0]
+    bad = spark.createDataFrame([("um 1700",)], "j string").select(normalize_year("j", strict=True))
+    with pytest.raises(Exception, match="not a year"):
+        bad.collect()
