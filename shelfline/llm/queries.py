@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
 from shelfline.llm.packing import pack_sequences, token_pieces
+from shelfline.llm.quality import score_quality
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,12 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces with their places in sequences of at most 2048 tokens."""
     bpe = vocabulary("byte_bpe_50k.json")
     return pack_sequences(token_pieces(table(spark, data_dir, "documents"), bpe))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict for every document; texts labelled as good are the trusted ones."""
+    trusted = table(spark, data_dir, "labels").where("quality = 1")
+    judged = score_quality(table(spark, data_dir, "documents"), trusted)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
