@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
 from shelfline.llm.packing import pack_sequences, token_pieces
 from shelfline.llm.quality import score_quality
+from shelfline.llm.toxicity import score_toxicity, train_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the ids is held out from training."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(documents, table(spark, data_dir, "labels").where(fold != 2))
+    return score_toxicity(documents, model).select(
+        "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
