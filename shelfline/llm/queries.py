@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
+from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.packing import pack_sequences, token_pieces
 from shelfline.llm.quality import score_quality
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
@@ -62,3 +63,12 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select(
         "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = table(spark, data_dir, "documents")
+    model = train_languages(documents.where(~held_out))
+    predicted = identify_language(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
