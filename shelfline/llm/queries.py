@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
+from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.packing import pack_sequences, token_pieces
 from shelfline.llm.quality import score_quality
@@ -72,3 +73,8 @@ def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_languages(documents.where(~held_out))
     predicted = identify_language(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors that are linked by a cosine of 0.9 or more."""
+    return link_embeddings(table(spark, data_dir, "embeddings"))
