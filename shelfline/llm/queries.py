@@ -15,6 +15,8 @@ from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.packing import pack_sequences, token_pieces
 from shelfline.llm.quality import score_quality
+from shelfline.llm.substring_dedup import remove_repeated_words
+from shelfline.llm.suffix_dedup import remove_repeated_bytes
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -78,3 +80,15 @@ def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors that are linked by a cosine of 0.9 or more."""
     return link_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of 50 words that an earlier document has too."""
+    cleaned = remove_repeated_words(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document has too."""
+    cleaned = remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
