@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
 from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.langid import identify_language, train_languages
+from shelfline.llm.minhash_dedup import link_near_texts
 from shelfline.llm.packing import pack_sequences, token_pieces
 from shelfline.llm.quality import score_quality
 from shelfline.llm.substring_dedup import remove_repeated_words
@@ -92,3 +93,8 @@ def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 50 bytes that an earlier document has too."""
     cleaned = remove_repeated_bytes(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def link_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word pairs."""
+    return link_near_texts(table(spark, data_dir, "documents"), shingle=2, threshold=0.8)
