@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
+from shelfline.llm.chat import conversation_nodes, format_chats, read_chats
 from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.minhash_dedup import link_near_texts
@@ -98,3 +99,17 @@ def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their word pairs."""
     return link_near_texts(table(spark, data_dir, "documents"), shingle=2, threshold=0.8)
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation's turns and learnable text, read back from its formatted string, as checksums."""
+    back = read_chats(format_chats(conversation_nodes(conversations)))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(whole, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.col("chat_chars").alias("formatted_chars"),
+    )
