@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.texts import SpanHasher, slices, text_bytes, word_spans
+from shelfline.session import new_output_dir
 
 POSITION_BITS = 24
 Batches = Iterator[pa.RecordBatch]
@@ -46,6 +47,13 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder: like a checkpoint, but compressed."""
+    folder = new_output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class Passages:
     """Finds windows that start in an earlier document too.
 
@@ -142,7 +150,7 @@ class Passages:
         fragments = texts.join(spots, "doc_id").mapInArrow(
             self._fragments, "owner long, shard int, doc_id long, first int, items binary"
         )
-        fragments = fragments.checkpoint()
+        fragments = saved(fragments, "fragments")
         # A reference is at most the owner's own text near one shard.
         reference = (
             fragments.where("doc_id = owner").groupBy("owner", "shard").agg(F.collect_list("items").alias("reference"))
@@ -151,8 +159,8 @@ class Passages:
             fragments.where("doc_id != owner")
             .join(reference, ["owner", "shard"])
             .mapInArrow(self._matched, "anchor long, doc_id long, start int, count int")
-            .checkpoint()
         )
+        matched = saved(matched, "matches")
         rest = matched.where("anchor is not null").select("anchor", "doc_id", "start").distinct()
         rest = with_owner(rest).where("doc_id != owner").select("doc_id", "start", F.lit(1).alias("count"))
         found = matched.where("anchor is null").select("doc_id", "start", "count").union(rest)
