@@ -32,6 +32,8 @@ def nfc_text(value: str | None) -> str | None:
 
 
 def _nfc_strings(arr: pa.Array) -> pa.Array:
+    if pc.all(pc.string_is_ascii(arr), min_count=0).as_py() is not False:
+        return arr
     return pa.array([nfc_text(v) for v in arr.to_pylist()], type=arr.type)
 
 

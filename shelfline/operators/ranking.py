@@ -3,9 +3,8 @@
 A window ``row_number() OVER (PARTITION BY collection ORDER BY ...)`` puts a
 whole collection into one task.  Here the rows are range-partitioned on the
 full sort key instead, numbered inside each partition, and shifted by the
-row counts of the earlier partitions of the same group.  The per-partition
-count table has at most (partitions + groups) rows, so broadcasting it is
-safe.  The sorted rows are checkpointed once to the shared checkpoint folder
+row counts of the earlier partitions of the same group.  Spark joins the
+count table in the way that suits its size.  The sorted rows are checkpointed once to the shared checkpoint folder
 so that both passes see the same partitioning.
 """
 
@@ -60,6 +59,6 @@ def rank_rows(
     cond = [F.col(f"o.{_PART}") == F.col(f"s.{_PART}")] + [
         F.col(f"o.`{g}`").eqNullSafe(F.col(f"s.`{g}`")) for g in group_cols
     ]
-    joined = o.join(F.broadcast(s), cond, "inner")
+    joined = o.join(s, cond, "inner")
     rank = (F.col(f"o.{_SEQ}") - F.col("s.__first") + F.col("s.__before") + 1).cast("int")
     return joined.select(*[F.col(f"o.`{c}`") for c in df.columns], rank.alias(name))

@@ -27,11 +27,6 @@ def normalize_unicode(records: DataFrame) -> DataFrame:
     return normalize_fields(records, "fields")
 
 
-def prepared(records: DataFrame) -> DataFrame:
-    """Distinct records with NFC values, as most record jobs read them."""
-    return normalize_unicode(distinct_records(records))
-
-
 def keep_fields(records: DataFrame, tags: list[str] | None = None) -> DataFrame:
     """Each record reduced to the listed tags (the copy pass's holdings fields by default)."""
     return records.withColumn("fields", R.keep_tags(tags or HOLDINGS_TAGS))
@@ -52,7 +47,7 @@ def holdings_filter() -> Column:
 
 
 def holdings_subset(records: DataFrame) -> DataFrame:
-    return distinct_records(records).filter(holdings_filter()).select("idn", "fields")
+    return distinct_records(records.filter(holdings_filter())).select("idn", "fields")
 
 
 def linked_filter() -> Column:
@@ -69,10 +64,13 @@ def record_filter(records: DataFrame) -> DataFrame:
     return records.filter(R.any_subfield("209A", "a", R.matches(II_PATTERN)) & linked_filter()).select("idn")
 
 
+def current_iii_filter() -> Column:
+    return R.any_field("209A", {"a": R.starts_with("III"), "x": R.equals("00")})
+
+
 def same_field_filter(records: DataFrame) -> DataFrame:
     """Records with one 209A field holding both a shelfmark starting 'III' and x '00'."""
-    cond = R.any_field("209A", {"a": R.starts_with("III"), "x": R.equals("00")})
-    return records.filter(cond).select("idn")
+    return records.filter(current_iii_filter()).select("idn")
 
 
 # Paths of the merged title row: (column, tag, code).

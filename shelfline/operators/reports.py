@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import records as R
@@ -29,11 +29,14 @@ def linked_records_report(records: DataFrame) -> DataFrame:
 BOUND_WITH_CODE = "ya"
 
 
-def bound_with_report(records: DataFrame) -> DataFrame:
-    """Works bound with others: id, title, year, shelfmark and collection-record link, ranked by year text."""
-    cond = R.any_subfield("017A", "a", R.equals(BOUND_WITH_CODE)) | R.any_subfield(
+def bound_with_filter() -> Column:
+    return R.any_subfield("017A", "a", R.equals(BOUND_WITH_CODE)) | R.any_subfield(
         "070A", "c", R.starts_with("Angeb", "angeb")
     )
+
+
+def bound_with_report(records: DataFrame) -> DataFrame:
+    """Works bound with others: id, title, year, shelfmark and collection-record link, ranked by year text."""
     null_str = F.lit(None).cast("string")
 
     def or_null(arr):
@@ -48,7 +51,7 @@ def bound_with_report(records: DataFrame) -> DataFrame:
         ),
     )
     null_qd = F.struct(null_str.alias("qd_titel"), null_str.alias("qd_idn"))
-    staged = records.filter(cond).select(
+    staged = records.filter(bound_with_filter()).select(
         or_null(R.values_at("003@", "0")).alias("__idn"),
         or_null(R.values_at("021A", "a")).alias("__titel"),
         or_null(R.values_at("011@", "a")).alias("__jahr"),
@@ -79,12 +82,12 @@ def roman_numerals(rows: DataFrame, key: str = "row_no", col: str = "umfang") ->
     """One row per Roman letter run followed by a space: key, run_pos, numeral, value."""
     found = rows.filter(F.col(col).isNotNull()).select(key, F.posexplode(roman_runs(F.col(col))).alias("p", "numeral"))
     return found.select(
-        key, (F.col("p") + 1).cast("int").alias("run_pos"), "numeral", roman_value(F.col("numeral")).cast("int").alias("value")
+        key, (F.col("p") + 1).cast("int").alias("run_pos"), "numeral", roman_value(F.col("numeral")).try_cast("int").alias("value")
     )
 
 
 def extent_components(rows: DataFrame, key: str = "row_no", col: str = "umfang") -> DataFrame:
-    """One row per extent component: key, comp_pos, text, unit, skipped, amount."""
+    """One row per extent component: key, comp_pos, text, unit, skipped, amount (null beyond an int's range)."""
     found = rows.filter(F.col(col).isNotNull()).select(key, F.posexplode(components(F.col(col))).alias("p", "c"))
     return found.select(
         key,
@@ -92,7 +95,7 @@ def extent_components(rows: DataFrame, key: str = "row_no", col: str = "umfang")
         F.col("c.text").alias("text"),
         F.col("c.unit").alias("unit"),
         F.col("c.skipped").alias("skipped"),
-        F.col("c.amount").cast("int").alias("amount"),
+        F.col("c.amount").try_cast("int").alias("amount"),
     )
 
 

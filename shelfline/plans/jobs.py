@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as T
@@ -38,17 +38,9 @@ from shelfline.sources import dump as D
 from shelfline.sources import files as FS
 from shelfline.sources.listing import listing_scan as scan_listing
 from shelfline.sources.tables import exclusion_scan as scan_exclusions
-from shelfline.sources.tables import read_table as _read_table
-from shelfline.sources.tables import spread
+from shelfline.sources.tables import read_table
 
 ALL_RULES = [*PRODUCTION_RULES, SUBJECT_RULE]
-# Tables whose rows are parsed or exploded row by row.
-_PARSED_TABLES = {"dump_lines", "pica_records"}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = _read_table(spark, data_dir, name)
-    return spread(df) if name in _PARSED_TABLES else df
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -71,8 +63,14 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.distinct_records(read_table(spark, data_dir, "pica_records"))
 
 
-def _nfc_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.normalize_unicode(_records(spark, data_dir))
+def _nfc_records(spark: SparkSession, data_dir: str, first: Column | None = None) -> DataFrame:
+    """Distinct records with NFC values.
+
+    ``first`` is a test that every record the job wants passes before normalisation too; it keeps the
+    others out of the shuffle and of Python.
+    """
+    records = read_table(spark, data_dir, "pica_records")
+    return R.normalize_unicode(R.distinct_records(records if first is None else records.filter(first)))
 
 
 def extracts(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
@@ -213,10 +211,9 @@ def title_copy_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the dump; quarantine invalid lines and stage the parsed records."""
     root = _out(spark, out_dir, "dump_scan")
-    lines = read_table(spark, data_dir, "dump_lines").persist()
+    lines = read_table(spark, data_dir, "dump_lines")
     D.dump_invalid_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
     D.dump_scan(lines).write.mode("overwrite").parquet(f"{root}/staged")
-    lines.unpersist()
     return spark.read.parquet(f"{root}/staged")
 
 
@@ -283,12 +280,12 @@ def listing_write(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def record_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked records of collection II."""
-    return R.record_filter(_nfc_records(spark, data_dir))
+    return R.record_filter(_nfc_records(spark, data_dir, R.linked_filter()))
 
 
 def same_field_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose single 209A field holds shelfmark 'III...' and x '00'."""
-    return R.same_field_filter(_nfc_records(spark, data_dir))
+    return R.same_field_filter(_nfc_records(spark, data_dir, R.current_iii_filter()))
 
 
 def keep_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +403,8 @@ def list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     The ranked extract is already materialised by its ranking checkpoint, so
     the three sides of the list-to-extract join read it without recomputing.
     """
-    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), PRODUCTION_RULES)
+    rules = [r for r in PRODUCTION_RULES if r.collection == "ii"]
+    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), rules)
     return M.compare_list(_curated(spark, data_dir), ext, "ii")
 
 
@@ -417,7 +415,7 @@ def promote_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digitise_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every curated list row: in the extract, and to be digitised."""
-    ext = extracts(spark, data_dir, None)
+    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), ALL_RULES, rank=False)
     return M.digitise_flags(_curated(spark, data_dir), ext)
 
 
@@ -442,7 +440,7 @@ def restoration_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_records_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per collection, titles linking to a parallel edition or reproduction; one CSV per collection."""
     root = _out(spark, out_dir, "linked_records_report")
-    report = P.linked_records_report(_nfc_records(spark, data_dir)).checkpoint()
+    report = P.linked_records_report(_nfc_records(spark, data_dir, R.linked_filter())).checkpoint()
     columns = [c for c in report.columns if c != "collection"]
     lines = report.select("collection", F.lit(1).alias("line_no"), FS.csv_line(columns).alias("line"))
     FS.write_grouped_csv(lines, "collection", columns, f"{root}/files", groups=list(R.link_report_rules()))
@@ -451,7 +449,7 @@ def linked_records_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def bound_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works bound with others, ranked by year as text."""
-    return P.bound_with_report(_nfc_records(spark, data_dir))
+    return P.bound_with_report(_nfc_records(spark, data_dir, P.bound_with_filter()))
 
 
 def roman_numerals(spark: SparkSession, data_dir: str) -> DataFrame:

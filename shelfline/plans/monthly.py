@@ -2,23 +2,26 @@
 
 Each step writes its result below the run folder and is skipped when a
 finished result (``_SUCCESS``) is already there, so a run that stopped part
-way is restarted by calling it again with the same folder and date.
+way is restarted by calling it again with the same folder and date.  A month
+starts from the staged records and lists of the last finished earlier month in
+the folder, and from the input tables if there is none.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from shelfline.functions.text import blank_to_null
 from shelfline.operators import reconcile as M
 from shelfline.operators import records as R
 from shelfline.plans.staging import upsert
 from shelfline.session import new_output_dir
 from shelfline.sources import dump as D
 from shelfline.sources import files as FS
-from shelfline.sources.tables import exclusion_scan
-from shelfline.plans.jobs import read_table
+from shelfline.sources.tables import exclusion_scan, read_table
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -34,6 +37,29 @@ def _step(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _last_finished(spark: SparkSession, root: str, before: dt.date) -> str | None:
+    """The folder of the latest finished run with an earlier date."""
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{root}/runs")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = [status.getPath().getName() for status in fs.listStatus(runs)] if fs.exists(runs) else []
+    done = [d for d in days if d < before.isoformat() and _done(spark, f"{root}/runs/{d}/finished")]
+    return f"{root}/runs/{max(done)}" if done else None
+
+
+def _kept_lists(lists: DataFrame) -> DataFrame:
+    """Last month's lists as this month's input.
+
+    Cells that were written blank are missing again.  A row that was written once for each of several
+    copies counts once, so it meets each copy once more; rows that only the extract gave then take
+    each copy's own shelfmark.
+    """
+    key = ["collection", "list_row", "akz", "idn"]
+    rows = blank_to_null(lists.select(M.LIST_COLUMNS))
+    several = F.col("list_row").isNull() & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1)
+    return rows.withColumn("signatur", F.when(~several, F.col("signatur"))).dropDuplicates(key)
+
+
 def monthly_run(
     spark: SparkSession,
     data_dir: str,
@@ -48,18 +74,22 @@ def monthly_run(
     root = (out_dir or new_output_dir(spark, "monthly_run")).rstrip("/")
     day = f"{root}/runs/{run_date.isoformat()}"
     lines = read_table(spark, data_dir, "dump_lines")
+    last = _last_finished(spark, root, run_date)
+    records = spark.read.parquet(f"{last}/staged_records") if last else read_table(spark, data_dir, "pica_records")
+    curated = _kept_lists(spark.read.parquet(f"{last}/lists")) if last else read_table(spark, data_dir, "curated_list")
 
     _step(spark, f"{day}/quarantine", lambda: D.dump_invalid_lines(lines))
     staged = _step(
-        spark, f"{day}/staged_records", lambda: upsert(read_table(spark, data_dir, "pica_records"), D.dump_scan(lines))
+        spark, f"{day}/staged_records", lambda: upsert(records, D.dump_scan(lines))
     )
     holdings = _step(spark, f"{day}/holdings", lambda: R.normalize_unicode(R.holdings_subset(staged.select("idn", "fields"))))
     exclusions = exclusion_scan(read_table(spark, data_dir, "exclusion_lines"))
     extract = _step(spark, f"{day}/extract", lambda: extracts_from_records(holdings, exclusions))
-    if not _done(spark, f"{root}/extracts/snapshot/current"):
-        write_extract_files(extract, f"{root}/extracts", run_date, [r.collection for r in ALL_RULES])
     lists = _step(
-        spark, f"{day}/lists", lambda: M.reconcile(read_table(spark, data_dir, "curated_list"), extract, link_base)
+        spark, f"{day}/lists", lambda: M.reconcile(curated, extract, link_base)
     )
-    FS.write_snapshot(lists, f"{root}/lists", run_date)
+    if not _done(spark, f"{day}/finished"):
+        write_extract_files(extract, f"{root}/extracts", run_date, [r.collection for r in ALL_RULES])
+        FS.write_snapshot(lists, f"{root}/lists", run_date)
+        spark.range(1).write.mode("overwrite").parquet(f"{day}/finished")
     return lists

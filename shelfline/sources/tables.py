@@ -13,19 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores before per-row parsing.
-
-    A single small file or a gzip file is one split; parsing it would run on
-    one core.  Inputs that already have enough splits are left as they are,
-    so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def exclusion_scan(lines: DataFrame) -> DataFrame:
     """The exclusion list as a set of ids.
 
