@@ -47,6 +47,22 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
+def thinned(at: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Which anchors to keep where one run of items repeats closely, as in a word written over and over.
+
+    There every place is an anchor.  Some of them are enough, as long as any ``width`` neighbouring
+    places that hold one of them still do.
+    """
+    head = np.ones(len(at), bool)
+    head[1:] = (hashes[1:] != hashes[:-1]) | (np.diff(at) > width // 6)
+    part = (at - at[np.maximum.accumulate(np.where(head, np.arange(len(at)), 0))]) // max(width // 3, 1)
+    keep = head.copy()
+    keep[1:] |= part[1:] != part[:-1]
+    keep[:-1] |= head[1:]
+    keep[-1:] = True
+    return keep
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared folder: like a checkpoint, but compressed."""
     folder = new_output_dir(df.sparkSession, name)
@@ -81,6 +97,7 @@ class Passages:
             row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[:n]
             best = best[np.arange(n) + self.window <= rows[row + 1]]
             chosen = (np.unique(best & np.uint64((1 << POSITION_BITS) - 1))).astype(np.int64)
+            chosen = chosen[thinned(chosen, hashes[chosen], self.window - self.gram + 1)]
             row = np.searchsorted(rows, chosen, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(row)),
