@@ -44,10 +44,11 @@ def reply_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
     inner = known.where("up is not null").select("tree_id", F.col("up").alias("node_id")).distinct()
     leaves = known.join(inner, ["tree_id", "node_id"], "left_anti").select("tree_id", "node_id")
     paths = known.withColumn("path", F.array("node_id")).checkpoint()
-    while not paths.where("up is not null").isEmpty():
-        above = paths.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("path").alias("head"))
-        paths = (
-            paths.join(above, ["tree_id", "up"], "left")
+    whole, partial = paths.where("up is null"), paths.where("up is not null")
+    while not partial.isEmpty():
+        above = whole.union(partial).select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("path").alias("head"))
+        longer = (
+            partial.join(above, ["tree_id", "up"], "left")
             .select(
                 "tree_id",
                 "node_id",
@@ -57,8 +58,9 @@ def reply_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
             )
             .checkpoint()
         )
+        whole, partial = whole.union(longer.where("up is null")), longer.where("up is not null")
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "node_id")
-    ranked = paths.join(leaves, ["tree_id", "node_id"]).withColumn("rank", F.row_number().over(best))
+    ranked = whole.join(leaves, ["tree_id", "node_id"]).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= branches).select("tree_id", "rank", "path")
 
 
