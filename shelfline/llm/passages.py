@@ -74,11 +74,12 @@ class Passages:
     """Finds windows that start in an earlier document too.
 
     ``items`` turns a text column into items; ``match`` is given one shard's reference sequences and
-    one sequence to look up, and says for each of its windows whether a reference has it.
+    one sequence to look up, and says for each of its windows whether a reference has it.  A subclass
+    that looks up whole batches needs none.
     """
 
     def __init__(
-        self, items: Callable, match: Callable, window: int, gram: int, shard: int, item_type: str
+        self, items: Callable, match: Callable | None, window: int, gram: int, shard: int, item_type: str
     ) -> None:
         self.items, self.match = items, match
         self.window, self.gram, self.shard, self.item_type = window, gram, shard, np.dtype(item_type)

@@ -8,18 +8,23 @@ that then share a bucket start with the same window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.llm.passages import Passages, covered, plain_bytes
-from shelfline.llm.texts import slices, text_bytes
+from shelfline.llm.passages import POSITION_BITS, Passages, covered, lowest, plain_bytes
+from shelfline.llm.texts import SpanHasher, slices, text_bytes
 
 WINDOW = 50
 # Suffixes are first put into buckets by so many bytes.
 LEADING = 7
+# Fragments are sorted together in slices of about this many bytes.
+SLICE = 1 << 18
+# References are cut to about this many bytes of an earlier document.
+SHARD = 512
 
 
 def window_buckets(data: np.ndarray, window: int) -> np.ndarray:
@@ -43,21 +48,49 @@ def window_buckets(data: np.ndarray, window: int) -> np.ndarray:
     return buckets
 
 
-def in_references(references: list[np.ndarray], window: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that says for each window of a sequence whether one of the references has it."""
-
-    def found(items: np.ndarray) -> np.ndarray:
-        sizes = np.array([len(r) for r in references])
-        buckets = window_buckets(np.concatenate((*references, items)), window)
-        own = int(sizes.sum())
-        inside = np.zeros(own, bool)
-        for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
-            inside[end - size : max(end - window + 1, end - size)] = True
-        seen = np.zeros(int(buckets.max(initial=0)) + 1, bool)
-        seen[buckets[:own][inside[: len(buckets)]]] = True
-        return seen[buckets[own:]]
-
-    return found
+class BytePassages(Passages):
+    """Looks up all fragments of a batch in their references at once: one refinement sorts them together."""
+
+    def _matched(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, grams, runs = self.window, SpanHasher(11), SpanHasher(13)
+        for batch in slices(batches, "items", SLICE):
+            items, rows = text_bytes(batch.column("items"))
+            docs, first = (batch.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "first"))
+            owner, shard = (batch.column(c).to_numpy().astype(np.int64) for c in ("owner", "shard"))
+            # Fragments of one shard have the same reference.
+            once = np.unique(np.stack((owner, shard)), axis=1, return_index=True)[1]
+            references = batch.column("reference").take(pa.array(once))
+            known, ends = text_bytes(references.flatten())
+            ids = np.concatenate((np.repeat(owner[once], pc.list_value_length(references).to_numpy()), docs))
+            data, bounds = np.concatenate((known, items)), np.concatenate((ends[:-1], rows + len(known)))
+            row = np.repeat(np.arange(len(ids)), np.diff(bounds))
+            at = np.flatnonzero(np.arange(len(data)) + window <= bounds[row + 1])
+            buckets = window_buckets(data, window)[at]
+            smallest = np.full(int(buckets.max(initial=0)) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(smallest, buckets, ids[row[at]])
+            found = smallest[buckets] < ids[row[at]]
+            own = at >= len(known)
+
+            inside = np.zeros(len(items) + 2, np.int8)
+            inside[at[own & found] - len(known) + 1] = 1
+            edge = np.flatnonzero(np.diff(inside))
+            begin, end = edge[::2], edge[1::2]
+            # A window whose anchor no reference has is not in any other document.
+            places = np.arange(len(data) - self.gram + 1)
+            hashes = grams.spans(grams.sums(data), places, places + self.gram) >> np.uint64(POSITION_BITS)
+            rest = at[own & ~found]
+            anchors = lowest(hashes, window - self.gram + 1)[rest]
+            rest = rest[np.isin(anchors, hashes[: len(known)])] - len(known)
+            starts = np.concatenate((begin, rest))
+            part = np.searchsorted(rows, starts, side="right") - 1
+            keys = np.zeros(len(starts), np.int64)
+            keys[len(begin) :] = runs.spans(runs.sums(items), rest, rest + window).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, mask=np.arange(len(starts)) < len(begin)), pa.array(docs[part]),
+                 pa.array((starts - rows[part] + first[part]).astype(np.int32)),
+                 pa.array(np.concatenate((end - begin, np.ones(len(rest), int))).astype(np.int32))],
+                names=["anchor", "doc_id", "start", "count"],
+            )
 
 
 def _removed(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +117,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFra
     ``kept_bytes``, which need not be valid UTF-8.  A null text is empty.  Rows without a ``doc_id``
     keep all their bytes, and ids must not repeat between texts.
     """
-    spans = Passages(plain_bytes, in_references, window, window // 2 + 1, 2048, "uint8").repeated(documents)
+    spans = BytePassages(plain_bytes, None, window, window // 2 + 1, SHARD, "uint8").repeated(documents)
     joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
