@@ -179,7 +179,7 @@ class Passages:
             .mapInArrow(self._matched, "anchor long, doc_id long, start int, count int")
         )
         matched = saved(matched, "matches")
-        rest = matched.where("anchor is not null").select("anchor", "doc_id", "start").distinct()
+        rest = matched.where("anchor is not null").select("anchor", "doc_id", "start")
         rest = with_owner(rest).where("doc_id != owner").select("doc_id", "start", F.lit(1).alias("count"))
         found = matched.where("anchor is null").select("doc_id", "start", "count").union(rest)
         return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
