@@ -1,8 +1,9 @@
 """Passages that recur in other documents: find where they may be, without comparing documents in pairs.
 
 A document is a sequence of items (words or bytes), and a window is ``window`` consecutive items.  In
-every window the run of ``gram`` items with the lowest hash is its anchor.  Equal windows have equal
-anchors, and few runs become anchors.  For each anchor that more than one document has, the first of
+every window one run of ``gram`` items is its anchor.  Its place follows from where the few items with
+the lowest hash stand in the window (a mod-minimizer), so equal windows have equal anchors, and few
+runs become anchors.  For each anchor that more than one document has, the first of
 them (the smallest ``doc_id``) is the owner.  Documents send the text around such an anchor to a shard
 of the owner's text, where it is matched with the owner's own.  Windows that are near an anchor but
 not in the owner's text are few; they meet once more by the hash of the whole window.  A window
@@ -21,7 +22,11 @@ from pyspark.sql import functions as F
 from shelfline.llm.texts import SpanHasher, slices, text_bytes, word_spans
 from shelfline.session import new_output_dir
 
-POSITION_BITS = 24
+POSITION_BITS = 32
+# An anchor's place is chosen by runs of about so many items.
+CHOOSER = 5
+# Anchors only tell where to look, so they go without these bits of their hash, which saves disk.
+ANCHOR_CUT = 16
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -79,10 +84,22 @@ class Passages:
     """
 
     def __init__(
-        self, items: Callable, match: Callable | None, window: int, gram: int, shard: int, item_type: str
+        self, items: Callable, match: Callable | None, window: int, shard: int, item_type: str
     ) -> None:
         self.items, self.match = items, match
-        self.window, self.gram, self.shard, self.item_type = window, gram, shard, np.dtype(item_type)
+        self.window, self.shard, self.item_type = window, shard, np.dtype(item_type)
+        # The number of places that an anchor can have in a window, and its length.
+        self.places = max((window + 1 - CHOOSER) // 2, 1)
+        self.gram = window - self.places + 1
+
+    def _places(self, runs: SpanHasher, sums: np.ndarray) -> np.ndarray:
+        """Where the anchor of every window starts."""
+        size = self.gram - self.places
+        at = np.arange(len(sums) - size)
+        keys = runs.spans(sums, at, at + size) >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS) | at.astype(np.uint64)
+        best = (lowest(keys, self.window - size + 1) & np.uint64((1 << POSITION_BITS) - 1)).astype(np.int64)
+        start = at[: len(best)]
+        return start + (best - start) % self.places
 
     def _anchors(self, batches: Batches) -> Batches:
         hasher, runs = SpanHasher(), SpanHasher(11)
@@ -91,17 +108,15 @@ class Passages:
             n = len(items) - self.window + 1
             if n < 1:
                 continue
-            at = np.arange(len(items) - self.gram + 1)
-            hashes = runs.spans(runs.sums(items), at, at + self.gram)
-            keys = (hashes >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS)) | at.astype(np.uint64)
-            best = lowest(keys, self.window - self.gram + 1)
+            sums = runs.sums(items)
             row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[:n]
-            best = best[np.arange(n) + self.window <= rows[row + 1]]
-            chosen = (np.unique(best & np.uint64((1 << POSITION_BITS) - 1))).astype(np.int64)
-            chosen = chosen[thinned(chosen, hashes[chosen], self.window - self.gram + 1)]
+            chosen = np.unique(self._places(runs, sums)[np.arange(n) + self.window <= rows[row + 1]])
+            hashes = runs.spans(sums, chosen, chosen + self.gram)
+            keep = thinned(chosen, hashes, self.places)
+            chosen, hashes = chosen[keep], hashes[keep]
             row = np.searchsorted(rows, chosen, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(row)),
+                [pa.array((hashes >> np.uint64(ANCHOR_CUT)).view(np.int64)), batch.column("doc_id").take(pa.array(row)),
                  pa.array((chosen - rows[row]).astype(np.int32))],
                 names=["anchor", "doc_id", "start"],
             )

@@ -107,7 +107,7 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFra
     ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by one space.  A null text has
     no words.  Rows without a ``doc_id`` keep all their words, and ids must not repeat between texts.
     """
-    spans = Passages(words, in_references, window, window // 2 + 1, 256, "uint64").repeated(documents)
+    spans = Passages(words, in_references, window, 256, "uint64").repeated(documents)
     joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

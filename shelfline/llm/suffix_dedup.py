@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.llm.passages import POSITION_BITS, Passages, covered, lowest, plain_bytes
+from shelfline.llm.passages import Passages, covered, plain_bytes
 from shelfline.llm.texts import SpanHasher, slices, text_bytes
 
 WINDOW = 50
@@ -76,11 +76,13 @@ class BytePassages(Passages):
             edge = np.flatnonzero(np.diff(inside))
             begin, end = edge[::2], edge[1::2]
             # A window whose anchor no reference has is not in any other document.
-            places = np.arange(len(data) - self.gram + 1)
-            hashes = grams.spans(grams.sums(data), places, places + self.gram) >> np.uint64(POSITION_BITS)
+            sums = grams.sums(data)
             rest = at[own & ~found]
-            anchors = lowest(hashes, window - self.gram + 1)[rest]
-            rest = rest[np.isin(anchors, hashes[: len(known)])] - len(known)
+            places = self._places(grams, sums)[rest]
+            anchors = grams.spans(sums, places, places + self.gram)
+            places = np.arange(min(len(known), len(data) - self.gram + 1))
+            shared = np.isin(anchors, grams.spans(sums, places, places + self.gram))
+            rest = rest[shared] - len(known)
             starts = np.concatenate((begin, rest))
             part = np.searchsorted(rows, starts, side="right") - 1
             keys = np.zeros(len(starts), np.int64)
@@ -117,7 +119,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFra
     ``kept_bytes``, which need not be valid UTF-8.  A null text is empty.  Rows without a ``doc_id``
     keep all their bytes, and ids must not repeat between texts.
     """
-    spans = BytePassages(plain_bytes, None, window, window // 2 + 1, SHARD, "uint8").repeated(documents)
+    spans = BytePassages(plain_bytes, None, window, SHARD, "uint8").repeated(documents)
     joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
