@@ -109,6 +109,16 @@ def copy_table(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     return copies.select("collection", "idn", *COPY_COLUMNS)
 
 
+def dominant_records(copies: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Records that hold at least ``min_share`` of their collection's copies, each collection judged by itself."""
+    counts = copies.groupBy("collection", "idn").agg(F.count(F.lit(1)).alias("copies"))
+    totals = counts.groupBy("collection").agg(F.sum("copies").alias("collection_copies"))
+    share = F.col("copies") / F.col("collection_copies")
+    return counts.join(totals, "collection").withColumn("share", share).filter(F.col("share") >= F.lit(min_share)).select(
+        "collection", "idn", "copies", "collection_copies", "share"
+    )
+
+
 def record_fields_with_context(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per field with idn, pos, tag, occ, subs and einrichtung.
 

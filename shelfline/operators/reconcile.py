@@ -7,11 +7,14 @@ row matched is read from marker columns, never from the key values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import natural_key, null_to_blank, trim_separator
 from shelfline.operators.ranking import rank_rows
+from shelfline.operators.reports import counted_pages
 
 # Label written into the group column of each collection's list.
 GROUP_LABELS = {
@@ -122,7 +125,7 @@ def list_order() -> list:
 
 def _ranked(joined: DataFrame, out: dict, rank: bool) -> DataFrame:
     hidden = [F.col("e.einrichtung").alias(_E_KEY[0]), F.col("e.exemplar").alias(_E_KEY[1])]
-    result = null_to_blank(joined.select(*[out[c].alias(c) for c in LIST_COLUMNS], *hidden))
+    result = null_to_blank(joined.select(*[value.alias(c) for c, value in out.items()], *hidden))
     if not rank:
         return result.drop(*_E_KEY)
     return rank_rows(result, ["collection"], list_order(), "list_rank").drop(*_E_KEY)
@@ -138,9 +141,12 @@ def _filled_keys() -> dict[str, Column]:
 
 
 def reconcile(
-    curated: DataFrame, extract: DataFrame, link_base: str = DEFAULT_LINK_BASE, rank: bool = True
+    curated: DataFrame, extract: DataFrame, link_base: str = DEFAULT_LINK_BASE, rank: bool = True, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Monthly update of the lists: refreshed extract columns, new flags, no list row lost."""
+    """Monthly update of the lists: refreshed extract columns, new flags, no list row lost.
+
+    ``carry`` names further list columns to keep; they are null on rows that only the extract has.
+    """
     joined = align(curated, extract, ["collection", "akz", "idn"])
     matched = F.col("e.__in_extract").isNotNull()
     keys = _filled_keys()
@@ -162,6 +168,7 @@ def reconcile(
         "portal_link": F.concat(F.lit('=HYPERLINK("' + link_base), keys["idn"], F.lit('", "Portal")')),
         "remark": F.col("l.remark"),
     }
+    out = {c: out[c] for c in LIST_COLUMNS} | {c: F.col(f"l.{c}") for c in carry}
     return _ranked(joined, out, rank)
 
 
@@ -218,8 +225,8 @@ def compare_list(curated: DataFrame, extract: DataFrame, collection: str = "ii")
     return ranked.drop("__all", "__einrichtung", "__exemplar")
 
 
-def digitise_flags(curated: DataFrame, extract: DataFrame) -> DataFrame:
-    """Per list row: whether the extract holds its copy, and the digitise decision."""
+def flagged_lists(curated: DataFrame, extract: DataFrame) -> DataFrame:
+    """The list rows, each once, with ``in_extract`` and the digitise decision ``digi``."""
     keys = extract.select("collection", "akz", "idn").distinct().withColumn("__hit", F.lit(True)).alias("e")
     lst = curated.alias("l")
     cond = None
@@ -228,12 +235,50 @@ def digitise_flags(curated: DataFrame, extract: DataFrame) -> DataFrame:
     joined = lst.join(keys, cond, "left")
     in_extract = F.coalesce(F.col("__hit"), F.lit(False))
     return joined.select(
-        F.col("l.list_row").alias("list_row"),
+        *[F.col(f"l.{c}") for c in curated.columns if c != "digi"],
         in_extract.alias("in_extract"),
         digitise(in_extract, F.col("l.whitelist"), F.col("l.opening_angle")).alias("digi"),
     )
 
 
+def digitise_flags(curated: DataFrame, extract: DataFrame) -> DataFrame:
+    """Per list row: whether the extract holds its copy, and the digitise decision."""
+    return flagged_lists(curated, extract).select("list_row", "in_extract", "digi")
+
+
+def digitisation_volume(curated: DataFrame, extract: DataFrame) -> DataFrame:
+    """Per collection: copies to digitise, their pages, and the restoration hours that the lists name.
+
+    Each extract copy and each list row counts once, however many partners it has.  A copy is to be
+    digitised unless every list row with its key has an opening angle of 0.  ``uncounted`` copies have
+    no page count; ``list_only`` rows are to be digitised but not in the extract.
+    """
+    keys = ["collection", "akz", "idn"]
+    partners = curated.groupBy(*keys).agg(F.bool_or(~angle_vetoes(F.col("opening_angle"))).alias("__open")).alias("l")
+    cond = None
+    for c in key_match("e", "l", keys):
+        cond = c if cond is None else cond & c
+    copies = extract.withColumn("pages", counted_pages()).alias("e").join(partners, cond, "left")
+    copies = copies.filter(F.coalesce(F.col("__open"), F.lit(True))).select(
+        F.col("e.collection").alias("collection"),
+        F.lit(1).alias("copies"),
+        F.coalesce(F.col("pages"), F.lit(0)).alias("pages"),
+        F.col("pages").isNull().cast("int").alias("uncounted"),
+    )
+    hours = F.col("restoration_hours")
+    listed = flagged_lists(curated, extract).filter("digi").select(
+        "collection",
+        (~F.col("in_extract")).cast("int").alias("list_only"),
+        F.when(~F.isnan(hours) & (hours > 0), hours).otherwise(0.0).alias("restoration_hours"),
+    )
+    every = extract.sparkSession.createDataFrame([(c,) for c in GROUP_LABELS], "collection string")
+    parts = every.unionByName(copies, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    return parts.filter(F.col("collection").isin(*GROUP_LABELS)).groupBy("collection").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("copies", "pages", "uncounted", "list_only")],
+        F.coalesce(F.sum("restoration_hours"), F.lit(0.0)).alias("restoration_hours"),
+    )
+
+
 def restoration_flags(curated: DataFrame) -> DataFrame:
     return curated.select("list_row", restoration(F.col("restoration_hours"), F.col("restoration")).alias("restoration"))
 

@@ -103,22 +103,21 @@ def page_counts(rows: DataFrame, key: str = "row_no", col: str = "umfang") -> Da
     return rows.select(key, col, page_count(F.col(col)).alias("normpages"))
 
 
-def extent_report(extracts: DataFrame) -> DataFrame:
-    """All extract copies ranked by page count, without fragments, collection records and uncounted extents."""
+def counted_pages() -> Column:
+    """An extract copy's page count; null for fragments, collection records and uncounted extents."""
     keep = ~F.coalesce(F.col("signatur_a").contains("Frag"), F.lit(False)) & ~F.coalesce(
         F.col("bbg").contains("Qd"), F.lit(False)
     )
-    counted = extracts.filter(keep).select(
-        "collection",
-        "idn",
-        "einrichtung",
-        "exemplar",
-        "signatur_a",
-        "bbg",
-        "umfang",
-        F.coalesce(page_count(F.col("umfang")), F.lit(0).cast("long")).alias("normpages"),
+    pages = page_count(F.col("umfang"))
+    return F.when(keep & (pages > 0), pages)
+
+
+def extent_report(extracts: DataFrame) -> DataFrame:
+    """All extract copies ranked by page count, without fragments, collection records and uncounted extents."""
+    counted = extracts.select(
+        "collection", "idn", "einrichtung", "exemplar", "signatur_a", "bbg", "umfang", counted_pages().alias("normpages")
     )
-    kept = counted.filter(F.col("normpages") > 0).withColumn("__all", F.lit(0))
+    kept = counted.filter(F.col("normpages").isNotNull()).withColumn("__all", F.lit(0))
     order = [F.col("normpages").asc()] + [
         F.col(c).asc_nulls_first() for c in ("collection", "idn", "einrichtung", "exemplar")
     ]

@@ -68,27 +68,30 @@ class RuleSet:
     signatur_g_excluded: tuple[str, ...] = ()
     use_exclusions: bool = True
 
-    def copy_test(self) -> Column:
-        """Tests on the raw copy values."""
-        tests: list[Column] = []
+    def copy_tests(self) -> dict[str, Column]:
+        """Tests on the raw copy values, by name."""
+        tests: dict[str, Column] = {}
         if self.owner:
             b = F.col("bibliothek")
-            tests.append(b.isNull() | b.isin(*OWN_LIBRARIES))
+            tests["owner"] = b.isNull() | b.isin(*OWN_LIBRARIES)
         if self.prefix is not None:
-            tests.append(F.coalesce(F.col("signatur_a").startswith(self.prefix), F.lit(False)))
-        for c in self.angeb_columns:
-            text = F.lower(F.col(c)) if self.angeb_any_case else F.col(c)
-            tests.append(~F.coalesce(text.contains("angeb"), F.lit(False)))
+            tests["prefix"] = F.coalesce(F.col("signatur_a").startswith(self.prefix), F.lit(False))
+        if self.angeb_columns:
+            texts = [F.lower(F.col(c)) if self.angeb_any_case else F.col(c) for c in self.angeb_columns]
+            tests["bound_with"] = _all([~F.coalesce(t.contains("angeb"), F.lit(False)) for t in texts])
         if self.location == "da":
-            tests.append(F.coalesce(F.col("standort") != F.lit(EXCLUDED_LOCATION), F.lit(True)))
+            tests["location"] = F.coalesce(F.col("standort") != F.lit(EXCLUDED_LOCATION), F.lit(True))
         elif self.location == "da_strict":
             s = F.col("standort")
-            tests.append(F.coalesce((s != F.lit(EXCLUDED_LOCATION)) & (s != F.lit("")), F.lit(False)))
+            tests["location"] = F.coalesce((s != F.lit(EXCLUDED_LOCATION)) & (s != F.lit("")), F.lit(False))
         if self.loan == "no_lower_e":
-            tests.append(~F.coalesce(F.col("ausleihcode").contains("e"), F.lit(False)))
+            tests["loan"] = ~F.coalesce(F.col("ausleihcode").contains("e"), F.lit(False))
         elif self.loan == "not_e":
-            tests.append(F.coalesce(F.col("ausleihcode") != F.lit("e"), F.lit(True)))
-        return _all(tests)
+            tests["loan"] = F.coalesce(F.col("ausleihcode") != F.lit("e"), F.lit(True))
+        return tests
+
+    def copy_test(self) -> Column:
+        return _all(list(self.copy_tests().values()))
 
     def year_value(self) -> Column:
         if self.year == "zero":
@@ -99,26 +102,32 @@ class RuleSet:
             return F.when(F.col("__has_title"), normalize_year(F.col("jahr")))
         raise ValueError(f"unknown year rule {self.year!r}")
 
-    def title_test(self) -> Column:
-        """Tests after '' became null and jahr became an integer (column jahr_int)."""
-        tests: list[Column] = [F.col(c).isNull() for c in self.links_null]
+    def title_tests(self) -> dict[str, Column]:
+        """Tests after '' became null and jahr became an integer (column jahr_int), by name."""
+        tests = {c: F.col(c).isNull() for c in self.links_null}
         bbg = F.col("bbg")
+        types: list[Column] = []
         if self.types_equal or self.types_containing:
             hit = F.lit(False)
             if self.types_equal:
                 hit = hit | bbg.isin(*self.types_equal)
             for t in self.types_containing:
                 hit = hit | bbg.contains(t)
-            tests.append(~F.coalesce(hit, F.lit(False)))
+            types.append(~F.coalesce(hit, F.lit(False)))
         if self.drop_null_type:
-            tests.append(bbg.isNotNull())
+            types.append(bbg.isNotNull())
+        if types:
+            tests["type"] = _all(types)
         if self.max_year is not None:
-            tests.append(F.coalesce(F.col("jahr_int") <= F.lit(self.max_year), F.lit(False)))
-        for text in self.signatur_a_excluded:
-            tests.append(~F.coalesce(F.col("signatur_a").contains(text), F.lit(False)))
-        for text in self.signatur_g_excluded:
-            tests.append(~F.coalesce(F.col("signatur_g").contains(text), F.lit(False)))
-        return _all(tests)
+            tests["year"] = F.coalesce(F.col("jahr_int") <= F.lit(self.max_year), F.lit(False))
+        marks = [("signatur_a", text) for text in self.signatur_a_excluded]
+        marks += [("signatur_g", text) for text in self.signatur_g_excluded]
+        if marks:
+            tests["shelfmark"] = _all([~F.coalesce(F.col(c).contains(text), F.lit(False)) for c, text in marks])
+        return tests
+
+    def title_test(self) -> Column:
+        return _all(list(self.title_tests().values()))
 
 
 def _all(tests: list[Column]) -> Column:
@@ -249,6 +258,11 @@ ANALYSIS_RULES = [
 ]
 
 
+def failed_tests(tests: dict[str, Column]) -> Column:
+    """The names of the tests that a row fails, as an array."""
+    return F.array_compact(F.array(*[F.when(~test, F.lit(name)) for name, test in tests.items()]))
+
+
 def eligible_copies(copies: DataFrame, rules: list[RuleSet] | None = None) -> DataFrame:
     """Copies that pass their collection's copy tests (production rules by default)."""
     rules = rules if rules is not None else PRODUCTION_RULES

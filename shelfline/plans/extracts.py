@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import blank_to_null, natural_key
 from shelfline.operators.copies import COPY_TABLE_SQL
 from shelfline.operators.ranking import rank_rows
-from shelfline.operators.rules import RuleSet, by_collection, per_collection
+from shelfline.operators.rules import RuleSet, by_collection, failed_tests, per_collection
 from shelfline.operators.titles import TITLE_TABLE_SQL
 
 # The 22 project columns of a written extract, in order.
@@ -96,6 +96,38 @@ def build_extracts(
     return rank_rows(out, ["collection"], shelf_order(), "shelf_rank")
 
 
+def rejections(titles: DataFrame, copies: DataFrame, exclusions: DataFrame, rules: list[RuleSet]) -> DataFrame:
+    """Every test that keeps a copy out of its collection's extract: one row per copy and test.
+
+    All tests of a rule set are tried, also after one has failed, so a copy is in the extract exactly
+    when it has no row here.
+    """
+    picked = copies.filter(F.col("collection").isin(*[r.collection for r in rules]))
+    picked = picked.withColumn("__copy", per_collection(rules, lambda r: failed_tests(r.copy_tests())))
+    joined = blank_to_null(attach_titles(picked, titles), exclude=(*COPY_KEY, "signatur_a"))
+    joined = joined.withColumn("jahr_int", per_collection(rules, lambda r: r.year_value()).cast("int"))
+    joined = joined.join(exclusions.select("idn").distinct().withColumn("__listed", F.lit(True)), "idn", "left")
+    listed = F.coalesce(F.col("__listed"), F.lit(False)) & by_collection(rules, lambda r: F.lit(r.use_exclusions))
+    reasons = F.concat(
+        F.col("__copy"), failed_tests({"excluded": ~listed}), per_collection(rules, lambda r: failed_tests(r.title_tests()))
+    )
+    return joined.select(*COPY_KEY, F.explode(reasons).alias("reason"), "signatur_a")
+
+
+def extract_changes(previous: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Copies that only one of two extracts holds: 'added' if the current one does, else 'dropped'.
+
+    Without a previous extract every copy is added.
+    """
+    values = ["akz", "bbg", "signatur_a", "titel"]
+    sides = current.select(*COPY_KEY, *values, F.lit("added").alias("change"))
+    if previous is not None:
+        sides = sides.unionByName(previous.select(*COPY_KEY, *values, F.lit("dropped").alias("change")))
+    one = sides.groupBy(*COPY_KEY).agg(
+        F.min("change").alias("change"), F.max("change").alias("__last"), F.min(F.struct(*values)).alias("v")
+    )
+    return one.filter(F.col("change") == F.col("__last")).select(*COPY_KEY, "change", *[f"v.{c}" for c in values])
+
 
 def compare_extracts(first: DataFrame, second: DataFrame, names: tuple[str, str]) -> DataFrame:
     """Copies that differ between two extracts: only in one, or with different values.

@@ -147,6 +147,35 @@ def extract_csv_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines
 
 
+def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every copy missing from its collection's extract, each rule that keeps it out."""
+    return X.rejections(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), ALL_RULES)
+
+
+def extract_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Copies that this month's dump adds to the extracts or drops from them.
+
+    The extract before the dump is kept as last month's dated copy, unless the folder has an earlier
+    one; the extract after it is compared with the latest copy from before ``run_date``.
+    """
+    root = _out(spark, out_dir, "extract_changes")
+    run_date = run_date or dt.date.today()
+    staged = read_table(spark, data_dir, "pica_records")
+    exclusions = _exclusions(spark, data_dir)
+
+    def keep(records: DataFrame, day: dt.date) -> None:
+        folder = new_output_dir(spark, "holdings")
+        R.normalize_unicode(R.holdings_subset(records)).write.parquet(folder)
+        FS.write_snapshot(extracts_from_records(spark.read.parquet(folder), exclusions), root, day)
+
+    if FS.earlier_snapshot(spark, root, run_date) is None:
+        keep(staged, run_date.replace(day=1) - dt.timedelta(days=1))
+    merged = upsert(staged, D.dump_scan(read_table(spark, data_dir, "dump_lines")))
+    keep(merged.select("idn", "fields"), run_date)
+    current = FS.earlier_snapshot(spark, root, run_date + dt.timedelta(days=1))
+    return X.extract_changes(FS.earlier_snapshot(spark, root, run_date), current)
+
+
 # ---------------------------------------------------------------- tables
 
 
@@ -155,6 +184,16 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _copies(spark, data_dir)
 
 
+def copy_skew_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: dt.date | None = None, min_share: float = 0.1
+) -> DataFrame:
+    """Records that hold a large share of their collection's copies; each run's report is kept by date."""
+    root = _out(spark, out_dir, "copy_skew_report")
+    report = C.dominant_records(_copies(spark, data_dir), min_share).checkpoint()
+    FS.write_snapshot(report, root, run_date or dt.date.today())
+    return report
+
+
 def copy_table_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per physical copy, straight from the staged records."""
     return C.copy_table_from_records(_nfc_records(spark, data_dir))
@@ -392,6 +431,30 @@ def reconcile_list(
     return out
 
 
+def update_sheets(
+    spark: SparkSession, data_dir: str, sheets: str, out_dir: str | None = None, run_date: dt.date | None = None,
+    link_base: str = M.DEFAULT_LINK_BASE,
+) -> DataFrame:
+    """Monthly update of the list sheets in the folder ``sheets`` (``<collection>.csv``).
+
+    Each sheet is written back in shelf order with all its columns, those that a team has added
+    included, under ``current`` and as a dated copy.  Returns the written rows.
+    """
+    root = _out(spark, out_dir, "sheet_update")
+    headers = FS.sheet_headers(spark, sheets, [r.collection for r in ALL_RULES])
+    lists = FS.read_sheets(spark, sheets, headers)
+    out = M.reconcile(lists, extracts(spark, data_dir), link_base, carry=["further"])
+    out = out.withColumn("further", F.coalesce("further", FS.empty_further(headers)))
+    FS.write_sheets(out, "list_rank", headers, root, run_date or dt.date.today())
+    return out.drop("list_rank")
+
+
+def digitisation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection: copies to digitise, their pages and the hours of restoration."""
+    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), ALL_RULES, rank=False)
+    return M.digitisation_volume(_curated(spark, data_dir), ext)
+
+
 def initial_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the curated lists against the extract."""
     return M.initial_reconcile(_curated(spark, data_dir), extracts(spark, data_dir))

@@ -10,6 +10,7 @@ the folder, and from the input tables if there is none.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from shelfline.plans.staging import upsert
 from shelfline.session import new_output_dir
 from shelfline.sources import dump as D
 from shelfline.sources import files as FS
-from shelfline.sources.tables import exclusion_scan, read_table
+from shelfline.sources.dump import read_dump_text
+from shelfline.sources.tables import exclusion_scan, read_exclusions, read_table
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -60,36 +62,83 @@ def _kept_lists(lists: DataFrame) -> DataFrame:
     return rows.withColumn("signatur", F.when(~several, F.col("signatur"))).dropDuplicates(key)
 
 
-def monthly_run(
+def run_month(
     spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: dt.date | None = None,
+    root: str,
+    run_date: dt.date,
+    exclusions: DataFrame,
+    dump: DataFrame | None,
+    records: DataFrame | None = None,
+    curated: DataFrame | None = None,
     link_base: str = M.DEFAULT_LINK_BASE,
+    kept_lists: Callable[[DataFrame], DataFrame] = _kept_lists,
 ) -> DataFrame:
-    """Run the whole month; returns the reconciled lists of all collections."""
+    """One month in the folder ``root``: stage, extract, reconcile and write; returns the reconciled lists.
+
+    ``dump`` holds numbered dump lines; without it the staged records stay as they are.  ``records``
+    and ``curated`` start the first month in a folder; later ones go on from the month before, whose
+    written lists ``kept_lists`` turns into input.
+    """
     from shelfline.plans.jobs import ALL_RULES, extracts_from_records, write_extract_files
 
-    run_date = run_date or dt.date.today()
-    root = (out_dir or new_output_dir(spark, "monthly_run")).rstrip("/")
+    root = root.rstrip("/")
     day = f"{root}/runs/{run_date.isoformat()}"
-    lines = read_table(spark, data_dir, "dump_lines")
-    last = _last_finished(spark, root, run_date)
-    records = spark.read.parquet(f"{last}/staged_records") if last else read_table(spark, data_dir, "pica_records")
-    curated = _kept_lists(spark.read.parquet(f"{last}/lists")) if last else read_table(spark, data_dir, "curated_list")
+    if last := _last_finished(spark, root, run_date):
+        records, curated = spark.read.parquet(f"{last}/staged_records"), kept_lists(spark.read.parquet(f"{last}/lists"))
 
-    _step(spark, f"{day}/quarantine", lambda: D.dump_invalid_lines(lines))
+    if dump is not None:
+        _step(spark, f"{day}/quarantine", lambda: D.dump_invalid_lines(dump))
     staged = _step(
-        spark, f"{day}/staged_records", lambda: upsert(records, D.dump_scan(lines))
+        spark, f"{day}/staged_records", lambda: R.distinct_records(records) if dump is None else upsert(records, D.dump_scan(dump))
     )
     holdings = _step(spark, f"{day}/holdings", lambda: R.normalize_unicode(R.holdings_subset(staged.select("idn", "fields"))))
-    exclusions = exclusion_scan(read_table(spark, data_dir, "exclusion_lines"))
     extract = _step(spark, f"{day}/extract", lambda: extracts_from_records(holdings, exclusions))
-    lists = _step(
-        spark, f"{day}/lists", lambda: M.reconcile(curated, extract, link_base)
-    )
+    lists = _step(spark, f"{day}/lists", lambda: M.reconcile(curated, extract, link_base))
     if not _done(spark, f"{day}/finished"):
         write_extract_files(extract, f"{root}/extracts", run_date, [r.collection for r in ALL_RULES])
         FS.write_snapshot(lists, f"{root}/lists", run_date)
         spark.range(1).write.mode("overwrite").parquet(f"{day}/finished")
     return lists
+
+
+def monthly_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: dt.date | None = None,
+    link_base: str = M.DEFAULT_LINK_BASE,
+) -> DataFrame:
+    """Run the whole month from the tables in ``data_dir``; returns the reconciled lists of all collections."""
+    return run_month(
+        spark,
+        out_dir or new_output_dir(spark, "monthly_run"),
+        run_date or dt.date.today(),
+        exclusion_scan(read_table(spark, data_dir, "exclusion_lines")),
+        read_table(spark, data_dir, "dump_lines"),
+        read_table(spark, data_dir, "pica_records"),
+        read_table(spark, data_dir, "curated_list"),
+        link_base,
+    )
+
+
+def consecutive_months(
+    spark: SparkSession,
+    records: DataFrame,
+    curated: DataFrame,
+    dump_path: str,
+    exclusions_path: str,
+    out_dir: str | None = None,
+    run_dates: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
+    """Two months in turn from delivered files; returns the lists after the second.
+
+    The first month starts from ``records`` and ``curated``, the second merges the dump file into the
+    first one's records and updates the lists as the first one wrote them, repeated rows included.
+    """
+    root = out_dir or new_output_dir(spark, "consecutive_months")
+    today = dt.date.today()
+    first, second = run_dates or (today.replace(day=1) - dt.timedelta(days=1), today)
+    exclusions = read_exclusions(spark, exclusions_path)
+    run_month(spark, root, first, exclusions, None, records, curated)
+    lists = run_month(spark, root, second, exclusions, read_dump_text(spark, dump_path), kept_lists=blank_to_null)
+    return lists.select(M.LIST_COLUMNS)
