@@ -26,8 +26,14 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below TOXIC."""
-    model = train_toxicity(docs, table(spark, sf_dir, "labels"))
+    """Documents whose toxicity score is below TOXIC.
+
+    All stay if the labels do not name both a toxic and a clean one of them, as there is nothing to learn from.
+    """
+    labels = table(spark, sf_dir, "labels").join(docs.select("doc_id"), "doc_id", "left_semi")
+    model = train_toxicity(docs, labels)
+    if not model.informed:
+        return docs
     return score_toxicity(docs, model).where(F.col("score") < TOXIC).select(docs.columns)
 
 

@@ -100,10 +100,13 @@ def _regression(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float =
 
 
 class ToxicityModel:
-    """What each bucket adds to a text's score where it is present."""
+    """What each bucket adds to a text's score where it is present.
 
-    def __init__(self, feature: np.ndarray, weights: np.ndarray, constant: float) -> None:
-        self.feature, self.weights, self.constant = feature, weights, constant
+    ``informed`` tells whether the model has seen both toxic and clean texts; otherwise its scores tell nothing apart.
+    """
+
+    def __init__(self, feature: np.ndarray, weights: np.ndarray, constant: float, informed: bool) -> None:
+        self.feature, self.weights, self.constant, self.informed = feature, weights, constant, informed
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -142,11 +145,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = sample.mapInArrow(partial(_rows, feature), "toxic int, bits binary").collect()  # at most TRAINING_TEXTS
     sample.unpersist()
     if not rows:
-        return ToxicityModel(feature, np.zeros(FEATURES), 0.0)
+        return ToxicityModel(feature, np.zeros(FEATURES), 0.0, informed=False)
     bits = np.unpackbits(np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
     scale = ratio[strongest].astype(np.float32)
-    weights, constant = _regression(bits * scale, np.array([r[0] for r in rows], np.float32))
-    return ToxicityModel(feature, weights * scale, constant)
+    truth = np.array([r[0] for r in rows], np.float32)
+    weights, constant = _regression(bits * scale, truth)
+    return ToxicityModel(feature, weights * scale, constant, informed=truth.min() != truth.max())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
