@@ -23,6 +23,8 @@ from shelfline.llm.toxicity import score_toxicity, train_toxicity
 from shelfline.session import build_session, new_output_dir
 
 TOXIC = 0.3
+LONG = 256
+UNCLEAR = 0.45
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language; those without any letter go."""
-    return identify_language(docs, train_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents with a recognisable language.
+
+    Those without any letter go, and those of LONG bytes or more in which no language has a mean
+    probability of UNCLEAR.  Shorter texts say too little for that, and a text half in one language and
+    half in another stays.  If no document has a language to learn from, only the letters count.
+    """
+    model = train_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unclear = (F.octet_length("text") >= LONG) & (F.col("score") < UNCLEAR)
+    return identify_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & ~unclear).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

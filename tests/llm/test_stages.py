@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from corpus_pipeline import drop_toxic
+from corpus_pipeline import drop_toxic, keep_known_languages
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -15,3 +17,24 @@ def test_without_usable_toxicity_labels_all_documents_stay(spark, tmp_path, labe
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [(1, "some words", None), (2, "other words", None), (3, None, None)])
     assert sorted(r.doc_id for r in drop_toxic(spark, docs, str(tmp_path)).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("row", [(1, "long enough to learn from " * 9, None), (1, "short", "en")])
+def test_without_known_languages_texts_with_letters_stay(spark, row):
+    docs = documents(spark, [row, (2, "é", None), (3, "12 !?", None), (4, None, None)])
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_long_texts_without_a_clear_language_go(spark):
+    # Four made-up languages, each with letters of its own.
+    letters = ["abcd", "efgh", "ijkl", "mnop"]
+    rng = random.Random(1)
+
+    def words(lang, n):
+        return " ".join("".join(rng.choices(letters[lang], k=6)) for _ in range(n))
+
+    rows = [(i, words(i % 4, 60), "wxyz"[i % 4]) for i in range(200)]
+    rows += [(900, " ".join(words(k, 30) for k in range(4)), None), (901, words(0, 40) + " " + words(1, 40), None)]
+    rows += [(902, " ".join(words(k, 1) for k in range(4)), None)]
+    kept = {r.doc_id for r in keep_known_languages(spark, documents(spark, rows), "").collect()}
+    assert kept == {*range(200), 901, 902}
