@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 10_000
-# The trusted multinomial is fitted on at most this many labelled texts.
-TRUSTED_TEXTS = 20_000
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -112,13 +110,12 @@ def bucket(ngram: Column) -> Column:
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, log of its share in trusted texts over its share in all texts (add-one smoothed).
 
-    ``trusted`` holds the ``doc_id`` of trusted texts; of more than TRUSTED_TEXTS, those whose
-    hashed id is lowest are taken, so the choice does not depend on the order of rows.
+    ``trusted`` holds the ``doc_id`` of trusted texts, and all of them count.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
+    chosen = trusted.select("doc_id").distinct().withColumn("chosen", F.lit(1))
     counts = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen.withColumn("chosen", F.lit(1))), "doc_id", "left")
+        .join(chosen, "doc_id", "left")
         .select(
             F.coalesce("chosen", F.lit(0)).alias("chosen"),
             F.explode(let(word_hashes(F.col("text")), lambda h: F.array(h, joined(h, 1)))).alias("ngrams"),

@@ -4,7 +4,7 @@ from collections import Counter
 
 from shelfline.llm.chat import conversation_nodes, format_chats, read_chats, reply_paths
 from shelfline.llm.langid import identify_language, train_languages
-from shelfline.llm.quality import score_quality
+from shelfline.llm.quality import log_ratios, score_quality
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
 
 # Made-up word parts of two made-up languages.
@@ -63,6 +63,11 @@ def test_quality_counts_equal_plain_python(spark):
     assert score_quality(df.limit(0), trusted).count() == 0
 
 
+def test_all_trusted_texts_count(spark):
+    df = spark.range(20_400).selectExpr("id as doc_id", "'word' || id as text")
+    assert set(log_ratios(df, df)) == {0.0}
+
+
 def test_best_paths_of_reply_trees(spark):
     nodes = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 2.0), (1, 4, 2, 5.0), (1, 5, 3, 1.0), (1, 6, 3, 1.0), (2, 1, 1, None), (3, 7, 99, 0.0)]
     df = spark.createDataFrame(nodes, "tree_id long, node_id long, parent_id long, score double")
