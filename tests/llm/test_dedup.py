@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfline.llm import minhash_dedup
 from shelfline.llm.components import connected_components
 from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.minhash_dedup import link_near_texts
@@ -121,6 +122,19 @@ def test_near_texts_equal_all_pairs(spark, size):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+def test_near_texts_among_shared_boilerplate(spark, monkeypatch):
+    """Pairs are found in nodes that stay large because all their texts share a long passage."""
+    for name, value in {"LEVELS": 1, "NODE": 2, "PART": 200}.items():
+        monkeypatch.setattr(minhash_dedup, name, value)
+    texts = []
+    for source in range(5):
+        shared = " ".join(f"shared{source}x{k}" for k in range(50))
+        texts += [shared + "".join(f" own{len(texts) + i}x{k}" for k in range(75 + i % 10)) for i in range(998)]
+        texts += [shared + "".join(f" pair{i}x{k}" for k in range(4)) for i in range(2)]
+    got = {r.doc_id: r.component_id for r in link_near_texts(frame(spark, texts), 2).collect()}
+    assert got == {i: i - (i % 1000 == 999) for i in range(5000)}
+
+
 def test_embeddings_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 24))
