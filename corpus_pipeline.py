@@ -54,9 +54,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 percent of its five-word shingles."""
-    kept = link_near_texts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group that shares 80 percent of its five-word shingles.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    kept = link_near_texts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that lose nothing stay exactly as they are.
     """
-    cleaned = remove_repeated_words(docs).where("n_removed > 0")
+    cleaned = remove_repeated_words(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
     text = F.when(F.col("n_removed").isNull(), F.col("text")).otherwise(F.col("kept_text"))
     changed = docs.join(cleaned.select("doc_id", "n_removed", "kept_text"), "doc_id", "left").withColumn("text", text)
     count = F.when(F.col("n_removed").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))

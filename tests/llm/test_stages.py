@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import drop_toxic, keep_known_languages
+from corpus_pipeline import drop_repeated_passages, drop_toxic, keep_known_languages, keep_one_of_near_copies
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,3 +38,13 @@ def test_long_texts_without_a_clear_language_go(spark):
     rows += [(902, " ".join(words(k, 1) for k in range(4)), None)]
     kept = {r.doc_id for r in keep_known_languages(spark, documents(spark, rows), "").collect()}
     assert kept == {*range(200), 901, 902}
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    longer = passage + "".join(f" own{k}" for k in range(90))
+    docs = documents(spark, [(1, passage, None), (2, longer, None), (2, longer, None), (None, "a b", None), (None, "a b", None)])
+    kept = keep_one_of_near_copies(spark, docs, "")
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "None", "None"]
+    shorter = drop_repeated_passages(spark, docs, "")
+    assert sorted(str(r.doc_id) for r in shorter.collect()) == ["1", "2", "2", "None", "None"]
