@@ -20,8 +20,8 @@ from shelfline.llm.texts import slices, text_bytes
 SEGMENT = 64
 STATES = 8
 UNKNOWN = "und"
-# The network is trained on at most this many labelled texts, and so many segments of each.
-TRAINING_TEXTS = 3_000
+# The network is trained on about this many texts of each language at most, and so many segments of each.
+TEXTS_PER_LANGUAGE = 1_000
 SEGMENTS_PER_TEXT = 4
 BATCH = 256
 STEPS = 350
@@ -168,11 +168,17 @@ def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def train_languages(documents: DataFrame) -> LanguageModel | None:
     """Fit a network on texts with a ``lang``; None if there are none.
 
-    Of more than TRAINING_TEXTS, those whose ``doc_id`` has the lowest hash are taken.
+    All texts of a language count if it has at most TEXTS_PER_LANGUAGE; of more, about that many are
+    taken by the hash of their ``doc_id``, so a rare language is learnt beside common ones.
     """
-    known = documents.where("lang is not null and octet_length(text) >= " + str(SEGMENT))
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    known = documents.where("doc_id is not null and lang is not null and octet_length(text) >= " + str(SEGMENT))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts"))
+    sample = (
+        known.select("doc_id", "text", "lang")
+        .join(F.broadcast(counts), "lang")
+        .where(F.pmod(F.xxhash64("doc_id"), "n_texts") < TEXTS_PER_LANGUAGE)
+        .select("text", "lang")
+    )
     rows = sorted(tuple(r) for r in sample.mapInArrow(_training_segments, "lang string, segment binary").collect())
     if not rows:
         return None

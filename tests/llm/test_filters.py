@@ -3,6 +3,8 @@ import re
 from collections import Counter
 
 from shelfline.llm.chat import conversation_nodes, format_chats, read_chats, reply_paths
+from pyspark.sql import functions as F
+
 from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.quality import log_ratios, score_quality
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
@@ -29,6 +31,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(df, None).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learnt(spark):
+    ids = spark.range(9_000).withColumnRenamed("id", "doc_id")
+    rare = ids.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    lang = F.when(F.col("doc_id") == rare, "xb").otherwise("xa")
+    df = ids.select("doc_id", F.repeat(F.lit("lormip "), 12).alias("text"), lang.alias("lang"))
+    assert train_languages(df).languages == ["xa", "xb"]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, "xa", 40) + (" nastyword " if i % 4 == 0 else " kindlyword ") + text(rng, "xb", 20)) for i in range(400)]
