@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from shelfline.llm.bpe import ByteBpe, decode_ids, encode_text, read_ranks
 from shelfline.llm.chat import conversation_nodes, format_chats, read_chats
 from shelfline.llm.embedding_dedup import link_embeddings
+from shelfline.llm.fill_in_middle import fill_in_middle, store_texts, with_digests
+from shelfline.llm.hard_negatives import mine_hard_negatives
 from shelfline.llm.langid import identify_language, train_languages
 from shelfline.llm.minhash_dedup import link_near_texts
 from shelfline.llm.packing import pack_sequences, token_pieces
+from shelfline.llm.passages import saved
 from shelfline.llm.quality import score_quality
 from shelfline.llm.substring_dedup import remove_repeated_words
 from shelfline.llm.suffix_dedup import remove_repeated_bytes
+from shelfline.llm.token_files import read_token_files, write_token_files
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
+from shelfline.session import new_output_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +118,31 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.col("chat_chars").alias("formatted_chars"),
     )
+
+
+def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents written to binary files, and each document's place and checksum read back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = new_output_dir(spark, "token_files")
+    write_token_files(table(spark, data_dir, "documents"), tokenizer, path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def find_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; components count in whole steps of 1/256.
+
+    A seventh of the rows gets the next label, as wrong labels are what makes some negatives hard.
+    """
+    rows = table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    vectors = rows.where(finite).select("vec_id", label.alias("label"), steps.alias("vector"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def fill_document_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts, with checksums of the texts and of what is rebuilt from them."""
+    stored = saved(store_texts(table(spark, data_dir, "documents")), "stored_texts")
+    return with_digests(fill_in_middle(stored)).withColumnRenamed("n_lines", "n")
