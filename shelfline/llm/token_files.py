@@ -1,17 +1,18 @@
 """Token ids of a corpus in binary files, in which frequent ids take less space.
 
-A first pass counts all ids, and each id is then written as its place in the order of frequency, the
-most frequent first.  Places take one to four whole bytes.  How many is said in a control byte for
-every four ids, and control bytes stand apart from the others, so a table turns each of them into the
-places of sixteen bytes at once.
+Ids are written in frames.  A frame lists its distinct ids, the most frequent first, and then writes each
+id as its place in that list, so it can be read alone and its common ids take one byte, whatever its
+language.  Places take one to four whole bytes.  How many is said in a control byte for every four ids,
+and control bytes stand apart from the others, so a table turns each of them into the places of sixteen
+bytes at once.
 
 A folder of ``write_token_files`` holds
 
 - ``ids/``: the files, in ascending ``doc_id``.  A file is a row of frames, each followed by a line
-  feed.  A frame is three 64-bit integers (documents, ids, bytes of ids), then for all documents their
-  ``doc_id``, their number of ids (64-bit integers) and whether they have a ``doc_id`` (a byte), then
-  the control bytes and the bytes of the ids.  All integers are little-endian.
-- ``ranks``: every id with its count, most frequent first.
+  feed.  A frame is five 64-bit integers (its documents, ids, distinct ids, and the bytes of data of the
+  list and of the places), then for all documents their ``doc_id``, their number of ids (64-bit integers)
+  and whether they have a ``doc_id`` (a byte), then the list and the places, each as control bytes and
+  data.  All integers are little-endian.
 - ``files``: for each file how many ids stand in the files before it.
 """
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,10 @@ from shelfline.llm.bpe import ByteBpe, binary_rows, character_classes
 from shelfline.llm.texts import SpanHasher, ragged, slices, text_bytes
 
 # A frame holds the ids of about this many bytes of text, or of one longer text, and a file so many frames.
-FRAME_BYTES = 1 << 19
-FRAMES_PER_FILE = 64
+FRAME_BYTES = 2 << 20
+FRAMES_PER_FILE = 16
+# The library is given so many pieces at once, which bounds what its answers take.
+PIECES = 1 << 13
 # Ids of pieces that a task has seen are kept up to about this number.
 KEPT_IDS = 1 << 22
 
@@ -69,7 +73,6 @@ class PieceTokenizer(ByteBpe):
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.size = self.tokenizer.get_vocab_size()
         self.classes, self.hasher = character_classes(), SpanHasher()
         self._forget()
 
@@ -82,77 +85,85 @@ class PieceTokenizer(ByteBpe):
     ) -> tuple[np.ndarray, np.ndarray]:
         if len(self.ids) > KEPT_IDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
-        raw = data.tobytes()
-        pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        counts = np.array([len(x) for x in found], np.int64)
-        firsts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.int32)))
-        every = np.concatenate((self.hashes, hashes[new]))
-        order = np.argsort(every)
-        self.hashes = every[order]
-        self.firsts = np.concatenate((self.firsts, firsts))[order]
-        self.counts = np.concatenate((self.counts, counts))[order]
         at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            raw = data.tobytes()
+            ids, counts = [self.ids], []
+            for some in np.array_split(new, -(-len(new) // PIECES)):
+                pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                counts += [len(x) for x in found]
+                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            # ``hashes`` is sorted, so the new ones are put in order into the kept ones.
+            firsts = len(self.ids) + np.cumsum(counts) - counts
+            self.ids = np.concatenate(ids)
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.firsts, self.counts = np.insert(self.firsts, at[new], firsts), np.insert(self.counts, at[new], counts)
+            at = np.searchsorted(self.hashes, hashes)
         return self.ids[ragged(self.firsts[at], self.counts[at])], self.counts[at]
 
 
-def _counted(tokenizer: PieceTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id stands in the texts of a task, with ``end_id`` once a text."""
-    total = np.zeros(max(tokenizer.size, end_id + 1), np.int64)
-    for batch in slices(batches, "text", 2 << 20):
-        ids, _ = tokenizer.encode(*text_bytes(batch.column("text")))
-        total += np.bincount(ids, minlength=len(total))
-        total[end_id] += batch.num_rows
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["id", "count"])
-
-
-def _frames(
-    tokenizer: PieceTokenizer, end_id: int, rank: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _frames(tokenizer: PieceTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", FRAME_BYTES):
         ids, rows = tokenizer.encode(*text_bytes(batch.column("text")))
         ids = np.insert(ids, rows[1:], end_id)
-        control, data = pack_integers(rank[ids])
+        counts = np.bincount(ids)
+        listed = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(np.uint32)
+        place = np.zeros(len(counts), np.uint32)
+        place[listed] = np.arange(len(listed))
+        packed = [*pack_integers(listed), *pack_integers(place[ids])]
         docs = batch.column("doc_id")
-        head = [np.array([len(docs), len(ids), len(data)]), docs.fill_null(0).to_numpy(), np.diff(rows) + 1]
-        parts = [*(x.astype("<i8") for x in head), docs.is_valid().to_numpy(zero_copy_only=False), control, data]
+        head = np.array([len(docs), len(ids), len(listed), len(packed[1]), len(packed[3])])
+        numbers = [x.astype("<i8") for x in (head, docs.fill_null(0).to_numpy(), np.diff(rows) + 1)]
+        parts = [*numbers, docs.is_valid().to_numpy(zero_copy_only=False), *packed]
         yield pa.RecordBatch.from_arrays([pa.array([b"".join(x.tobytes() for x in parts)], pa.binary())], names=["frame"])
 
 
-def _read_frames(content: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Of each frame in a file: doc ids, whether they are given, numbers of ids, control bytes, data bytes."""
+class Frame:
+    """A frame that starts at byte ``at`` of a file."""
+
+    def __init__(self, content: np.ndarray, at: int) -> None:
+        docs, self.n_ids, self.n_listed, *sizes = np.frombuffer(content[at : at + 40].tobytes(), "<i8").tolist()
+        lengths = [8 * docs, 8 * docs, docs, -(-self.n_listed // 4), sizes[0], -(-self.n_ids // 4), sizes[1]]
+        ends = at + 40 + np.cumsum(lengths)
+        names, counts, given, *self.packed = np.split(content[at + 40 : ends[-1]], ends[:-1] - at - 40)
+        self.doc_ids, self.counts = (np.frombuffer(x.tobytes(), "<i8") for x in (names, counts))
+        self.given, self.end = given > 0, int(ends[-1]) + 1
+
+    def ids(self) -> np.ndarray:
+        listed = unpack_integers(*self.packed[:2], self.n_listed)
+        return listed[unpack_integers(*self.packed[2:], self.n_ids)]
+
+
+def read_frames(content: np.ndarray) -> Iterator[Frame]:
     at = 0
     while at < len(content):
-        docs, ids, size = np.frombuffer(content[at : at + 24].tobytes(), "<i8").tolist()
-        ends = at + 24 + np.cumsum([8 * docs, 8 * docs, docs, -(-ids // 4), size])
-        names, counts, given, control, data = np.split(content[at + 24 : ends[-1]], ends[:-1] - at - 24)
-        yield np.frombuffer(names.tobytes(), "<i8"), given > 0, np.frombuffer(counts.tobytes(), "<i8"), control, data
-        at = int(ends[-1]) + 1
+        frame = Frame(content, at)
+        yield frame
+        at = frame.end
 
 
 def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, rows = text_bytes(batch.column("content"))
-        sizes = [sum(int(f[2].sum()) for f in _read_frames(data[a:b])) for a, b in zip(rows[:-1], rows[1:], strict=True)]
+        sizes = [sum(f.n_ids for f in read_frames(data[a:b])) for a, b in zip(rows[:-1], rows[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(sizes, pa.int64())], names=["name", "n_ids"])
 
 
-def _documents(id_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content, rows = text_bytes(batch.column("content"))
         for name, a, b in zip(batch.column("name"), rows[:-1].tolist(), rows[1:].tolist(), strict=True):
             before = 0
-            for docs, given, counts, control, data in _read_frames(content[a:b]):
-                ends = np.append(0, np.cumsum(counts))
-                ids = id_of[unpack_integers(control, data, int(ends[-1]))]
+            for frame in read_frames(content[a:b]):
+                ends = np.append(0, np.cumsum(frame.counts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(name, len(docs)), pa.array(docs, mask=~given), pa.array(before + ends[:-1]), pa.array(counts),
-                     binary_rows(ids.astype("<u4").view(np.uint8), ends * 4)],
+                    [pa.repeat(name, len(ends) - 1), pa.array(frame.doc_ids, mask=~frame.given), pa.array(before + ends[:-1]),
+                     pa.array(frame.counts), binary_rows(frame.ids().astype("<u4").view(np.uint8), ends * 4)],
                     names=["name", "doc_id", "place", "n_tokens", "ids"],
                 )
-                before += int(ends[-1])
+                before += frame.n_ids
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -171,22 +182,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     pieces = PieceTokenizer(tokenizer)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(pieces, end_id, batches)
-
-    counts = texts.select("text").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
-    # One row for each id of the vocabulary, however many texts there are.
-    found = dict(counts.collect())
-    size = max(pieces.size, end_id + 1)
-    frequency = np.array([found.get(i, 0) for i in range(size)])
-    id_of = np.argsort(-frequency, kind="stable")
-    rank = np.empty(size, np.uint32)
-    rank[id_of] = np.arange(size)
-    ranks = [(r, int(i), int(frequency[i])) for r, i in enumerate(id_of)]
-    spark.createDataFrame(ranks, "rank int, id int, count long").coalesce(1).write.parquet(f"{path}/ranks")
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _frames(pieces, end_id, rank, batches)
+        return _frames(pieces, end_id, batches)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
@@ -207,12 +204,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` is binary, each id a little-endian unsigned 32-bit integer.
     """
-    # One row for each id of the vocabulary.
-    id_of = np.array([r.id for r in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _documents(id_of, batches)
-
-    rows = _files(spark, path).mapInArrow(read, "name string, doc_id long, place long, n_tokens long, ids binary")
+    rows = _files(spark, path).mapInArrow(_documents, "name string, doc_id long, place long, n_tokens long, ids binary")
     starts = spark.read.parquet(f"{path}/files")
     return rows.join(starts, "name").select("doc_id", (F.col("start") + F.col("place")).alias("start"), "n_tokens", "ids")

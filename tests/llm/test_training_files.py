@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shelfline.llm import hard_negatives, token_files
 from shelfline.llm.fill_in_middle import fill_in_middle, store_texts, with_digests
 from shelfline.llm.hard_negatives import mine_hard_negatives
-from shelfline.llm.token_files import pack_integers, read_token_files, unpack_integers, write_token_files
+from shelfline.llm.token_files import pack_integers, read_frames, read_token_files, unpack_integers, write_token_files
 
 
 def odd_texts(seed):
@@ -58,9 +58,11 @@ def test_token_files_hold_what_the_library_encodes(spark, tmp_path, tokenizer, m
         start += len(ids)
     got = [(r.doc_id, r.start, r.n_tokens, bytes(r.ids)) for r in read_token_files(spark, str(tmp_path)).collect()]
     assert sorted(got, key=lambda r: r[1]) == expected
-    ranks = spark.read.parquet(f"{tmp_path}/ranks").orderBy("rank").collect()
-    assert [r["count"] for r in ranks] == sorted((r["count"] for r in ranks), reverse=True)
-    assert sum(r["count"] for r in ranks) == start
+    for file in (tmp_path / "ids").glob("part-*"):
+        for frame in read_frames(np.fromfile(file, np.uint8)):
+            counts = np.bincount(frame.ids())
+            listed = unpack_integers(*frame.packed[:2], frame.n_listed)
+            assert sorted(counts[counts > 0], reverse=True) == counts[listed].tolist()
     assert len(list((tmp_path / "ids").glob("part-*"))) > 8
 
 
