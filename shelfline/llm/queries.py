@@ -122,10 +122,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents written to binary files, and each document's place and checksum read back."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        tokenizer = f.read()
     path = new_output_dir(spark, "token_files")
-    write_token_files(table(spark, data_dir, "documents"), tokenizer, path)
+    write_token_files(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -20,24 +20,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shelfline.llm.bpe import ByteBpe, binary_rows, character_classes
-from shelfline.llm.texts import SpanHasher, ragged, slices, text_bytes
+from shelfline.llm.bpe import ByteBpe, binary_rows
+from shelfline.llm.texts import slices, text_bytes
 
 # A frame holds the ids of about this many bytes of text, or of one longer text, and a file so many frames.
-FRAME_BYTES = 2 << 20
-FRAMES_PER_FILE = 16
-# The library is given so many pieces at once, which bounds what its answers take.
-PIECES = 1 << 13
-# Ids of pieces that a task has seen are kept up to about this number.
-KEPT_IDS = 1 << 22
+FRAME_BYTES = 1 << 20
+FRAMES_PER_FILE = 32
 
 CODES = np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3
 GROUP_BYTES = CODES.sum(axis=1) + 4
@@ -67,46 +61,9 @@ def unpack_integers(control: np.ndarray, data: np.ndarray, count: int) -> np.nda
     return padded[at].view("<u4").ravel()[:count]
 
 
-class PieceTokenizer(ByteBpe):
-    """The ids that a byte-level BPE of the tokenizers library gives; it is asked once for each distinct piece."""
-
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.classes, self.hasher = character_classes(), SpanHasher()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.firsts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _encode_pieces(
-        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.ids) > KEPT_IDS:
-            self._forget()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
-        if len(new):
-            raw = data.tobytes()
-            ids, counts = [self.ids], []
-            for some in np.array_split(new, -(-len(new) // PIECES)):
-                pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-                counts += [len(x) for x in found]
-                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-            # ``hashes`` is sorted, so the new ones are put in order into the kept ones.
-            firsts = len(self.ids) + np.cumsum(counts) - counts
-            self.ids = np.concatenate(ids)
-            self.hashes = np.insert(self.hashes, at[new], hashes[new])
-            self.firsts, self.counts = np.insert(self.firsts, at[new], firsts), np.insert(self.counts, at[new], counts)
-            at = np.searchsorted(self.hashes, hashes)
-        return self.ids[ragged(self.firsts[at], self.counts[at])], self.counts[at]
-
-
-def _frames(tokenizer: PieceTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frames(bpe: ByteBpe, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", FRAME_BYTES):
-        ids, rows = tokenizer.encode(*text_bytes(batch.column("text")))
+        ids, rows = bpe.encode(*text_bytes(batch.column("text")))
         ids = np.insert(ids, rows[1:], end_id)
         counts = np.bincount(ids)
         listed = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(np.uint32)
@@ -171,19 +128,17 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("name"), "content")
 
 
-def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
+def write_token_files(documents: DataFrame, bpe: ByteBpe, path: str, end_id: int = 2) -> None:
     """Write the ids of every text, closed by ``end_id``, to the new folder ``path`` in ascending ``doc_id``.
 
-    ``tokenizer`` is the content of a tokenizer's ``.json``, a byte-level BPE; strings that look like its
-    special tokens are ordinary text.  A null or empty text has the end id alone.  Rows without a
+    Strings that look like special tokens are ordinary text.  A null or empty text has the end id alone.  Rows without a
     ``doc_id`` come first, and rows that repeat one all stay, ordered by text.  Other columns are not read.
     """
     spark = documents.sparkSession
-    pieces = PieceTokenizer(tokenizer)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _frames(pieces, end_id, batches)
+        return _frames(bpe, end_id, batches)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from shelfline.llm import hard_negatives, token_files
 from shelfline.llm.fill_in_middle import fill_in_middle, store_texts, with_digests
 from shelfline.llm.hard_negatives import mine_hard_negatives
+from shelfline.llm.queries import store_token_ids, vocabulary
 from shelfline.llm.token_files import pack_integers, read_frames, read_token_files, unpack_integers, write_token_files
 
 
@@ -29,8 +30,9 @@ def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return f.read()
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    return library
 
 
 def test_integers_round_trip():
@@ -48,12 +50,10 @@ def test_token_files_hold_what_the_library_encodes(spark, tmp_path, tokenizer, m
     texts = odd_texts(1)
     order = random.Random(2).sample(range(len(texts)), len(texts))
     rows = [(3 * i, texts[i], "x", "y") for i in order] + [(None, "without id", "x", "y")]
-    write_token_files(spark.createDataFrame(rows, "doc_id long, text string, name string, ids string"), tokenizer, str(tmp_path))
-    plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string, name string, ids string"), vocabulary("byte_bpe_50k.json"), str(tmp_path))
     start, expected = 0, []
     for doc_id, text in [(None, "without id"), *((3 * i, t or "") for i, t in enumerate(texts))]:
-        ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
     got = [(r.doc_id, r.start, r.n_tokens, bytes(r.ids)) for r in read_token_files(spark, str(tmp_path)).collect()]
@@ -67,7 +67,7 @@ def test_token_files_hold_what_the_library_encodes(spark, tmp_path, tokenizer, m
 
 
 def test_no_texts_no_tokens(spark, tmp_path, tokenizer):
-    write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer, str(tmp_path))
+    write_token_files(spark.createDataFrame([], "doc_id long, text string"), vocabulary("byte_bpe_50k.json"), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
 
 
@@ -137,14 +137,11 @@ def test_middles_move_to_the_end_and_back(spark, frame):
 
 
 def test_stored_ids_have_the_checksum_of_the_library(spark, data_root, tokenizer):
-    from shelfline.llm.queries import store_token_ids
-
     folder = str(data_root / "odd")
-    plain = Tokenizer.from_str(tokenizer)
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
     start, expected = 0, []
     for doc_id, text in texts:
-        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert [tuple(r) for r in store_token_ids(spark, folder).orderBy("start").collect()] == expected
