@@ -20,9 +20,9 @@ from shelfline.llm.texts import slices, text_bytes
 SEGMENT = 64
 STATES = 8
 UNKNOWN = "und"
-# The network is trained on about this many texts of each language at most, and so many segments of each.
+LETTER = r"\p{L}"
+# The network is trained on about this many texts of each language at most, all of them whole.
 TEXTS_PER_LANGUAGE = 1_000
-SEGMENTS_PER_TEXT = 4
 BATCH = 256
 STEPS = 350
 
@@ -31,6 +31,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def read_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes (steps, segments) from each start, and which of them are before its end; the others are spaces."""
+    at = starts + np.arange(SEGMENT)[:, None]
+    inside = at < ends
+    return np.where(inside, data[np.minimum(at, len(data) - 1)], np.uint8(0x20)), inside
+
+
 class Direction:
     """One gated recurrent layer; arrays have one column for each segment."""
 
@@ -91,14 +98,19 @@ class LanguageModel:
     def positions(self, data: np.ndarray) -> np.ndarray:
         return self._positions(np.concatenate((self.ahead.forward(data), self.back.forward(data[::-1])[::-1]), axis=1))
 
-    def fit(self, segments: np.ndarray, labels: np.ndarray, seed: int = 2) -> None:
-        """Adam over random batches of ``segments`` (segments, steps); every position bears its text's label."""
+    def fit(self, texts: np.ndarray, rows: np.ndarray, labels: np.ndarray, seed: int = 2) -> None:
+        """Adam over random segments of random texts; every position bears its text's label.
+
+        ``texts`` holds the bytes of all texts, which start at ``rows`` (with the end as a last entry).
+        """
         rng = np.random.default_rng(seed)
         groups = (self.ahead.weights, self.back.weights, self.top)
         moments = [{k: (np.zeros_like(w), np.zeros_like(w)) for k, w in g.items()} for g in groups]
+        parts = -(-np.diff(rows) // SEGMENT)
         for step in range(1, STEPS + 1):
-            some = rng.integers(0, len(segments), BATCH)
-            data, truth = np.ascontiguousarray(segments[some].T), labels[some]
+            some = rng.integers(0, len(labels), BATCH)
+            data, inside = read_segments(texts, rows[some] + SEGMENT * rng.integers(0, parts[some]), rows[some + 1])
+            truth = labels[some]
             kept_ahead: list = []
             kept_back: list = []
             states = np.concatenate(
@@ -106,7 +118,7 @@ class LanguageModel:
             )
             error = self._positions(states)
             error[:, truth, np.arange(BATCH)] -= 1
-            error /= error.shape[0] * BATCH
+            error *= inside[:, None] / np.float32(inside.sum())
             slope = self.top["output"][:, :-1].T @ error
             with_one = np.concatenate((states, np.ones_like(states[:, :1])), axis=1)
             grads = (
@@ -130,15 +142,11 @@ class LanguageModel:
             parts = -(-lengths // SEGMENT)
             row = np.repeat(np.arange(len(parts)), parts)
             start = rows[row] + SEGMENT * (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts))
-            size = np.minimum(rows[row + 1] - start, SEGMENT)
             pooled = np.zeros((len(lengths), len(self.languages)))
-            # Segments of one length go together: full ones, then the ends of texts, padded with spaces.
-            steps = np.arange(SEGMENT)[:, None]
             for first in range(0, len(row), 2048):
                 part = slice(first, first + 2048)
-                inside = steps < size[part]
-                bytes_at = np.where(inside, data[np.minimum(start[part] + steps, len(data) - 1)], 0x20)
-                sums = (self.positions(bytes_at) * inside[:, None]).sum(axis=0)
+                steps, inside = read_segments(data, start[part], rows[row[part] + 1])
+                sums = (self.positions(steps) * inside[:, None]).sum(axis=0)
                 np.add.at(pooled, row[part], sums.T)
             pooled /= np.maximum(lengths, 1)[:, None]
             best = pooled.argmax(axis=1)
@@ -149,29 +157,13 @@ class LanguageModel:
             )
 
 
-def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments spread evenly over each text, with its language."""
-    for batch in slices(batches, "text"):
-        data, rows = text_bytes(batch.column("text"))
-        found, which = [], []
-        for i, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True)):
-            for start in {a + (b - a - SEGMENT) * k // SEGMENTS_PER_TEXT for k in range(SEGMENTS_PER_TEXT)}:
-                if start >= a:
-                    found.append(data[start : start + SEGMENT].tobytes())
-                    which.append(i)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("lang").take(pa.array(which, pa.int64())), pa.array(found, pa.binary())],
-            names=["lang", "segment"],
-        )
-
-
 def train_languages(documents: DataFrame) -> LanguageModel | None:
-    """Fit a network on texts with a ``lang``; None if there are none.
+    """Fit a network on texts with a letter and a ``lang``; None if there are none.
 
     All texts of a language count if it has at most TEXTS_PER_LANGUAGE; of more, about that many are
     taken by the hash of their ``doc_id``, so a rare language is learnt beside common ones.
     """
-    known = documents.where("doc_id is not null and lang is not null and octet_length(text) >= " + str(SEGMENT))
+    known = documents.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts"))
     sample = (
         known.select("doc_id", "text", "lang")
@@ -179,12 +171,13 @@ def train_languages(documents: DataFrame) -> LanguageModel | None:
         .where(F.pmod(F.xxhash64("doc_id"), "n_texts") < TEXTS_PER_LANGUAGE)
         .select("text", "lang")
     )
-    rows = sorted(tuple(r) for r in sample.mapInArrow(_training_segments, "lang string, segment binary").collect())
-    if not rows:
+    found = sorted(tuple(r) for r in sample.collect())  # bounded by TEXTS_PER_LANGUAGE
+    if not found:
         return None
-    languages, labels = np.unique([lang for lang, _ in rows], return_inverse=True)
+    texts, langs = zip(*found, strict=True)
+    languages, labels = np.unique(langs, return_inverse=True)
     model = LanguageModel(languages.tolist())
-    model.fit(np.frombuffer(b"".join(bytes(s) for _, s in rows), np.uint8).reshape(-1, SEGMENT), labels)
+    model.fit(*text_bytes(pa.array(texts, pa.large_string())), labels)
     return model
 
 
@@ -198,7 +191,7 @@ def identify_language(documents: DataFrame, model: LanguageModel | None) -> Data
     nothing = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)}
     if model is None:
         return documents.withColumns(nothing)
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     schema = documents.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).schema
     return documents.mapInArrow(model.predict, schema).withColumns(
         {k: F.when(letters, F.col(k)).otherwise(v) for k, v in nothing.items()}

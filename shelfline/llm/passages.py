@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.texts import SpanHasher, slices, text_bytes, word_spans
-from shelfline.session import new_output_dir
+from shelfline.session import ensure_checkpoint_dir, new_output_dir
 
 POSITION_BITS = 32
 # An anchor's place is chosen by runs of about so many items.
@@ -76,7 +76,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 class Passages:
-    """Finds windows that start in an earlier document too.
+    """What tasks do to find windows that start in an earlier document too; it is sent to them as a whole.
 
     ``items`` turns a text column into items; ``match`` is given one shard's reference sequences and
     one sequence to look up, and says for each of its windows whether a reference has it.  A subclass
@@ -101,7 +101,7 @@ class Passages:
         start = at[: len(best)]
         return start + (best - start) % self.places
 
-    def _anchors(self, batches: Batches) -> Batches:
+    def anchors(self, batches: Batches) -> Batches:
         hasher, runs = SpanHasher(), SpanHasher(11)
         for batch in slices(batches, "text"):
             items, rows = self.items(hasher, batch.column("text"))
@@ -121,7 +121,7 @@ class Passages:
                 names=["anchor", "doc_id", "start"],
             )
 
-    def _fragments(self, batches: Batches) -> Batches:
+    def fragments(self, batches: Batches) -> Batches:
         """The items around each shared anchor; those of one shard that overlap are one fragment."""
         hasher = SpanHasher()
         reach = self.window - self.gram
@@ -146,7 +146,7 @@ class Passages:
                 names=["owner", "shard", "doc_id", "first", "items"],
             )
 
-    def _matched(self, batches: Batches) -> Batches:
+    def matched(self, batches: Batches) -> Batches:
         """Runs of windows found in the reference (``anchor`` null), and the hash of each other window."""
         runs = SpanHasher(13)
         key, reference = None, None
@@ -175,29 +175,57 @@ class Passages:
                     names=["anchor", "doc_id", "start", "count"],
                 )
 
-    def repeated(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, spans): runs of windows (start, count) that also start in a document with a smaller id."""
-        texts = documents.select("doc_id", "text").where("doc_id is not null")
-        anchors = texts.mapInArrow(self._anchors, "anchor long, doc_id long, start int")
-        spots = with_owner(anchors).groupBy("doc_id").agg(F.collect_list(F.struct("start", "owner", "place")).alias("spots"))
-        fragments = texts.join(spots, "doc_id").mapInArrow(
-            self._fragments, "owner long, shard int, doc_id long, first int, items binary"
-        )
-        fragments = saved(fragments, "fragments")
-        # A reference is at most the owner's own text near one shard.
-        reference = (
-            fragments.where("doc_id = owner").groupBy("owner", "shard").agg(F.collect_list("items").alias("reference"))
-        )
-        matched = (
-            fragments.where("doc_id != owner")
-            .join(reference, ["owner", "shard"])
-            .mapInArrow(self._matched, "anchor long, doc_id long, start int, count int")
-        )
-        matched = saved(matched, "matches")
-        rest = matched.where("anchor is not null").select("anchor", "doc_id", "start")
-        rest = with_owner(rest).where("doc_id != owner").select("doc_id", "start", F.lit(1).alias("count"))
-        found = matched.where("anchor is null").select("doc_id", "start", "count").union(rest)
-        return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+
+def one_text_per_id(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``documents`` with one text for each ``doc_id``, and the rows that give an id another text, if there are any.
+
+    Which text counts follows from its hash, so it is the same in every run.  Rows without an id are in the first part.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    text = F.xxhash64("text")
+    hashes = documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    several = hashes.where("low != high").select(F.col("doc_id").alias("__id"), F.col("low").alias("__text")).checkpoint()
+    if several.isEmpty():
+        return documents, None
+    marked = documents.join(several, documents["doc_id"] == F.col("__id"), "left")
+    other = F.coalesce(F.col("__text") != text, F.lit(False))
+    return marked.where(~other).select(documents.columns), marked.where(other).select(documents.columns)
+
+
+def repeated_windows(finder: Passages, texts: DataFrame) -> DataFrame:
+    """(doc_id, spans): runs of windows (start, count) that also start in a document with a smaller id.
+
+    ``texts`` has one text for each ``doc_id``.
+    """
+    texts = texts.select("doc_id", "text").where("doc_id is not null")
+    anchors = texts.mapInArrow(finder.anchors, "anchor long, doc_id long, start int")
+    spots = with_owner(anchors).groupBy("doc_id").agg(F.collect_list(F.struct("start", "owner", "place")).alias("spots"))
+    fragments = texts.join(spots, "doc_id").mapInArrow(
+        finder.fragments, "owner long, shard int, doc_id long, first int, items binary"
+    )
+    fragments = saved(fragments, "fragments")
+    # A reference is at most the owner's own text near one shard.
+    reference = fragments.where("doc_id = owner").groupBy("owner", "shard").agg(F.collect_list("items").alias("reference"))
+    matched = (
+        fragments.where("doc_id != owner")
+        .join(reference, ["owner", "shard"])
+        .mapInArrow(finder.matched, "anchor long, doc_id long, start int, count int")
+    )
+    matched = saved(matched, "matches")
+    rest = matched.where("anchor is not null").select("anchor", "doc_id", "start")
+    rest = with_owner(rest).where("doc_id != owner").select("doc_id", "start", F.lit(1).alias("count"))
+    found = matched.where("anchor is null").select("doc_id", "start", "count").union(rest)
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+
+
+def with_spans(finder: Passages, documents: DataFrame) -> DataFrame:
+    """``documents`` with the ``spans`` of ``repeated_windows``.
+
+    Where an id has several texts, one of them takes part; rows with another one have no spans.
+    """
+    texts, others = one_text_per_id(documents)
+    joined = texts.join(repeated_windows(finder, texts), "doc_id", "left").select(*documents.columns, "spans")
+    return joined if others is None else joined.unionByName(others, allowMissingColumns=True)
 
 
 def _owners(batches: Batches) -> Batches:

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfline.llm.passages import Passages, covered, words
+from shelfline.llm.passages import Passages, covered, with_spans, words
 from shelfline.llm.texts import slices, text_bytes, word_spans
 
 WINDOW = 50
@@ -94,23 +95,32 @@ def _removed(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             keep = ~gone
             kept.append(b" ".join([raw[s:e] for s, e in zip(starts[a:b][keep].tolist(), ends[a:b][keep].tolist(), strict=True)]))
             removed.append(int(gone.sum()))
+        given = [c for c in batch.schema.names if c != "spans"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept_text"],
+            [*(batch.column(c) for c in given), pa.array(np.diff(first)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+            names=[*given, "n_words", "n_removed", "kept_text"],
         )
 
 
-def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_words(documents: DataFrame, window: int = WINDOW, keep_rows: bool = False) -> DataFrame:
     """Remove from each text every word in a run of ``window`` words that also starts in an earlier document.
 
     "Earlier" means a smaller ``doc_id``; runs are judged on the texts as given.  Returns ``doc_id``,
-    ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by one space.  A null text has
-    no words.  Rows without a ``doc_id`` keep all their words, and ids must not repeat between texts.
+    ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by one space.  With ``keep_rows``
+    also ``text`` and, in the struct ``row``, all other columns.  A null text has no words.  Rows without
+    a ``doc_id`` keep all their words.  If an id has several texts, one of them takes part, the same in
+    every run, and rows with the others keep all their words too.
     """
-    spans = Passages(words, in_references, window, 256, "uint64").repeated(documents)
-    joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row")
+    texts = documents.select("doc_id", "text", *([row] if keep_rows else []))
+    joined = with_spans(Passages(words, in_references, window, 256, "uint64"), texts)
+    if not keep_rows:
+        texts = texts.select("doc_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _removed(window, batches)
+        for batch in _removed(window, batches):
+            yield batch if keep_rows else batch.drop_columns(["text"])
 
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    added = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
+    schema = texts.select("*", *(F.lit(None).cast(kind).alias(c) for c, kind in added.items())).schema
+    return joined.mapInArrow(remove, schema)

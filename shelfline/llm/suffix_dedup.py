@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.llm.passages import Passages, covered, plain_bytes
+from shelfline.llm.passages import Passages, covered, plain_bytes, with_spans
 from shelfline.llm.texts import SpanHasher, slices, text_bytes
 
 WINDOW = 50
@@ -51,7 +51,7 @@ def window_buckets(data: np.ndarray, window: int) -> np.ndarray:
 class BytePassages(Passages):
     """Looks up all fragments of a batch in their references at once: one refinement sorts them together."""
 
-    def _matched(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matched(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window, grams, runs = self.window, SpanHasher(11), SpanHasher(13)
         for batch in slices(batches, "items", SLICE):
             items, rows = text_bytes(batch.column("items"))
@@ -117,10 +117,10 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFra
     "Earlier" means a smaller ``doc_id``; strings are judged on the texts as given and do not cross
     documents.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept_bytes``, which need not be valid UTF-8.  A null text is empty.  Rows without a ``doc_id``
-    keep all their bytes, and ids must not repeat between texts.
+    keep all their bytes.  If an id has several texts, one of them takes part, the same in every run, and
+    rows with the others keep all their bytes too.
     """
-    spans = BytePassages(plain_bytes, None, window, SHARD, "uint8").repeated(documents)
-    joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
+    joined = with_spans(BytePassages(plain_bytes, None, window, SHARD, "uint8"), documents.select("doc_id", "text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _removed(window, batches)

@@ -81,6 +81,21 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept_bytes)) == (len(data[i]), sum(gone), runs, kept)
 
 
+def test_ids_with_several_texts_and_rows_without_one(spark):
+    """Rows that give an id another text lose nothing and are kept by themselves."""
+    texts = made_up_texts(5)[20:60]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(7, texts[8]), (7, "short"), (None, texts[9]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    words = remove_repeated_words(df).collect()
+    data = remove_repeated_bytes(df).collect()
+    near = link_near_texts(df, 2).collect()
+    assert len(words) == len(data) == len(near) == len(rows)
+    assert sorted(r.n_words for r in words if r.doc_id == 7) == sorted(len((t or "").split()) for i, t in rows if i == 7)
+    assert all(r.n_removed == 0 for r in [*words, *data] if r.doc_id is None)
+    assert [(r.component_id, r.kept) for r in near if r.doc_id is None] == [(None, True)] * 2
+    assert sum(r.kept for r in near if r.doc_id == 7) >= 2
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert remove_repeated_words(none).count() == remove_repeated_bytes(none).count() == link_near_texts(none).count() == 0

@@ -25,7 +25,7 @@ def test_without_known_languages_texts_with_letters_stay(spark, row):
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 2]
 
 
-def test_long_texts_without_a_clear_language_go(spark):
+def test_texts_in_which_no_language_stands_out_go(spark):
     # Four made-up languages, each with letters of its own.
     letters = ["abcd", "efgh", "ijkl", "mnop"]
     rng = random.Random(1)
@@ -48,3 +48,16 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "None", "None"]
     shorter = drop_repeated_passages(spark, docs, "")
     assert sorted(str(r.doc_id) for r in shorter.collect()) == ["1", "2", "2", "None", "None"]
+
+
+def test_an_id_with_two_texts_keeps_both(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    other = " ".join(f"other{k}" for k in range(30))
+    docs = documents(spark, [(1, passage, "a"), (2, f"{passage} own", "b"), (2, other, "c"), (2, None, "d"), (3, f"{other} end", "e")])
+    kept = {(r.doc_id, r.text, r.lang) for r in keep_one_of_near_copies(spark, docs, "").collect()}
+    every = {tuple(r) for r in docs.select("doc_id", "text", "lang").collect()}
+    assert kept <= every and {lang for _, _, lang in kept} >= {"a", "c", "d"}
+    for r in drop_repeated_passages(spark, docs, "").collect():
+        (given,) = [text for i, text, lang in every if (i, lang) == (r.doc_id, r.lang)]
+        assert r.text in (given, "own")
+        assert r.n_chars == len(r.text or "")
