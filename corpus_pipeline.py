@@ -14,17 +14,18 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.langid import UNKNOWN, identify_language, train_languages
+from shelfline.llm.langid import LETTER, UNKNOWN, identify_language, train_languages
 from shelfline.llm.minhash_dedup import link_near_texts
 from shelfline.llm.packing import pack_sequences, token_pieces
+from shelfline.llm.passages import one_text_per_id
 from shelfline.llm.queries import table, vocabulary
 from shelfline.llm.substring_dedup import remove_repeated_words
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
 from shelfline.session import build_session, new_output_dir
 
 TOXIC = 0.3
-LONG = 256
-UNCLEAR = 0.45
+# Below this part of the way from an even share to certainty, no language stands out.
+UNCLEAR = 0.05
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,25 +43,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a recognisable language.
 
-    Those without any letter go, and those of LONG bytes or more in which no language has a mean
-    probability of UNCLEAR.  Shorter texts say too little for that, and a text half in one language and
-    half in another stays.  If no document has a language to learn from, only the letters count.
+    Those without any letter go, and those in which no language stands out, such as even mixtures of all
+    languages: there the best one's mean probability is about an even share.  A text half in one language
+    and half in another stays.  If no document has a language to learn from, only the letters count.
     """
     model = train_languages(docs)
     if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    unclear = (F.octet_length("text") >= LONG) & (F.col("score") < UNCLEAR)
-    return identify_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & ~unclear).select(docs.columns)
+        return docs.where(F.col("text").rlike(LETTER))
+    share = 1 / len(model.languages)
+    # The small term leaves room for rounding where there is only one language.
+    stands_out = F.col("score") >= share + UNCLEAR * (1 - share) - 1e-6
+    return identify_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & stands_out).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 percent of its five-word shingles.
 
-    Of rows that repeat both id and text one stays; rows without an id all stay.
+    Of rows that repeat both id and text one stays.  Rows without an id all stay, as do rows that give an
+    id a second text.
     """
-    kept = link_near_texts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.select(docs.columns).union(docs.where("doc_id is null"))
+    texts, others = one_text_per_id(docs)
+    kept = link_near_texts(texts).where("kept and doc_id is not null").select("doc_id").distinct()
+    once = texts.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    once = once.union(texts.where("doc_id is null"))
+    return once if others is None else once.union(others.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +74,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that lose nothing stay exactly as they are.
     """
-    cleaned = remove_repeated_words(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-    text = F.when(F.col("n_removed").isNull(), F.col("text")).otherwise(F.col("kept_text"))
-    changed = docs.join(cleaned.select("doc_id", "n_removed", "kept_text"), "doc_id", "left").withColumn("text", text)
-    count = F.when(F.col("n_removed").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return changed.withColumn("n_chars", count).where("n_removed is null or text != ''").select(docs.columns)
+    cleaned = remove_repeated_words(docs, keep_rows=True).where("n_removed = 0 or kept_text != ''")
+    changed = F.col("n_removed") > 0
+    columns = {c: F.col("row").getField(c) for c in docs.columns if c != "text"}
+    columns["text"] = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("kept_text").cast("long")).otherwise(columns["n_chars"])
+    return cleaned.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
