@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfline.functions.unicode import nfc
+
 # Titles are cut to this many characters, as in the project lists.
 TITLE_MAX_CHARS = 150
 # Separator between title and subtitle, and between part numbers and part titles.
@@ -91,13 +93,13 @@ _TEXT_END = "\u0001"
 def natural_key(c: Column | str) -> Column:
     """A binary-comparable key that orders text naturally.
 
-    The text is split into maximal runs of ASCII digits and of other
+    The composed text is split into maximal runs of ASCII digits and of other
     characters.  A digit run becomes its numeric value (leading zeros
     dropped, any length) prefixed by its length, so runs compare by value.
     Null stays null; '' gives '' which sorts before any other key.
     """
     s = col_of(c)
-    runs = F.regexp_extract_all(s, F.lit(r"[0-9]+|[^0-9]+"), 0)
+    runs = F.regexp_extract_all(nfc(s), F.lit(r"[0-9]+|[^0-9]+"), 0)
 
     def encode(run: Column) -> Column:
         digits = F.regexp_replace(run, r"^0+", "")

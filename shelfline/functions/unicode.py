@@ -1,92 +1,28 @@
-"""Unicode normalisation (NFC) of text columns and of nested record values.
+"""Composed Unicode (NFC) of text columns and of nested record values.
 
-Spark has no normalisation function, so this is the one place where Python
-runs per value.  It runs on Arrow batches (``pandas_udf`` for flat columns,
-``mapInArrow`` for nested records) and skips pure-ASCII values, which NFC
-never changes.
+Spark has no function for it, but brings the ICU library along, whose composition is called here inside
+the JVM.  ASCII text is composed as it is and skips the call.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# The batch functions below run in Python workers; ship them by value so the
-# workers need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def nfc_text(value: str | None) -> str | None:
-    if value is None or value.isascii():
-        return value
-    return unicodedata.normalize("NFC", value)
-
-
-def _nfc_strings(arr: pa.Array) -> pa.Array:
-    if pc.all(pc.string_is_ascii(arr), min_count=0).as_py() is not False:
-        return arr
-    return pa.array([nfc_text(v) for v in arr.to_pylist()], type=arr.type)
-
 
-def _rebuild(arr: pa.Array, path: tuple[str, ...]) -> pa.Array:
-    """Apply NFC to the string leaf at ``path`` (struct field names) below ``arr``."""
-    if pa.types.is_list(arr.type) or pa.types.is_large_list(arr.type):
-        offsets = arr.offsets
-        start = offsets[0].as_py()
-        values = arr.values.slice(start, offsets[-1].as_py() - start)
-        child = _rebuild(values, path)
-        rebased = pc.subtract(offsets, pa.scalar(start, offsets.type))
-        return type(arr).from_arrays(rebased, child, mask=arr.is_null() if arr.null_count else None)
-    if pa.types.is_struct(arr.type):
-        names = [arr.type.field(i).name for i in range(arr.type.num_fields)]
-        children = []
-        for i, name in enumerate(names):
-            child = arr.field(i)
-            if path and name == path[0]:
-                child = _rebuild(child, path[1:])
-            children.append(child)
-        return pa.StructArray.from_arrays(
-            children, fields=[arr.type.field(i) for i in range(arr.type.num_fields)],
-            mask=arr.is_null() if arr.null_count else None,
-        )
-    if pa.types.is_string(arr.type) or pa.types.is_large_string(arr.type):
-        return _nfc_strings(arr)
-    return arr
 
-
-# Path from a record's fields column to the subfield values.
-VALUE_PATH = ("subs", "value")
+def nfc(c: Column | str) -> Column:
+    """NFC of a string column or of a string inside a lambda; null stays null."""
+    text = F.col(c) if isinstance(c, str) else c
+    # In a sort or a grouping Spark works the call out for every row, so it must take null.
+    given = F.coalesce(text, F.lit(""))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), given, F.lit(False))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), composed).otherwise(text)
 
 
 def normalize_fields(df: DataFrame, column: str = "fields") -> DataFrame:
     """NFC of every subfield value in ``column``; tags, codes, order and other columns stay."""
-    schema = df.schema
-    names = df.columns
-    index = names.index(column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = list(batch.columns)
-            cols[index] = _rebuild(cols[index], VALUE_PATH)
-            yield pa.RecordBatch.from_arrays(cols, schema=batch.schema)
-
-    return df.mapInArrow(run, schema)
 
+    def values(f: Column) -> Column:
+        return F.transform(f["subs"], lambda s: s.withField("value", nfc(s["value"])))
 
-@F.pandas_udf(StringType())
-def _nfc_series(s: pd.Series) -> pd.Series:
-    return s.map(nfc_text, na_action="ignore")
-
-
-def nfc(c: Column | str) -> Column:
-    """NFC of a string column."""
-    return _nfc_series(F.col(c) if isinstance(c, str) else c)
+    return df.withColumn(column, F.transform(column, lambda f: f.withField("subs", values(f))))

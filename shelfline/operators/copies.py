@@ -73,38 +73,38 @@ def pivot_copies(rows: DataFrame, keys: Sequence[str], order_col: str, trim_valu
     return per_field.groupBy(*keys, "einrichtung", "exemplar").agg(*aggs)
 
 
+def inherited_institutions(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """(collection, start_line, inherited): blocks whose record had an institution in an earlier block.
+
+    Reads only the lines that open a block or an institution.  Few records are printed in several
+    blocks, so the result is small.
+    """
+    marks = lines.filter(F.col("line").startswith("003@") | F.col("line").startswith(INSTITUTION_TAG))
+    rows = listing_fields(marks, bucket=bucket, institution=True)
+    last = F.max_by("last_inst.v", F.when(F.col("tag") == F.lit(INSTITUTION_TAG), F.col("line_no")))
+    opened = F.max(F.col("tag") == F.lit(INSTITUTION_TAG))
+    blocks = rows.groupBy("collection", "start_line", "idn").agg(F.when(opened, F.struct(last.alias("v"))).alias("inst"))
+    earlier = Window.partitionBy("collection", "idn").orderBy("start_line").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("collection", "start_line", F.last("inst", ignorenulls=True).over(earlier)["v"].alias("inherited"))
+    return blocks.filter(F.col("inherited").isNotNull())
+
+
 def copy_table(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Copies from printed listings, per collection.
 
     Blocks with equal collection and idn form one record.  One bucketed window
     pass carries both the block's 003@ line and the latest 101@ line; when
-    that 101@ lies inside the line's own block it is the institution.  Only
-    lines whose block has no 101@ before them look further back: a per-block
-    table (one row per block) carries each record's last institution from
-    its earlier blocks, and just those lines are joined to it.
+    that 101@ lies inside the line's own block it is the institution.  A line
+    without a 101@ before it in its block has the one that its block inherits.
     """
-    rows = listing_fields(lines, bucket=bucket, institution=True)
-    local = F.col("last_inst.line_no") > F.col("start_line")
-    rows = rows.withColumn("__local", F.coalesce(local, F.lit(False)))
-    in_block = rows.groupBy("collection", "start_line", "idn").agg(
-        F.max_by(
-            F.when(F.col("tag") == F.lit(INSTITUTION_TAG), F.col("last_inst")),
-            F.when(F.col("tag") == F.lit(INSTITUTION_TAG), F.col("line_no")),
-        ).alias("__block_inst")
+    rows = listing_fields(lines, bucket=bucket, institution=True).filter(F.col("tag").isin(*COPY_TAGS))
+    own = F.coalesce(F.col("last_inst.line_no") > F.col("start_line"), F.lit(False))
+    # Lines that inherit nothing get numbers that no block has, which spreads them should the join shuffle.
+    rows = rows.withColumn("__own", own).withColumn("__block", F.when(own, -1 - F.col("line_no")).otherwise(F.col("start_line")))
+    inherited = inherited_institutions(lines, bucket).withColumnRenamed("start_line", "__block")
+    every = rows.join(inherited, ["collection", "__block"], "left").withColumn(
+        "einrichtung", F.when(F.col("__own"), F.col("last_inst.v")).otherwise(F.col("inherited"))
     )
-    earlier = Window.partitionBy("collection", "idn").orderBy("start_line").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = in_block.select(
-        "collection", "start_line", F.last("__block_inst", ignorenulls=True).over(earlier)["v"].alias("__earlier")
-    )
-    copy_lines = rows.filter(F.col("tag").isin(*COPY_TAGS))
-    with_local = copy_lines.filter(F.col("__local")).withColumn("einrichtung", F.col("last_inst.v"))
-    looked_up = (
-        copy_lines.filter(~F.col("__local"))
-        .join(blocks, ["collection", "start_line"], "inner")
-        .withColumn("einrichtung", F.col("__earlier"))
-    )
-    cols = ["collection", "idn", "einrichtung", "line_no", "tag", "occ", "subs"]
-    every = with_local.select(*cols).unionByName(looked_up.select(*cols))
     copies = pivot_copies(every, ["collection", "idn"], "line_no")
     return copies.select("collection", "idn", *COPY_COLUMNS)
 
@@ -124,16 +124,23 @@ def record_fields_with_context(records: DataFrame, carry: Sequence[str] = ()) ->
 
     ``records`` must hold one row per idn.  The institution is the trimmed
     first ``a`` of the nearest 101@ field at or before the field, in the same
-    record.  When the records come from a de-duplication by idn they are
-    already clustered by idn and the window adds no shuffle; a record is one
-    row and thus bounded.
+    record.  The fields are cut before every 101@ field, and each part takes
+    its institution from its first field, so rows neither move nor are sorted.
     """
-    exploded = records.select("idn", *carry, F.explode("fields").alias("f")).select(
-        "idn", *carry, "f.pos", "f.tag", "f.occ", "f.subs"
-    )
-    w = Window.partitionBy("idn").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    inst = F.last(institution_value(F.col("tag"), F.col("subs")), ignorenulls=True).over(w)
-    return exploded.withColumn("einrichtung", inst["v"])
+    fields = F.col("__fields")
+    opens = F.array_compact(F.transform(fields, lambda f, i: F.when(f["tag"] == F.lit(INSTITUTION_TAG), i)))
+    starts, ends = F.concat(F.array(F.lit(0)), F.col("__opens")), F.concat("__opens", F.array(F.size(fields)))
+
+    def part(start: Column, end: Column) -> Column:
+        head = F.get(fields, start)
+        return F.struct(
+            institution_value(head["tag"], head["subs"])["v"].alias("einrichtung"), F.slice(fields, start + 1, end - start).alias("fields")
+        )
+
+    parts = records.select("idn", *carry, F.array_sort("fields").alias("__fields")).withColumn("__opens", opens)
+    parts = parts.select("idn", *carry, F.explode(F.zip_with(starts, ends, part)).alias("p"))
+    rows = parts.select("idn", *carry, "p.einrichtung", F.explode("p.fields").alias("f"))
+    return rows.select("idn", *carry, "f.pos", "f.tag", "f.occ", "f.subs", "einrichtung")
 
 
 def copy_table_from_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ so that both passes see the same partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -28,11 +28,15 @@ def rank_rows(
     order: Sequence[Column],
     name: str,
     num_partitions: int | None = None,
+    keys: Mapping[str, Column] | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``group_cols`` by ``order``.
 
     ``order`` must be a total order (break ties with key columns); each
     element is a sort expression such as ``F.col("x").asc_nulls_first()``.
+    ``keys`` are columns that ``order`` may name besides those of ``df``; each is worked out once a row.
+    Beyond 2,147,483,647 rows a group needs ``rank_type`` "long".
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -40,12 +44,13 @@ def rank_rows(
     sort = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     # Range partitioning samples its input before shuffling it; keep the input
     # so the sample and the shuffle do not compute it twice.
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = df.withColumns(dict(keys or {})).persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
         staged.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
+        .drop(*(keys or {}))
         .checkpoint(eager=True)
     )
     staged.unpersist()
@@ -60,5 +65,5 @@ def rank_rows(
         F.col(f"o.`{g}`").eqNullSafe(F.col(f"s.`{g}`")) for g in group_cols
     ]
     joined = o.join(s, cond, "inner")
-    rank = (F.col(f"o.{_SEQ}") - F.col("s.__first") + F.col("s.__before") + 1).cast("int")
+    rank = (F.col(f"o.{_SEQ}") - F.col("s.__first") + F.col("s.__before") + 1).cast(rank_type)
     return joined.select(*[F.col(f"o.`{c}`") for c in df.columns], rank.alias(name))

@@ -112,9 +112,9 @@ _E_KEY = ["__e_einrichtung", "__e_exemplar"]
 
 
 def list_order() -> list:
-    """Natural order of signatur; ties by list_row (nulls last), akz, idn, signatur_a, then the copy key."""
+    """Natural order of signatur (its key is ``__shelf``); ties by list_row (nulls last), akz, idn, signatur_a, then the copy key."""
     return [
-        natural_key(F.col("signatur")).asc_nulls_first(),
+        F.col("__shelf").asc_nulls_first(),
         F.col("list_row").asc_nulls_last(),
         F.col("akz").asc_nulls_first(),
         F.col("idn").asc_nulls_first(),
@@ -128,7 +128,7 @@ def _ranked(joined: DataFrame, out: dict, rank: bool) -> DataFrame:
     result = null_to_blank(joined.select(*[value.alias(c) for c, value in out.items()], *hidden))
     if not rank:
         return result.drop(*_E_KEY)
-    return rank_rows(result, ["collection"], list_order(), "list_rank").drop(*_E_KEY)
+    return rank_rows(result, ["collection"], list_order(), "list_rank", keys={"__shelf": natural_key("signatur")}).drop(*_E_KEY)
 
 
 def _filled_keys() -> dict[str, Column]:
@@ -213,15 +213,16 @@ def compare_list(curated: DataFrame, extract: DataFrame, collection: str = "ii")
     ]
     flat = joined.select(*cols).withColumn("__all", F.lit(0))
     order = [
-        natural_key(F.col("signatur")).asc_nulls_first(),
-        natural_key(F.col("signatur_a_df")).asc_nulls_first(),
+        F.col("__shelf").asc_nulls_first(),
+        F.col("__shelf_df").asc_nulls_first(),
         F.col("list_row").asc_nulls_last(),
         F.col("akz").asc_nulls_first(),
         F.col("idn").asc_nulls_first(),
         F.col("__einrichtung").asc_nulls_first(),
         F.col("__exemplar").asc_nulls_first(),
     ]
-    ranked = rank_rows(flat, ["__all"], order, "cmp_rank")
+    keys = {"__shelf": natural_key("signatur"), "__shelf_df": natural_key("signatur_a_df")}
+    ranked = rank_rows(flat, ["__all"], order, "cmp_rank", keys=keys)
     return ranked.drop("__all", "__einrichtung", "__exemplar")
 
 

@@ -40,9 +40,10 @@ COPY_KEY = ["collection", "idn", "einrichtung", "exemplar"]
 TITLE_JOIN_COLUMNS = ["bbg", "jahr", "titel", "stuecktitel", "umfang", "f4243", "f4256", "f4241", "f4105_9", "f4105_g"]
 
 
-def shelf_order(signatur: str = "signatur_a", ties: tuple[str, ...] = ("idn", "einrichtung", "exemplar")) -> list:
-    """Sort expressions of natural shelf order: null first, then '', ties by key columns."""
-    return [natural_key(F.col(signatur)).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in ties]
+def rank_by_shelf(copies: DataFrame) -> DataFrame:
+    """Add ``shelf_rank``, the natural order of ``signatur_a`` in each collection: null first, then '', ties by copy key."""
+    order = [F.col(c).asc_nulls_first() for c in ("__shelf", "idn", "einrichtung", "exemplar")]
+    return rank_rows(copies, ["collection"], order, "shelf_rank", keys={"__shelf": natural_key("signatur_a")})
 
 
 def attach_titles(copies: DataFrame, titles: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def build_extracts(
     )
     if not rank:
         return out
-    return rank_rows(out, ["collection"], shelf_order(), "shelf_rank")
+    return rank_by_shelf(out)
 
 
 def rejections(titles: DataFrame, copies: DataFrame, exclusions: DataFrame, rules: list[RuleSet]) -> DataFrame:

@@ -18,7 +18,6 @@ from shelfline.operators import copies as C
 from shelfline.operators import reconcile as M
 from shelfline.operators import records as R
 from shelfline.operators import reports as P
-from shelfline.operators.ranking import rank_rows
 from shelfline.operators.rules import (
     ANALYSIS_RULES,
     DRAFT_RULES,
@@ -235,7 +234,7 @@ def copy_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def shelf_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every copy ranked per collection in natural order of its shelfmark."""
     copies = _copies(spark, data_dir).select("collection", "idn", "einrichtung", "exemplar", "signatur_a")
-    return rank_rows(copies, ["collection"], X.shelf_order(), "shelf_rank")
+    return X.rank_by_shelf(copies)
 
 
 def title_copy_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,9 +250,8 @@ def dump_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Parse the dump; quarantine invalid lines and stage the parsed records."""
     root = _out(spark, out_dir, "dump_scan")
     lines = read_table(spark, data_dir, "dump_lines")
-    D.dump_invalid_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
-    D.dump_scan(lines).write.mode("overwrite").parquet(f"{root}/staged")
-    return spark.read.parquet(f"{root}/staged")
+    D.write_parsed(lines, f"{root}/parsed")
+    return D.read_parsed(spark, f"{root}/parsed")
 
 
 def dump_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import blank_to_null
 from shelfline.operators import reconcile as M
 from shelfline.operators import records as R
-from shelfline.plans.staging import upsert
+from shelfline.plans.staging import is_written, stage_month, staged_records
 from shelfline.session import new_output_dir
 from shelfline.sources import dump as D
 from shelfline.sources import files as FS
@@ -26,27 +26,21 @@ from shelfline.sources.dump import read_dump_text
 from shelfline.sources.tables import exclusion_scan, read_exclusions, read_table
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _step(spark: SparkSession, path: str, build) -> DataFrame:
     """Write ``build()`` to ``path`` as Parquet unless a finished copy is there; read it back."""
-    if not _done(spark, path):
+    if not is_written(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _last_finished(spark: SparkSession, root: str, before: dt.date) -> str | None:
-    """The folder of the latest finished run with an earlier date."""
+    """The latest date before ``before`` with a finished run."""
     jvm = spark.sparkContext._jvm
     runs = jvm.org.apache.hadoop.fs.Path(f"{root}/runs")
     fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     days = [status.getPath().getName() for status in fs.listStatus(runs)] if fs.exists(runs) else []
-    done = [d for d in days if d < before.isoformat() and _done(spark, f"{root}/runs/{d}/finished")]
-    return f"{root}/runs/{max(done)}" if done else None
+    done = [d for d in days if d < before.isoformat() and is_written(spark, f"{root}/runs/{d}/finished")]
+    return max(done, default=None)
 
 
 def _kept_lists(lists: DataFrame) -> DataFrame:
@@ -82,19 +76,29 @@ def run_month(
     from shelfline.plans.jobs import ALL_RULES, extracts_from_records, write_extract_files
 
     root = root.rstrip("/")
-    day = f"{root}/runs/{run_date.isoformat()}"
-    if last := _last_finished(spark, root, run_date):
-        records, curated = spark.read.parquet(f"{last}/staged_records"), kept_lists(spark.read.parquet(f"{last}/lists"))
+    month = run_date.isoformat()
+    runs, day = f"{root}/runs", f"{root}/runs/{month}"
+    last = _last_finished(spark, root, run_date)
+    if last:
+        curated = kept_lists(spark.read.parquet(f"{runs}/{last}/lists"))
 
+    incoming = None
     if dump is not None:
-        _step(spark, f"{day}/quarantine", lambda: D.dump_invalid_lines(dump))
-    staged = _step(
-        spark, f"{day}/staged_records", lambda: R.distinct_records(records) if dump is None else upsert(records, D.dump_scan(dump))
-    )
-    holdings = _step(spark, f"{day}/holdings", lambda: R.normalize_unicode(R.holdings_subset(staged.select("idn", "fields"))))
+        if not is_written(spark, f"{day}/parsed"):
+            D.write_parsed(dump, f"{day}/parsed")
+        incoming = D.read_parsed(spark, f"{day}/parsed")
+    if not is_written(spark, f"{day}/buckets"):
+        stage_month(spark, runs, month, last, records, incoming)
+
+    def cut_holdings() -> DataFrame:
+        """The table has one row per idn, so nothing needs to be moved."""
+        staged = staged_records(spark, runs, month)
+        return R.normalize_unicode(staged.select("idn", "fields").filter(R.holdings_filter()))
+
+    holdings = _step(spark, f"{day}/holdings", cut_holdings)
     extract = _step(spark, f"{day}/extract", lambda: extracts_from_records(holdings, exclusions))
     lists = _step(spark, f"{day}/lists", lambda: M.reconcile(curated, extract, link_base))
-    if not _done(spark, f"{day}/finished"):
+    if not is_written(spark, f"{day}/finished"):
         write_extract_files(extract, f"{root}/extracts", run_date, [r.collection for r in ALL_RULES])
         FS.write_snapshot(lists, f"{root}/lists", run_date)
         spark.range(1).write.mode("overwrite").parquet(f"{day}/finished")

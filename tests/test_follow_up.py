@@ -12,6 +12,7 @@ from shelfline.operators.rules import PRODUCTION_RULES, SUBJECT_RULE
 from shelfline.plans import jobs
 from shelfline.plans.extracts import COPY_KEY, EXTRACT_COLUMNS, TITLE_JOIN_COLUMNS, extract_changes, rejections
 from shelfline.plans.monthly import consecutive_months
+from shelfline.plans.staging import staged_records
 from shelfline.sources import files as FS
 from shelfline.sources.tables import read_table
 
@@ -145,13 +146,13 @@ def test_months_from_files_finish_after_a_stop(spark, sf001, tmp_path):
     assert {r[1] for r in whole} - {None} == {r[0] for r in curated.select("list_row").collect()}
     # A stop before the second month's lists leaves its earlier steps.
     stopped = tmp_path / "stopped"
-    merged = f"runs/{days[1]}/staged_records"
     consecutive_months(spark, *given, str(stopped), days)
     (stopped / f"runs/{days[1]}/lists/_SUCCESS").unlink()
     (stopped / f"runs/{days[1]}/finished/_SUCCESS").unlink()
     assert rows(consecutive_months(spark, *given, str(stopped), days)) == whole
     newest = rows(jobs.dump_upsert(spark, sf001), "idn", "changed_at", "source")
-    assert rows(spark.read.parquet(str(stopped / merged)), "idn", "changed_at", "source") == newest
+    merged = staged_records(spark, f"{stopped}/runs", str(days[1]))
+    assert rows(merged, "idn", "changed_at", "source") == newest
     for history in ("extracts/snapshot/history", "lists/history"):
         assert {p.name for p in (stopped / history).iterdir() if p.is_dir()} == {f"run_date={d}" for d in days}
 

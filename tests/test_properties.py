@@ -72,7 +72,7 @@ def test_plans_have_no_cartesian_or_global_window(spark, sf001):
             assert "], [], [" not in line, line
 
 
-def test_only_normalisation_runs_in_python(spark, sf001):
+def test_nothing_runs_in_python(spark, sf001):
     from shelfline.operators.copies import copy_table
     from shelfline.operators.records import distinct_records, normalize_unicode, select_merged
     from shelfline.sources.tables import read_table
@@ -80,7 +80,7 @@ def test_only_normalisation_runs_in_python(spark, sf001):
     lines = read_table(spark, sf001, "listing_lines")
     assert "Python" not in _plan(copy_table(lines)) and "ArrowEval" not in _plan(copy_table(lines))
     nfc_plan = _plan(select_merged(normalize_unicode(distinct_records(read_table(spark, sf001, "pica_records")))))
-    assert "MapInArrow" in nfc_plan or "PythonMapInArrow" in nfc_plan
+    assert "Python" not in nfc_plan and "Arrow" not in nfc_plan
 
 
 @settings(max_examples=8, deadline=None)

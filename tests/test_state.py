@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from shelfline.operators.reports import extent_components
-from shelfline.plans.staging import upsert
-from shelfline.sources.dump import dump_scan
+from shelfline.plans.extracts import rank_by_shelf
+from shelfline.plans.staging import stage_month, staged_records, upsert
+from shelfline.sources.dump import dump_scan, read_dump_text, write_parsed
 from shelfline.sources.files import write_snapshot
 from shelfline.streaming.ingest import staged_table
 
@@ -26,8 +27,9 @@ def test_next_dump_beats_the_table_merged_before(spark):
 def test_replaying_a_compacted_batch_gives_the_same_table(spark, sf001, tmp_path):
     root = str(tmp_path)
     records = spark.read.parquet(f"{sf001}/pica_records.parquet")
-    parsed = dump_scan(spark.read.parquet(f"{sf001}/dump_lines.parquet"))
-    parsed.write.parquet(f"{root}/incoming/batch=7")
+    lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    parsed = dump_scan(lines)
+    write_parsed(lines, f"{root}/incoming/batch=7")
     for _ in range(2):
         staged_table(spark, root, records, upto=7).write.mode("overwrite").parquet(f"{root}/staged/batch=7")
     expected = upsert(records, parsed).select("idn", "changed_at", "source")
@@ -44,3 +46,33 @@ def test_empty_rerun_empties_only_its_own_date(spark, tmp_path):
 def test_a_number_too_large_for_an_int_does_not_stop_the_report(spark):
     df = spark.createDataFrame([(1, "99999999999 S."), (2, "12 S.")], "row_no long, umfang string")
     assert {(r.row_no, r.amount) for r in extent_components(df).collect()} == {(1, None), (2, 12)}
+
+
+def test_a_small_dump_rewrites_only_the_buckets_it_touches(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    records = spark.read.parquet(f"{sf001}/pica_records.parquet")
+    update = _dump(spark, 5, "new")
+    stage_month(spark, root, "2026-01", None, records, None, buckets=16)
+    stage_month(spark, root, "2026-02", "2026-01", None, update)
+    stage_month(spark, root, "2026-03", "2026-02", None, None)
+    written = [len(list((tmp_path / m / "staged_records").glob("bucket=*"))) for m in ("2026-01", "2026-02", "2026-03")]
+    assert written == [16, 1, 0]
+    for month in ("2026-02", "2026-03"):
+        expected = upsert(records, update).select("idn", "changed_at", "source")
+        assert rows(staged_records(spark, root, month), "idn", "changed_at", "source") == rows(expected)
+    assert rows(staged_records(spark, root, "2026-01"), "idn") == rows(records.select("idn").distinct())
+
+
+def test_lines_of_later_files_have_higher_numbers(spark, tmp_path):
+    """File sizes, which decide the order in which Spark reads, must not matter."""
+    sizes = {"a": 3, "b": 2000, "c": 1, "d": 500}
+    for name, n in sizes.items():
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name}{i:05}\n" for i in range(n)))
+    lines = read_dump_text(spark, str(tmp_path)).orderBy("line_no").select("line").collect()
+    assert [r.line for r in lines] == [f"{name}{i:05}" for name, n in sizes.items() for i in range(n)]
+
+
+def test_composed_and_decomposed_shelfmarks_rank_together(spark):
+    marks = ["Bo\u0308 M 10", "B\u00f6 M 9", "Bo\u0308 M 8", "Bz 1", None]
+    df = spark.createDataFrame([("ii", str(i), "1", "01", m) for i, m in enumerate(marks)], "collection string, idn string, einrichtung string, exemplar string, signatur_a string")
+    assert {r.idn: r.shelf_rank for r in rank_by_shelf(df).collect()} == {"4": 1, "3": 2, "2": 3, "1": 4, "0": 5}
