@@ -198,7 +198,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rows get places of their own.  ``doc_id`` and ``piece`` order the pieces of equal length.
     """
     spark = pieces.sparkSession
-    ranked = rank_rows(pieces, ["length"], [F.col("doc_id").asc_nulls_first(), F.col("piece")], "__rank")
+    ranked = rank_rows(pieces, ["length"], [F.col("doc_id").asc_nulls_first(), F.col("piece")], "__rank", rank_type="long")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in ranked.groupBy("length").count().collect():  # at most one row for each length
         counts[length] = n
