@@ -172,6 +172,18 @@ def reconcile(
     return _ranked(joined, out, rank)
 
 
+def decision_conflicts(lists: DataFrame) -> DataFrame:
+    """Rows of updated lists whose book is to be digitised on one row and not on another, in any list.
+
+    A book is an (akz, idn); rows that lack either name none and are left out.
+    """
+    named = lists.filter((F.col("akz") != "") & (F.col("idn") != ""))
+    decisions = named.groupBy("akz", "idn").agg(F.min("digi").alias("all"), F.max("digi").alias("any"))
+    return named.join(decisions.filter("any and not all"), ["akz", "idn"], "left_semi").select(
+        "collection", "list_row", "akz", "idn", "signatur", "digi", "whitelist", "opening_angle"
+    )
+
+
 def initial_reconcile(curated: DataFrame, extract: DataFrame, rank: bool = True) -> DataFrame:
     """First load of a list: mark rows the extract holds, add its keys, keep stale list values."""
     joined = align(curated, extract, ["collection", "akz", "idn"])

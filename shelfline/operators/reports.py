@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import records as R
 from shelfline.functions.extent import components, page_count, roman_runs, roman_value
+from shelfline.functions.unicode import normalize_fields
 from shelfline.operators.ranking import rank_rows
-from shelfline.operators.records import link_report_rules, linked_filter, select_expanded
+from shelfline.operators.records import distinct_records, link_report_rules, linked_filter, select_expanded
+from shelfline.operators.rules import OWN_LIBRARIES
 
 
 def linked_records_report(records: DataFrame) -> DataFrame:
@@ -122,3 +124,56 @@ def extent_report(extracts: DataFrame) -> DataFrame:
         F.col(c).asc_nulls_first() for c in ("collection", "idn", "einrichtung", "exemplar")
     ]
     return rank_rows(kept, ["__all"], order, "pages_rank").drop("__all")
+
+
+def _links(records: DataFrame) -> DataFrame:
+    """(idn, other) for every link to a parallel edition or a reproduction."""
+    ids = F.concat(R.values_at("039D", "9"), R.values_at("039I", "9"))
+    return records.select("idn", F.explode(F.array_distinct(ids)).alias("other"))
+
+
+def digital_copies(extract: DataFrame, records: DataFrame, editions: DataFrame) -> DataFrame:
+    """Titles of an extract of which the museum's libraries already hold a digital copy.
+
+    One row per title and digital copy: ``idn``, ``digital_idn``, ``linked_from`` ('title', 'edition' or
+    'both': whose record holds the link), the copy's first web address ``url``, and ``copies``, the number
+    of extract rows of the title.  A digital copy is an online resource in ``editions``.
+    """
+    online = R.any_subfield("002@", "0", R.starts_with("O"))
+    ours = R.any_subfield("247C", "9", lambda v: v.isin(*OWN_LIBRARIES))
+    digital = distinct_records(editions.filter(online & ours))
+    from_title = _links(distinct_records(records)).select("idn", F.col("other").alias("digital_idn"), F.lit("title").alias("side"))
+    from_edition = _links(digital).select(F.col("other").alias("idn"), F.col("idn").alias("digital_idn"), F.lit("edition").alias("side"))
+    pairs = from_title.union(from_edition).groupBy("idn", "digital_idn").agg(F.min("side").alias("low"), F.max("side").alias("high"))
+    linked_from = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise("both")
+    addresses = digital.select(F.col("idn").alias("digital_idn"), R.first_value("009Q", "u").alias("url"))
+    counts = extract.groupBy("idn").agg(F.count(F.lit(1)).alias("copies"))
+    return pairs.join(addresses, "digital_idn").join(counts, "idn").select(
+        "idn", "digital_idn", linked_from.alias("linked_from"), "url", "copies"
+    )
+
+
+def field_profile(staged: DataFrame, dump: DataFrame) -> DataFrame:
+    """How two sets of records (idn, fields) use every subfield: records that hold it, and distinct values.
+
+    Values are compared in NFC; identical records count once.  Hot tags are counted value by value before
+    they meet, so no task gets all of one.
+    """
+
+    def used(records: DataFrame, name: str) -> DataFrame:
+        once = normalize_fields(records.select("idn", "fields").dropDuplicates())
+        values = F.flatten(F.transform("fields", lambda f: F.transform(f["subs"], lambda s: F.struct(f["tag"].alias("tag"), s["code"].alias("code"), s["value"].alias("value"), F.lit(False).alias("record")))))
+        no_value = F.lit(None).cast("string").alias("value")
+        held = F.transform("__values", lambda v: F.struct(v["tag"].alias("tag"), v["code"].alias("code"), no_value, F.lit(True).alias("record")))
+        entries = once.select(values.alias("__values")).select(
+            F.inline(F.concat(F.array_distinct("__values"), F.array_distinct(held)))
+        )
+        return entries.select("*", *[F.lit(int(name == side)).alias(side) for side in ("staged", "dump")])
+
+    both = used(staged, "staged").union(used(dump, "dump")).filter(F.col("tag").isNotNull() & F.col("code").isNotNull())
+    counted = both.groupBy("tag", "code", "value", "record").agg(*[F.sum(side).alias(side) for side in ("staged", "dump")])
+    is_value = ~F.col("record") & F.col("value").isNotNull()
+    return counted.groupBy("tag", "code").agg(
+        *[F.sum(F.when(F.col("record"), F.col(side)).otherwise(0)).alias(f"{side}_records") for side in ("staged", "dump")],
+        *[F.count_if(is_value & (F.col(side) > 0)).alias(f"{side}_values") for side in ("staged", "dump")],
+    )

@@ -31,8 +31,9 @@ from shelfline.operators.titles import title_table as build_title_table
 from shelfline.operators.titles import title_table_from_merged
 from shelfline.plans import extracts as X
 from shelfline.plans.extracts import EXTRACT_COLUMNS, TITLE_JOIN_COLUMNS, attach_titles, build_extracts
-from shelfline.plans.staging import upsert
-from shelfline.session import new_output_dir
+from shelfline.plans.history import copy_periods, dated_versions
+from shelfline.plans.staging import upsert, versions
+from shelfline.session import ensure_checkpoint_dir, new_output_dir
 from shelfline.sources import dump as D
 from shelfline.sources import files as FS
 from shelfline.sources.listing import listing_scan as scan_listing
@@ -390,7 +391,7 @@ def extract_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.compare_extracts(from_files, from_records, ("files", "records"))
 
 
-def extracts_from_records(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
+def extracts_from_records(staged: DataFrame, exclusions: DataFrame | None, rank: bool = True) -> DataFrame:
     """The six extracts from distinct NFC records, routed in one pass.
 
     Each record carries the arrays of collections whose title and copy rules
@@ -408,7 +409,38 @@ def extracts_from_records(staged: DataFrame, exclusions: DataFrame) -> DataFrame
     titles = titles.withColumn("jahr", F.when(kept_year, F.col("jahr")))
     copies = C.copy_table_from_records(routed.filter(F.size("__ccols") > 0).select("idn", "fields", "__ccols"), carry=["__ccols"])
     copies = copies.select(F.explode("__ccols").alias("collection"), "idn", *C.COPY_COLUMNS)
-    return build_extracts(titles, copies, exclusions, ALL_RULES)
+    return build_extracts(titles, copies, exclusions, ALL_RULES, rank)
+
+
+def extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each copy entered and left its extract, from all record versions and today's exclusion list."""
+    ensure_checkpoint_dir(spark)
+    incoming = D.dump_scan(read_table(spark, data_dir, "dump_lines"))
+    known = versions(read_table(spark, data_dir, "pica_records"), incoming)
+    # Excluded records are in no extract at any time.
+    dated = X.exclude_ids(dated_versions(known), _exclusions(spark, data_dir)).checkpoint()
+
+    def extract(records: DataFrame) -> DataFrame:
+        return extracts_from_records(R.normalize_unicode(records.filter(R.holdings_filter())), None, rank=False)
+
+    return copy_periods(dated, extract)
+
+
+def exclusion_proposals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract titles with a digital copy, to be put on the exclusion list; their ids are written one per line."""
+    ensure_checkpoint_dir(spark)
+    root = _out(spark, out_dir, "exclusion_proposals")
+    records = read_table(spark, data_dir, "pica_records")
+    holdings = R.normalize_unicode(R.holdings_subset(records))
+    extract = extracts_from_records(holdings, _exclusions(spark, data_dir), rank=False)
+    found = P.digital_copies(extract, records, read_table(spark, data_dir, "edition_records")).checkpoint()
+    found.select("idn").distinct().write.mode("overwrite").text(f"{root}/proposed")
+    return found
+
+
+def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How this month's dump and the staged records use every subfield, to see changes before the merge."""
+    return P.field_profile(read_table(spark, data_dir, "pica_records"), D.dump_scan(read_table(spark, data_dir, "dump_lines")))
 
 
 # ---------------------------------------------------------------- reconciliation
@@ -453,6 +485,13 @@ def digitisation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.digitisation_volume(_curated(spark, data_dir), ext)
 
 
+def decision_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books that the updated lists both mark for digitisation and rule out."""
+    ensure_checkpoint_dir(spark)
+    ext = build_extracts(_titles(spark, data_dir), _copies(spark, data_dir), _exclusions(spark, data_dir), ALL_RULES, rank=False)
+    return M.decision_conflicts(M.reconcile(_curated(spark, data_dir), ext.checkpoint(), rank=False).checkpoint())
+
+
 def initial_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the curated lists against the extract."""
     return M.initial_reconcile(_curated(spark, data_dir), extracts(spark, data_dir))
