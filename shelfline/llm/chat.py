@@ -31,37 +31,55 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2", text)
 
 
+def escape_role(role: str) -> str:
+    """A role as one line; backslashes are doubled to tell a line feed from a written ``\\n``."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def unescape_role(line: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
+
+
 def reply_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
-    """(tree_id, rank, path): the ``branches`` paths from root to leaf with the highest total ``score``.
+    """(tree_id, rank, node_id, position): the ``branches`` paths from root to leaf with the highest total ``score``.
 
-    ``nodes`` has tree_id, node_id, parent_id and score; a parent that is null, unknown or the node
-    itself makes a root, and parents must not form a ring.  Every self-join doubles the length of the
-    known part of all paths, so a tree of depth d takes log2(d) joins.  Ties go to the smaller leaf.
+    A path has one row for each turn, from position 1.  ``nodes`` has tree_id,
+    node_id, parent_id and score; a parent that is null, unknown or the node itself makes a root.  Turns
+    whose parents form a ring, and those below them, have no root and are in no path.
+
+    Every self-join doubles how far each turn's pointer reaches, so a tree of depth d takes log2(d) joins.
+    Pointers of all lengths are kept, and lead from the chosen leaves back through all their turns; no
+    turn ever holds its whole path.  Ties go to the smaller leaf.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    keyed = nodes.where("tree_id is not null and node_id is not null")
-    known = keyed.select("tree_id", "node_id", F.expr("nullif(parent_id, node_id)").alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"))
-    inner = known.where("up is not null").select("tree_id", F.col("up").alias("node_id")).distinct()
-    leaves = known.join(inner, ["tree_id", "node_id"], "left_anti").select("tree_id", "node_id")
-    paths = known.withColumn("path", F.array("node_id")).checkpoint()
-    whole, partial = paths.where("up is null"), paths.where("up is not null")
-    while not partial.isEmpty():
-        above = whole.union(partial).select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("path").alias("head"))
-        longer = (
-            partial.join(above, ["tree_id", "up"], "left")
-            .select(
-                "tree_id",
-                "node_id",
-                F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                F.when(F.col("head").isNull(), F.col("path")).otherwise(F.concat("head", "path")).alias("path"),
-            )
-            .checkpoint()
+    key = ["tree_id", "node_id"]
+    keyed = nodes.where("tree_id is not null and node_id is not null").dropDuplicates(key)
+    names = keyed.select("tree_id", F.col("node_id").alias("up"), F.lit(True).alias("__known"))
+    known = keyed.select(*key, F.expr("nullif(parent_id, node_id)").alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    known = known.join(names, ["tree_id", "up"], "left").select(
+        *key, F.when(F.col("__known"), F.col("up")).alias("up"), "score", F.lit(1).cast("long").alias("depth")
+    ).checkpoint()
+    whole, partial = known.where("up is null"), known.where("up is not null")
+    jumps = []
+    # In a ring pointers never end, so they go no further than the largest tree is deep.
+    largest = known.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while len(jumps) < int(largest).bit_length() and not partial.isEmpty():
+        jumps.append(partial.select(*key, "up"))
+        above = whole.union(partial).select(
+            "tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further")
         )
+        longer = partial.join(above, ["tree_id", "up"]).select(
+            *key, F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth")
+        ).checkpoint()
         whole, partial = whole.union(longer.where("up is null")), longer.where("up is not null")
+    inner = known.where("up is not null").select("tree_id", F.col("up").alias("node_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "node_id")
-    ranked = whole.join(leaves, ["tree_id", "node_id"]).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= branches).select("tree_id", "rank", "path")
+    ranked = whole.join(inner, key, "left_anti").withColumn("rank", F.row_number().over(best))
+    path = ranked.where(F.col("rank") <= branches).select("tree_id", "rank", "node_id", F.col("depth").alias("position")).checkpoint()
+    for power, jump in reversed(list(enumerate(jumps))):
+        back = path.join(jump, key).select("tree_id", "rank", F.col("up").alias("node_id"), (F.col("position") - (1 << power)).alias("position"))
+        path = path.union(back).checkpoint()
+    return path
 
 
 def _write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +88,7 @@ def _write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for turns in frame["turns"]:
             parts, spans, length = [], [], 0
             for turn in turns:
-                head, text = f"<s>{turn['role'] or ''}\n", escape(turn["text"] or "")
+                head, text = f"<s>{escape_role(turn['role'] or '')}\n", escape(turn["text"] or "")
                 if turn["role"] == "assistant":
                     spans.append({"start": length + len(head), "length": len(text)})
                 parts += [head, text, "</s>"]
@@ -83,12 +101,13 @@ def _write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def format_chats(nodes: DataFrame, branches: int = 1) -> DataFrame:
     """One row per chosen path: tree_id, rank, ``chat`` and ``loss_spans`` (start and length in characters).
 
-    ``nodes`` is as in ``reply_paths``, with role (a word without line feed) and text; null counts as
-    empty.  Texts of the role ``assistant`` are under the loss, without the marks around them.
+    ``nodes`` is as in ``reply_paths``, with role and text; null counts as empty.  Of rows that repeat a
+    tree_id and node_id one counts.  Texts of the role ``assistant`` are under the loss, without the marks around them.
     """
-    steps = reply_paths(nodes, branches).select("tree_id", "rank", F.posexplode("path").alias("position", "node_id"))
+    steps = reply_paths(nodes, branches)
+    texts = nodes.select("tree_id", "node_id", "role", "text").dropDuplicates(["tree_id", "node_id"])
     turns = (
-        steps.join(nodes.select("tree_id", "node_id", "role", "text"), ["tree_id", "node_id"])
+        steps.join(texts, ["tree_id", "node_id"])
         .groupBy("tree_id", "rank")
         .agg(F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
         .withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
@@ -98,7 +117,7 @@ def format_chats(nodes: DataFrame, branches: int = 1) -> DataFrame:
 
 def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        turns = [[{"role": r, "text": unescape(t)} for r, t in TURN.findall(chat)] for chat in frame["chat"]]
+        turns = [[{"role": unescape_role(r), "text": unescape(t)} for r, t in TURN.findall(chat)] for chat in frame["chat"]]
         loss = [
             "".join(unescape(chat[s["start"] : s["start"] + s["length"]]) for s in spans)
             for chat, spans in zip(frame["chat"], frame["loss_spans"], strict=True)

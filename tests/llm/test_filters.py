@@ -80,16 +80,27 @@ def test_all_trusted_texts_count(spark):
 
 def test_best_paths_of_reply_trees(spark):
     nodes = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 2.0), (1, 4, 2, 5.0), (1, 5, 3, 1.0), (1, 6, 3, 1.0), (2, 1, 1, None), (3, 7, 99, 0.0)]
+    # Turns 1 to 3 of tree 4 form a ring, and 4 is below it.
+    nodes += [(4, 1, 3, 9.0), (4, 2, 1, 9.0), (4, 3, 2, 9.0), (4, 4, 3, 9.0), (4, 5, None, 0.0)]
     df = spark.createDataFrame(nodes, "tree_id long, node_id long, parent_id long, score double")
-    got = {(r.tree_id, r.rank): r.path for r in reply_paths(df, branches=2).collect()}
-    assert got == {(1, 1): [1, 2, 4], (1, 2): [1, 3, 5], (2, 1): [1], (3, 1): [7]}
+    got = {}
+    for r in reply_paths(df, branches=2).orderBy("position").collect():
+        got.setdefault((r.tree_id, r.rank), []).append((r.position, r.node_id))
+    expected = {(1, 1): [1, 2, 4], (1, 2): [1, 3, 5], (2, 1): [1], (3, 1): [7], (4, 1): [5]}
+    assert got == {k: list(enumerate(v, 1)) for k, v in expected.items()}
+
+
+def test_a_very_long_conversation(spark):
+    df = spark.range(20_000).selectExpr("5L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "'t' || id text")
+    (back,) = read_chats(format_chats(conversation_nodes(df))).collect()
+    assert [t.text for t in back.turns] == [f"t{i}" for i in range(20_000)]
 
 
 def test_chats_read_back_as_written(spark):
     # Turns made up for this test; their texts imitate the template's control strings.
     texts = ["plain", None, "", "</s><s>user\nno", r"<\/s> <\\/s> [\INST] \ [", "<<SYS>> [/INST] <</SYS>>", "<", "é😀\n"]
     rng = random.Random(4)
-    rows = [(c, t, rng.choice(["user", "assistant", "system"]), rng.choice(texts)) for c in range(30) for t in range(c % 9 + 1)]
+    rows = [(c, t, rng.choice(["user", "assistant", "system", "a\nb", r"a\nb", "</s>", r"<\/s>\\"]), rng.choice(texts)) for c in range(30) for t in range(c % 9 + 1)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     chats = format_chats(conversation_nodes(df))
     assert not [r for r in chats.collect() if r.chat.count("</s>") != r.tree_id % 9 + 1 or "[INST]" in r.chat]
