@@ -25,7 +25,7 @@ from shelfline.session import build_session, new_output_dir
 
 TOXIC = 0.3
 # Below this part of the way from an even share to certainty, no language stands out.
-UNCLEAR = 0.05
+UNCLEAR = 0.02
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
