@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfline.llm import minhash_dedup
+from shelfline.llm import embedding_dedup, minhash_dedup
 from shelfline.llm.components import connected_components
 from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.minhash_dedup import link_near_texts
@@ -150,23 +150,36 @@ def test_near_texts_among_shared_boilerplate(spark, monkeypatch):
     assert got == {i: i - (i % 1000 == 999) for i in range(5000)}
 
 
-def test_embeddings_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [4096, 12])
+def test_embeddings_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 24))
     vectors = [(centres[i % 20] + rng.normal(scale=0.4, size=24)).astype(np.float32).tolist() for i in range(200)]
-    odd = [None, [], [0.0] * 24, [None] * 24, [float("nan")] * 24, [float("inf")] + [1.0] * 23, [1.0, 2.0], [2.0, 4.0], vectors[3]]
+    odd = [None, [], [0.0] * 24, [None] * 24, [float("nan")] * 24, [float("inf")] + [1.0] * 23, [1.0, 2.0], [2.0, 4.0], *[vectors[3]] * 20]
     df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors + odd)], "vec_id long, embedding array<float>, block int")
-    usable = [*range(200), 206, 207, 208]
+    usable = [*range(200), *range(206, 228)]
     unit = {i: np.array((vectors + odd)[i], np.float32).astype(float) for i in usable}
     unit = {i: v / np.linalg.norm(v) for i, v in unit.items()}
     links = [(i, j) for i, j in combinations(usable, 2) if len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.9]
-    expected = smallest_reachable(range(209), links)
+    expected = smallest_reachable(range(228), links)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_embeddings(df).collect()}
     assert links
-    assert got == {i: (sum(i in x for x in links), expected[i], expected[i] == i) for i in range(209)}
+    assert got == {i: (sum(i in x for x in links), expected[i], expected[i] == i) for i in range(228)}
     assert link_embeddings(df.limit(0)).count() == 0
 
 
+def test_cells_without_a_partner_are_left_out():
+    """Every partner lies in a cell that is looked at, and clustered vectors look at few of them."""
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(20, 64)), 30, axis=0) + rng.normal(scale=0.2, size=(600, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cell, near = embedding_dedup.nearest_cells(vectors, vectors[::30], 0.9)
+    i, j = np.nonzero(vectors @ vectors.T >= 0.9)
+    assert near[i, cell[j]].all()
+    assert near.mean() < 0.2
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(70, 71), (71, 72), (72, 70), (9, 9)]
     df = spark.createDataFrame(links, "a long, b long")
