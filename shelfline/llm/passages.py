@@ -7,7 +7,12 @@ runs become anchors.  For each anchor that more than one document has, the first
 them (the smallest ``doc_id``) is the owner.  Documents send the text around such an anchor to a shard
 of the owner's text, where it is matched with the owner's own.  Windows that are near an anchor but
 not in the owner's text are few; they meet once more by the hash of the whole window.  A window
-thus is compared with every document that has it, and a frequent passage is never one task's work.
+thus is compared with every document that has it.
+
+An anchor that many documents of one slice of the input have gets an owner within that slice.  Only this
+owner goes on to meet the rest of the corpus, so a frequent anchor is never one task's work.  Windows
+that a slice's owner lacks may still be in the text of the anchor's first owner, so that one
+sends the hashes of its own windows there as well.
 """
 
 from __future__ import annotations
@@ -16,10 +21,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.texts import SpanHasher, slices, text_bytes, word_spans
+from shelfline.llm.texts import SpanHasher, mix, slices, text_bytes, word_spans
 from shelfline.session import ensure_checkpoint_dir, new_output_dir
 
 POSITION_BITS = 32
@@ -27,6 +33,9 @@ POSITION_BITS = 32
 CHOOSER = 5
 # Anchors only tell where to look, so they go without these bits of their hash, which saves disk.
 ANCHOR_CUT = 16
+# An anchor that at least so many places in other texts of one slice have gets an owner within that slice.
+FREQUENT = 8
+ANCHOR_ROWS = "anchor long, doc_id long, start int, owner long, place int"
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -115,11 +124,8 @@ class Passages:
             keep = thinned(chosen, hashes, self.places)
             chosen, hashes = chosen[keep], hashes[keep]
             row = np.searchsorted(rows, chosen, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((hashes >> np.uint64(ANCHOR_CUT)).view(np.int64)), batch.column("doc_id").take(pa.array(row)),
-                 pa.array((chosen - rows[row]).astype(np.int32))],
-                names=["anchor", "doc_id", "start"],
-            )
+            docs = batch.column("doc_id").to_numpy().astype(np.int64)[row]
+            yield from owned_here((hashes >> np.uint64(ANCHOR_CUT)).view(np.int64), docs, chosen - rows[row])
 
     def fragments(self, batches: Batches) -> Batches:
         """The items around each shared anchor; those of one shard that overlap are one fragment."""
@@ -146,6 +152,19 @@ class Passages:
                 names=["owner", "shard", "doc_id", "first", "items"],
             )
 
+    def hashed(self, batches: Batches) -> Batches:
+        """The hash of every window of the fragments."""
+        runs = SpanHasher(13)
+        for batch in batches:
+            for doc, first, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "items")), strict=True):
+                items = np.frombuffer(part, self.item_type)
+                at = np.arange(max(len(items) - self.window + 1, 0))
+                hashes = runs.spans(runs.sums(items), at, at + self.window).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes), pa.array(np.full(len(at), doc)), pa.array((at + first).astype(np.int32))],
+                    names=["anchor", "doc_id", "start"],
+                )
+
     def matched(self, batches: Batches) -> Batches:
         """Runs of windows found in the reference (``anchor`` null), and the hash of each other window."""
         runs = SpanHasher(13)
@@ -169,6 +188,8 @@ class Passages:
                 hashes += [np.zeros(len(begin), np.int64), runs.spans(runs.sums(items), rest, rest + self.window).view(np.int64)]
             if ids:
                 counts, hashes = np.concatenate(counts), np.concatenate(hashes)
+                # A window that an earlier text of the batch has too is found; only the first text's goes on.
+                hashes[later_here(hashes, np.array(ids))] = 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes, mask=hashes == 0), pa.array(ids, pa.int64()),
                      pa.array(np.concatenate(starts).astype(np.int32)), pa.array(counts.astype(np.int32))],
@@ -176,6 +197,14 @@ class Passages:
                 )
 
 
+def later_here(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which rows have a hash that a row with a smaller document id has too."""
+    names, group = np.unique(hashes, return_inverse=True)
+    smallest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, group, docs)
+    return smallest[group] < docs
+
+
 def one_text_per_id(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``documents`` with one text for each ``doc_id``, and the rows that give an id another text, if there are any.
 
@@ -198,14 +227,14 @@ def repeated_windows(finder: Passages, texts: DataFrame) -> DataFrame:
     ``texts`` has one text for each ``doc_id``.
     """
     texts = texts.select("doc_id", "text").where("doc_id is not null")
-    anchors = texts.mapInArrow(finder.anchors, "anchor long, doc_id long, start int")
+    anchors = texts.mapInArrow(finder.anchors, ANCHOR_ROWS)
     spots = with_owner(anchors).groupBy("doc_id").agg(F.collect_list(F.struct("start", "owner", "place")).alias("spots"))
     fragments = texts.join(spots, "doc_id").mapInArrow(
         finder.fragments, "owner long, shard int, doc_id long, first int, items binary"
     )
     fragments = saved(fragments, "fragments")
     # A reference is at most the owner's own text near one shard.
-    reference = fragments.where("doc_id = owner").groupBy("owner", "shard").agg(F.collect_list("items").alias("reference"))
+    reference = fragments.where("doc_id = owner and shard >= 0").groupBy("owner", "shard").agg(F.collect_list("items").alias("reference"))
     matched = (
         fragments.where("doc_id != owner")
         .join(reference, ["owner", "shard"])
@@ -213,6 +242,8 @@ def repeated_windows(finder: Passages, texts: DataFrame) -> DataFrame:
     )
     matched = saved(matched, "matches")
     rest = matched.where("anchor is not null").select("anchor", "doc_id", "start")
+    rest = rest.union(fragments.where("shard < 0").mapInArrow(finder.hashed, rest.schema))
+    rest = rest.select("*", F.lit(None).cast("long").alias("owner"), F.lit(0).alias("place"))
     rest = with_owner(rest).where("doc_id != owner").select("doc_id", "start", F.lit(1).alias("count"))
     found = matched.where("anchor is null").select("doc_id", "start", "count").union(rest)
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
@@ -228,33 +259,78 @@ def with_spans(finder: Passages, documents: DataFrame) -> DataFrame:
     return joined if others is None else joined.unionByName(others, allowMissingColumns=True)
 
 
+def owned_here(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Batches:
+    """ANCHOR_ROWS of one slice: frequent anchors have their owner already, and that owner's rows go on as well.
+
+    Rows that go on have no ``owner``, and their ``place`` is 1 if they stand for others.  Rows with an
+    owner need not meet, so they go to any task.
+    """
+    order = np.lexsort((start, doc, anchor))
+    anchor, doc, start = anchor[order], doc[order], start[order]
+    heads = np.flatnonzero(np.concatenate((np.ones(min(len(anchor), 1), bool), anchor[1:] != anchor[:-1])))
+    group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(anchor))))
+    owner, place = doc[heads][group], start[heads][group]
+    frequent = (np.bincount(group, doc != owner, len(heads)) >= FREQUENT)[group]
+    on = ~frequent | (doc == owner)
+    anywhere = mix(mix(doc[frequent].view(np.uint64)) + start[frequent].astype(np.uint64)).view(np.int64)
+    columns = [
+        np.concatenate((anchor[on], anywhere)),
+        np.concatenate((doc[on], doc[frequent])),
+        np.concatenate((start[on], start[frequent])).astype(np.int32),
+        np.concatenate((np.zeros(on.sum(), np.int64), owner[frequent])),
+        np.concatenate((frequent[on], place[frequent])).astype(np.int32),
+    ]
+    arrays = [pa.array(c) for c in columns]
+    arrays[3] = pa.array(columns[3], mask=np.arange(len(columns[3])) < on.sum())
+    yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "doc_id", "start", "owner", "place"])
+
+
 def _owners(batches: Batches) -> Batches:
-    """For rows sorted by anchor, doc_id and start: those whose anchor several documents have, with its first place."""
-    held = np.zeros((4, 0), np.int64)
+    """For rows sorted by anchor, doc_id and start: those whose anchor several documents have, with its first place.
+
+    Rows that have an owner stay as they are.  Where a row stands for others, the owner's own rows come
+    once more with ``place`` -1.
+    """
+    names = ["doc_id", "start", "owner", "place"]
+    held = np.zeros((5, 0), np.int64)
     for batch in batches:
+        decided = batch.column("owner").is_valid()
+        settled = batch.filter(decided)
+        yield pa.RecordBatch.from_arrays([settled.column(c) for c in names], names=names)
+        batch = batch.filter(pc.invert(decided))
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)] + [np.zeros(batch.num_rows, np.int64)])
+        rows = np.zeros((5, batch.num_rows), np.int64)
+        for i, name in enumerate(("anchor", "doc_id", "start", "place")):
+            rows[i] = batch.column(name).to_numpy()
+        # Besides the row's own values: whether it stands for others, and how often it was put out.
         rows = np.concatenate((held, rows), axis=1)
-        anchor, doc, start, done = rows
+        anchor, doc, start, leads, done = rows
         heads = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
         group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(anchor))))
         owner, place = doc[heads][group], start[heads][group]
         shared = np.bincount(group, doc != owner, len(heads)) > 0
+        led = shared & (np.bincount(group, leads, len(heads)) > 0)
         out = shared[group] & (done == 0)
+        again = led[group] & (doc == owner) & (done < 2)
+        place = np.concatenate((place[out], np.full(again.sum(), -1)))
+        out = np.concatenate((np.flatnonzero(out), np.flatnonzero(again)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[out]), pa.array(start[out].astype(np.int32)), pa.array(owner[out]), pa.array(place[out].astype(np.int32))],
-            names=["doc_id", "start", "owner", "place"],
+            [pa.array(doc[out]), pa.array(start[out].astype(np.int32)), pa.array(owner[out]), pa.array(place.astype(np.int32))],
+            names=names,
         )
         # The last anchor may go on in the next batch: its owner's rows are enough to go on with.
-        held = rows[:, (group == len(heads) - 1) & (doc == owner)].copy()
-        held[3] = shared[-1]
+        last = group == len(heads) - 1
+        held = rows[:, last & (doc == owner)].copy()
+        held[3] = leads[last].any()
+        held[4] = np.maximum(held[4], int(shared[-1]) + int(led[-1]))
 
 
 def with_owner(anchors: DataFrame) -> DataFrame:
-    """(doc_id, start, owner, place) of anchors (anchor, doc_id, start) in more than one document.
+    """(doc_id, start, owner, place) of anchors (ANCHOR_ROWS) in more than one document.
 
-    ``owner`` is the smallest ``doc_id`` that has the anchor and ``place`` its first start there.
+    ``owner`` is the smallest ``doc_id`` that has the anchor and ``place`` its first start there; for
+    rows that have an owner already, it is that one.
     """
     ordered = anchors.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return ordered.mapInArrow(_owners, "doc_id long, start int, owner long, place int")

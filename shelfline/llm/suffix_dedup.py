@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.llm.passages import Passages, covered, plain_bytes, with_spans
+from shelfline.llm.passages import ANCHOR_CUT, Passages, covered, plain_bytes, with_spans
 from shelfline.llm.texts import SpanHasher, slices, text_bytes
 
 WINDOW = 50
@@ -79,9 +79,9 @@ class BytePassages(Passages):
             sums = grams.sums(data)
             rest = at[own & ~found]
             places = self._places(grams, sums)[rest]
-            anchors = grams.spans(sums, places, places + self.gram)
+            anchors = grams.spans(sums, places, places + self.gram) >> np.uint64(ANCHOR_CUT)
             places = np.arange(min(len(known), len(data) - self.gram + 1))
-            shared = np.isin(anchors, grams.spans(sums, places, places + self.gram))
+            shared = np.isin(anchors, grams.spans(sums, places, places + self.gram) >> np.uint64(ANCHOR_CUT))
             rest = rest[shared] - len(known)
             starts = np.concatenate((begin, rest))
             part = np.searchsorted(rows, starts, side="right") - 1

@@ -2,9 +2,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfline.llm import embedding_dedup, minhash_dedup
+from shelfline.llm import embedding_dedup, minhash_dedup, passages
 from shelfline.llm.components import connected_components
 from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.minhash_dedup import link_near_texts
@@ -61,8 +62,9 @@ def expected_removal(sequences, window):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_words_equal_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "frequent"), [(1, 8), (2, 1)])
+def test_repeated_words_equal_brute_force(spark, monkeypatch, seed, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     texts = made_up_texts(seed)
     words = [(t or "").split() for t in texts]
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_words(frame(spark, texts)).collect()}
@@ -71,7 +73,9 @@ def test_repeated_words_equal_brute_force(spark, seed):
         assert got[i] == (len(words[i]), sum(gone), kept)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [8, 1])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     texts = made_up_texts(3)
     data = [(t or "").encode() for t in texts]
     got = {r.doc_id: r for r in remove_repeated_bytes(frame(spark, texts)).collect()}
@@ -81,6 +85,33 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept_bytes)) == (len(data[i]), sum(gone), runs, kept)
 
 
+def test_windows_around_a_frequent_anchor(monkeypatch):
+    """Whatever slices and batches the texts arrive in, each window of a later text is found."""
+    monkeypatch.setattr(passages, "FREQUENT", 2)
+    rng = np.random.default_rng(8)
+    anchor, doc, start = rng.integers(0, 6, 400), rng.integers(0, 60, 400), np.arange(400)
+    slices = [s for part in np.split(np.arange(400), 10) for s in passages.owned_here(anchor[part], doc[part], start[part])]
+    rows = pa.Table.from_batches(slices).sort_by([(c, "ascending") for c in ("anchor", "doc_id", "start")])
+    expected = None
+    for size in (1, 7, 1000):
+        found = pa.Table.from_batches(passages._owners(rows.to_batches(size))).to_pylist()
+        got = sorted(tuple(r.values()) for r in found)
+        expected = expected or got
+        assert got == expected
+    # Each text either meets an owner or is one whose windows are sent as hashes.
+    assert {r[1] for r in got} == set(range(400))
+    first = {a: doc[anchor == a].min() for a in range(6)}
+    assert {(r[0], anchor[r[1]]) for r in got if r[3] < 0} == {(first[a], a) for a in first}
+
+
+def test_frequent_anchors_do_not_meet_in_one_task(spark):
+    line = " ".join(f"shared{k}" for k in range(60))
+    texts = spark.createDataFrame([(i, f"{line} own{i}") for i in range(2000)], "doc_id long, text string").repartition(4)
+    finder = passages.Passages(passages.words, None, 50, 256, "uint64")
+    anchors = texts.mapInArrow(finder.anchors, passages.ANCHOR_ROWS)
+    assert max(r["count"] for r in anchors.groupBy("anchor").count().collect()) <= 4
+
+
 def test_ids_with_several_texts_and_rows_without_one(spark):
     """Rows that give an id another text lose nothing and are kept by themselves."""
     texts = made_up_texts(5)[20:60]
