@@ -34,7 +34,7 @@ CHOOSER = 5
 # Anchors only tell where to look, so they go without these bits of their hash, which saves disk.
 ANCHOR_CUT = 16
 # An anchor that at least so many places in other texts of one slice have gets an owner within that slice.
-FREQUENT = 8
+FREQUENT = 64
 ANCHOR_ROWS = "anchor long, doc_id long, start int, owner long, place int"
 Batches = Iterator[pa.RecordBatch]
 
