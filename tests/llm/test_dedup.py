@@ -46,6 +46,17 @@ def made_up_texts(seed):
     return [None, "", " \n", "One", "oNE", *(rng.choice(" \n").join(t) for t in texts)]
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Every table counts as small enough for a broadcast join, and any broadcast fails."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1g", "spark.sql.maxBroadcastTableSize": "1b"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 def frame(spark, texts):
     rows = [(i, t, "kept", i) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, owner string, anchor int")
@@ -217,3 +228,14 @@ def test_components_of_chains_stars_and_rings(spark):
     expected = smallest_reachable({x for link in links for x in link}, links)
     assert dict(connected_components(df).collect()) == expected
     assert connected_components(df.limit(0)).count() == 0
+
+
+def test_growing_tables_are_not_broadcast(spark, no_broadcast):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 60)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 31)} | {(50, 50), (60, 50)}
+    shared = " ".join(f"word{i}" for i in range(60))
+    texts = [shared, shared + " more", "another text", shared]
+    found = link_near_texts(frame(spark, texts), shingle=2, threshold=0.8)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(0, 0), (1, 0), (2, 2), (3, 0)]
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "vec_id long, embedding array<float>")
+    assert sorted((r.vec_id, r.component_id) for r in link_embeddings(vectors).collect()) == [(1, 1), (2, 1), (3, 3)]
