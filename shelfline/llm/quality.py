@@ -111,11 +111,12 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, log of its share in trusted texts over its share in all texts (add-one smoothed).
 
     ``trusted`` holds the ``doc_id`` of trusted texts, and all of them count.
+    They are too many for a broadcast on a large corpus, so texts are shuffled to them once.
     """
     chosen = trusted.select("doc_id").distinct().withColumn("chosen", F.lit(1))
     counts = (
         documents.select("doc_id", "text")
-        .join(chosen, "doc_id", "left")
+        .join(chosen.hint("merge"), "doc_id", "left")
         .select(
             F.coalesce("chosen", F.lit(0)).alias("chosen"),
             F.explode(let(word_hashes(F.col("text")), lambda h: F.array(h, joined(h, 1)))).alias("ngrams"),

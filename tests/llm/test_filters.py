@@ -108,3 +108,16 @@ def test_chats_read_back_as_written(spark):
         turns = [(role, t or "") for c, _, role, t in rows if c == r.tree_id]
         assert [(t.role, t.text) for t in r.turns] == turns
         assert r.loss_text == "".join(t for role, t in turns if role == "assistant")
+
+
+def test_trusted_ids_are_not_broadcast(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1g", "spark.sql.maxBroadcastTableSize": "3m"}
+    df = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        ratios = log_ratios(df, df)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert max(abs(r) for r in ratios) < 1e-9
