@@ -76,3 +76,10 @@ def test_composed_and_decomposed_shelfmarks_rank_together(spark):
     marks = ["Bo\u0308 M 10", "B\u00f6 M 9", "Bo\u0308 M 8", "Bz 1", None]
     df = spark.createDataFrame([("ii", str(i), "1", "01", m) for i, m in enumerate(marks)], "collection string, idn string, einrichtung string, exemplar string, signatur_a string")
     assert {r.idn: r.shelf_rank for r in rank_by_shelf(df).collect()} == {"4": 1, "3": 2, "2": 3, "1": 4, "0": 5}
+
+
+def test_a_merge_moves_records_once(spark):
+    staged = _dump(spark, 5, "old").select("idn", "fields")
+    merged = upsert(staged.union(staged), _dump(spark, 5, "new"))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.source for r in merged.collect()] == ["dump"]
